@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticksmith.functions.timefmt import alert_time_text, trading_day_of_millis
+from ticksmith.session import ship_package
 
 FLASH_N = 3
 FLASH_W_MS = 300_000
@@ -147,6 +148,7 @@ def flash_alerts(ticks: DataFrame, n: int = FLASH_N, w_ms: int = FLASH_W_MS,
                .select(*part, "has_rearm",
                        F.coalesce(F.col("_pre") == 1, F.lit(False)).alias("pre_ge"),
                        F.coalesce(F.col("_last_ge_ep") == F.col("_last_ep"), F.lit(False)).alias("post_alerted")))
+    ship_package(ticks.sparkSession)
     latch = summary.groupBy("contract_id").applyInPandas(_carry_latch, _CHUNK_STATE)
     cand = t.filter("first_ge").join(latch, part)
     return (cand.filter((F.col("local_ep") > 0) | F.col("armed_in"))
@@ -227,6 +229,7 @@ def flash_alerts_arrival_order(ticks_with_broker_time: DataFrame) -> DataFrame:
     so a late tick can still complete a pattern."""
     g = with_prior_event_max(ticks_with_broker_time)
     flash = g.filter("flash_crash").select("partition", "offset", "contract_id", "ts_ms", "g_ms", "timestamp")
+    ship_package(ticks_with_broker_time.sparkSession)
     return flash.groupBy("contract_id").applyInPandas(_arrival_group, _ARRIVAL_SCHEMA)
 
 

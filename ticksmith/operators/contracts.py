@@ -64,15 +64,15 @@ def decode_changes(feed: DataFrame) -> DataFrame:
     when absent) and the lot size (0.0 when absent); deletes carry NULLs.
     """
     c = _classified(feed)
-    return c.select(F.inline(F.when(F.col("reason").isNull(),
-                                    F.array(F.struct(*CHANGE_COLUMNS)))))
+    rows = c.select(F.inline(F.array(F.struct(*CHANGE_COLUMNS, "reason"))))
+    return rows.filter(F.col("reason").isNull()).drop("reason")
 
 
 def change_rejects(feed: DataFrame) -> DataFrame:
     """Unusable changelog records, unchanged, with the first failing reason."""
     c = _classified(feed)
-    return c.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(F.struct(
-        "partition", "offset", "key", "value", "timestamp", "reason")))))
+    rows = c.select(F.inline(F.array(F.struct("partition", "offset", "key", "value", "timestamp", "reason"))))
+    return rows.filter(F.col("reason").isNotNull())
 
 
 def _latest(changes: DataFrame) -> DataFrame:

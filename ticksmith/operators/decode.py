@@ -53,14 +53,14 @@ def decode_columns(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def _route(decoded: DataFrame, keep_valid: bool, cols: list[str]) -> DataFrame:
-    """Keep the valid (or the invalid) records as a 0-or-1-row generator.
+    """Keep the valid (or the invalid) records, behind a one-row generator.
 
     A plain ``filter`` would be pushed below the decoding projections and
     would repeat the whole decode inside the predicate; a generator is a
     barrier Catalyst does not push through, so each record is decoded once.
     """
-    cond = F.col("valid") if keep_valid else ~F.col("valid")
-    return decoded.select(F.inline(F.when(cond, F.array(F.struct(*cols)))))
+    rows = decoded.select(F.inline(F.array(F.struct(*cols, F.col("valid").alias("_valid")))))
+    return rows.filter(F.col("_valid") if keep_valid else ~F.col("_valid")).drop("_valid")
 
 
 def decode_ticks(feed: DataFrame, keep_broker_time: bool = False) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ticksmith.functions import sketch as S
 from ticksmith.operators.bars import with_bar_day
+from ticksmith.session import ship_package
 
 REPORT_COLUMNS = ["exchange", "session_f", "day", "total_volume_t", "minutes_cnt",
                   "flash_minutes_cnt", "flash_share", "median_range", "digest_state", "updated_at"]
@@ -174,6 +175,7 @@ def running_report(enriched: DataFrame, alpha: float = S.DEFAULT_ALPHA) -> DataF
                              F.coalesce(F.sum("s_f").over(w_prev), F.lit(0)).alias("p_f"))
     # 2. sketch state before each minute
     slice_buckets = inputs.groupBy(*slice_key, "bucket").agg(F.count(F.lit(1)).alias("n"))
+    ship_package(enriched.sparkSession)
     state = slice_buckets.groupBy(*KEY).applyInPandas(_prior_bucket_state, _SLICE_STATE_SCHEMA)
     w_in = (Window.partitionBy(*slice_key).orderBy("contract_id")
             .rowsBetween(Window.unboundedPreceding, 0))

@@ -1,0 +1,48 @@
+"""The whole deployment: two feeds in, three outputs out.
+
+The dictionary changelog runs as its own query (its own topic).  The tick
+topic runs as one query whose micro-batches are decoded once and then feed
+the bar job (bar table and bar messages), the alert job (alert topic) and,
+with the bars the batch closed, the report job (daily report upsert).
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticksmith.operators.decode import decode_ticks
+from ticksmith.sinks.topics import Publisher
+from ticksmith.streaming.alert_job import AlertStreamJob
+from ticksmith.streaming.bar_job import BarStreamJob
+from ticksmith.streaming.contract_job import ChangelogStreamJob
+from ticksmith.streaming.report_job import ReportStreamJob
+
+
+class TickJob:
+    def __init__(self, spark: SparkSession, root: str, report_target,
+                 bar_publisher: Publisher | None = None, alert_publisher: Publisher | None = None):
+        self.spark = spark
+        self.changelog = ChangelogStreamJob(spark, os.path.join(root, "dictionary"))
+        self.bars = BarStreamJob(spark, os.path.join(root, "bars"), bar_publisher)
+        self.alerts = AlertStreamJob(spark, os.path.join(root, "alerts"), alert_publisher)
+        self.report = ReportStreamJob(spark, os.path.join(root, "report"),
+                                      self.changelog.changelog_table, report_target)
+
+    def process_ticks(self, records: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` body of the tick query."""
+        ticks = decode_ticks(records, keep_broker_time=True).persist()
+        try:
+            closed = self.bars.process_ticks(ticks, batch_id)
+            self.alerts.process_ticks(ticks, batch_id)
+            self.report.process(closed.drop("key", "value"), batch_id)
+        finally:
+            ticks.unpersist()
+
+    def finish(self) -> None:
+        """End of a bounded replay: close the remaining bars and report them."""
+        last = self.bars.clock.latest_id_before()
+        closed = self.bars.flush()
+        if last is not None:
+            self.report.process(closed.drop("key", "value"), last + 1)
