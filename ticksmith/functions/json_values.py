@@ -32,18 +32,19 @@ INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
 class Field:
-    """Column names holding one extracted field: its VARIANT, type and text."""
+    """One extracted field: its VARIANT and JSON type columns, and its text
+    form (computed only where a rule needs it)."""
 
     def __init__(self, key: str):
         self.key = key
         self.v = F.col(f"_v_{key}")
         self.t = F.col(f"_t_{key}")
-        self.s = F.col(f"_s_{key}")
+        self.s = F.try_variant_get(self.v, "$", "string")
 
 
 def extract_fields(df: DataFrame, text_col: str, keys: list[str], keep: list[str]) -> DataFrame:
     """Parse ``text_col`` once and add, for every key, the field's VARIANT
-    (``_v_key``), JSON type name (``_t_key``) and text form (``_s_key``).
+    (``_v_key``) and JSON type name (``_t_key``).
 
     Also adds ``_doc_type``, the type name of the whole document, NULL when
     the text is not valid JSON.
@@ -56,14 +57,13 @@ def extract_fields(df: DataFrame, text_col: str, keys: list[str], keep: list[str
         *keep, "_doc_type",
         *[c for k in keys for c in (
             F.col(f"_v_{k}"),
-            F.schema_of_variant(F.col(f"_v_{k}")).alias(f"_t_{k}"),
-            F.try_variant_get(F.col(f"_v_{k}"), "$", "string").alias(f"_s_{k}"))])
+            F.schema_of_variant(F.col(f"_v_{k}")).alias(f"_t_{k}"))])
     return typed
 
 
 def drop_fields(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_v_") or c.startswith("_t_")
-                     or c.startswith("_s_") or c == "_doc_type"])
+                     or c == "_doc_type"])
 
 
 def is_object(doc_type: Column) -> Column:

@@ -15,18 +15,11 @@ ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)
 def iso_to_millis(text: Column) -> Column:
     """ISO-8601 text to epoch milliseconds, cut toward zero; NULL if unusable.
 
-    The shape is checked first because Spark's own timestamp parsing accepts
-    far looser text.  Fractions beyond microseconds are cut before parsing.
+    The shape is checked first because Spark's timestamp parsing alone
+    accepts looser text; the pattern then reads up to nine fraction digits
+    (kept to microseconds) and an optional ``Z`` or offset, UTC when absent.
     """
-    frac = F.regexp_extract(text, r"T[0-9:]{8}(\.[0-9]+)", 1)
-    body = F.regexp_extract(text, r"^([0-9-]{10}T[0-9:]{8})", 1)
-    zone = F.regexp_extract(text, r"(Z|[+-][0-9]{2}:[0-9]{2})$", 1)
-    normalized = F.concat(
-        body,
-        F.substring(frac, 1, 7),
-        F.when(zone == "", F.lit("+00:00")).otherwise(zone),
-    )
-    ts = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    ts = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS][XXX]"))
     micros = F.when(text.rlike(ISO_INSTANT), F.unix_micros(ts))
     # Remainder has the sign of the dividend, so this cuts toward zero exactly.
     return ((micros - micros % 1000) / 1000).cast("bigint")

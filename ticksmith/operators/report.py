@@ -17,7 +17,8 @@ the number of bars.
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,23 +131,41 @@ _SLICE_STATE_SCHEMA = T.StructType([
 ])
 
 
-def _prior_bucket_state(pdf: pd.DataFrame) -> pd.DataFrame:
+def _prior_bucket_state(table: pa.Table) -> pa.Table:
     """For one report key: per window end, the bucket counts of all earlier
     window ends (a running sum over at most one row per minute and bucket)."""
-    pdf = pdf.sort_values(["win_end", "bucket"])
+    win_end_all = table.column("win_end").to_numpy(zero_copy_only=False)
+    bucket_col = table.column("bucket")
+    valid = ~np.asarray(bucket_col.is_null().to_numpy(zero_copy_only=False))
+    bucket_all = bucket_col.fill_null(0).to_numpy(zero_copy_only=False)
+    count_all = table.column("n").to_numpy(zero_copy_only=False)
+    order = np.lexsort((bucket_all, win_end_all))
+    win_end, bucket, count, ok = win_end_all[order], bucket_all[order], count_all[order], valid[order]
+    starts = np.flatnonzero(np.r_[True, win_end[1:] != win_end[:-1]])
+    ends = np.r_[starts[1:], len(win_end)]
     running: dict[int, int] = {}
-    out = []
-    for win_end, grp in pdf.groupby("win_end", sort=True):
-        keys = sorted(running)
-        out.append((win_end, keys, [running[k] for k in keys]))
-        for b, c in zip(grp["bucket"], grp["n"]):
-            if b == b and b is not None:
-                running[int(b)] = running.get(int(b), 0) + int(c)
-    first = pdf.iloc[0]
-    return pd.DataFrame({
-        "exchange": first["exchange"], "session": first["session"], "day": first["day"],
-        "win_end": [o[0] for o in out], "prior_keys": [o[1] for o in out],
-        "prior_counts": [o[2] for o in out]})
+    keys: list[int] = []
+    out_keys, out_counts = [], []
+    for lo, hi in zip(starts.tolist(), ends.tolist()):
+        out_keys.append(keys)
+        out_counts.append([running[k] for k in keys])
+        added = False
+        for b, c, v in zip(bucket[lo:hi].tolist(), count[lo:hi].tolist(), ok[lo:hi].tolist()):
+            if v:
+                if b not in running:
+                    running[b] = 0
+                    added = True
+                running[b] += c
+        if added:
+            keys = sorted(running)
+    m = len(starts)
+    return pa.table({
+        "exchange": pa.array([table.column("exchange")[0].as_py()] * m, pa.string()),
+        "session": pa.array([table.column("session")[0].as_py()] * m, pa.string()),
+        "day": pa.array([table.column("day")[0].as_py()] * m, pa.date32()),
+        "win_end": pa.array(win_end[starts], pa.int64()),
+        "prior_keys": pa.array(out_keys, pa.list_(pa.int32())),
+        "prior_counts": pa.array(out_counts, pa.list_(pa.int64()))})
 
 
 def running_report(enriched: DataFrame, alpha: float = S.DEFAULT_ALPHA) -> DataFrame:
@@ -176,7 +195,7 @@ def running_report(enriched: DataFrame, alpha: float = S.DEFAULT_ALPHA) -> DataF
     # 2. sketch state before each minute
     slice_buckets = inputs.groupBy(*slice_key, "bucket").agg(F.count(F.lit(1)).alias("n"))
     ship_package(enriched.sparkSession)
-    state = slice_buckets.groupBy(*KEY).applyInPandas(_prior_bucket_state, _SLICE_STATE_SCHEMA)
+    state = slice_buckets.groupBy(*KEY).applyInArrow(_prior_bucket_state, _SLICE_STATE_SCHEMA)
     w_in = (Window.partitionBy(*slice_key).orderBy("contract_id")
             .rowsBetween(Window.unboundedPreceding, 0))
     rows = inputs.select(
