@@ -122,5 +122,5 @@ def test_duplicates_and_partition_load(spark, sf001):
     feed = read_tick_feed(spark, sf001)
     got = {r["value"]: r["copies"] for r in FD.duplicate_messages(feed).collect()}
     assert got == want
-    load = {r["partition"]: r for r in FD.partition_load(feed, decode_ticks(feed)).collect()}
+    load = {r["partition"]: r for r in FD.partition_load(feed).collect()}
     assert sum(r["records"] for r in load.values()) == len(records)

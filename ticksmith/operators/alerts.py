@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticksmith.functions.timefmt import alert_time_text, trading_day_of_millis
-from ticksmith.session import ship_package
+from ticksmith.session import materialize, ship_package
 
 FLASH_N = 3
 FLASH_W_MS = 300_000
@@ -69,7 +69,8 @@ def _chunked(flash: DataFrame, lookback_ms: int, chunk_ms: int) -> DataFrame:
 
 def _local_terms(flash: DataFrame, n: int, w_ms: int, d_ms: int, chunk_ms: int) -> DataFrame:
     b_ms = w_ms + d_ms
-    rows = _chunked(flash, 2 * b_ms, chunk_ms)
+    # The flash ticks feed both the home rows and the context copies.
+    rows = _chunked(materialize(flash), 2 * b_ms, chunk_ms)
     part = ["contract_id", "chunk"]
     w = Window.partitionBy(*part).orderBy("ts_ms", "partition", "offset")
     w_le_w = Window.partitionBy(*part).orderBy("ts_ms").rangeBetween(Window.unboundedPreceding, -w_ms)
@@ -139,7 +140,8 @@ def flash_alerts(ticks: DataFrame, n: int = FLASH_N, w_ms: int = FLASH_W_MS,
          .withColumn("ge_before", F.sum(ge.cast("int")).over(upto) - ge.cast("int"))
          .withColumn("ep_start_ge", F.last(F.when(F.col("rearm"), F.col("ge_before")), ignorenulls=True).over(upto)))
     first_in_episode = ge & (F.col("ge_before") == F.coalesce(F.col("ep_start_ge"), F.lit(0)))
-    t = t.withColumn("first_ge", first_in_episode)
+    # Read by the chunk summaries and by the alert candidates.
+    t = materialize(t.withColumn("first_ge", first_in_episode))
     summary = (t.groupBy(*part)
                .agg(F.max(F.col("rearm").cast("int")).cast("boolean").alias("has_rearm"),
                     F.max(F.when(F.col("local_ep") == 0, ge.cast("int"))).alias("_pre"),
@@ -227,7 +229,8 @@ def with_prior_event_max(ticks: DataFrame) -> DataFrame:
 def flash_alerts_arrival_order(ticks_with_broker_time: DataFrame) -> DataFrame:
     """Pattern alerts as the stateful detector sees ticks in arrival order,
     so a late tick can still complete a pattern."""
-    g = with_prior_event_max(ticks_with_broker_time)
+    g = with_prior_event_max(ticks_with_broker_time.select(
+        "partition", "offset", "contract_id", "ts_ms", "flash_crash", "timestamp"))
     flash = g.filter("flash_crash").select("partition", "offset", "contract_id", "ts_ms", "g_ms", "timestamp")
     ship_package(ticks_with_broker_time.sparkSession)
     return flash.groupBy("contract_id").applyInPandas(_arrival_group, _ARRIVAL_SCHEMA)

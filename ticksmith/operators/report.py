@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ticksmith.functions import sketch as S
 from ticksmith.operators.bars import with_bar_day
-from ticksmith.session import ship_package
+from ticksmith.session import materialize, ship_package
 
 REPORT_COLUMNS = ["exchange", "session_f", "day", "total_volume_t", "minutes_cnt",
                   "flash_minutes_cnt", "flash_share", "median_range", "digest_state", "updated_at"]
@@ -46,7 +46,7 @@ def report_inputs(enriched: DataFrame, alpha: float = S.DEFAULT_ALPHA) -> DataFr
 def range_sketch_buckets(enriched: DataFrame, alpha: float = S.DEFAULT_ALPHA) -> DataFrame:
     """The sketch of bar price ranges per key: one row per non-empty bucket,
     plus a row with bucket NULL holding the zero count (present even at 0)."""
-    per = report_inputs(enriched, alpha).groupBy(*KEY, "bucket").agg(F.count(F.lit(1)).alias("count"))
+    per = materialize(report_inputs(enriched, alpha).groupBy(*KEY, "bucket").agg(F.count(F.lit(1)).alias("count")))
     zero_rows = (per.groupBy(*KEY)
                  .agg(F.sum(F.when(F.col("bucket").isNull(), F.col("count")).otherwise(0)).alias("count"))
                  .withColumn("bucket", F.lit(None).cast("int")))
@@ -108,7 +108,7 @@ def exact_rank_value(values: DataFrame, keys: list[str], value_col: str, rank_co
 
 def median_range_error(enriched: DataFrame, alpha: float = S.DEFAULT_ALPHA) -> DataFrame:
     """Sketch median versus the exact lower median of bar ranges, per key."""
-    inputs = report_inputs(enriched, alpha)
+    inputs = materialize(report_inputs(enriched, alpha))
     exact = exact_rank_value(inputs, KEY, "range", lambda n: F.floor((n - 1) / 2))
     sk = _key_sketches(inputs).select(
         *KEY, S.quantile(F.col("zero_count"), F.col("buckets"), 0.5, alpha).alias("sketch"))
@@ -182,7 +182,7 @@ def running_report(enriched: DataFrame, alpha: float = S.DEFAULT_ALPHA) -> DataF
        sketch before each minute, and each bar adds the buckets of the bars
        before it in the same minute.
     """
-    inputs = report_inputs(enriched, alpha)
+    inputs = materialize(report_inputs(enriched, alpha))
     slice_key = KEY + ["win_end"]
     # 1. scalars
     per_slice = inputs.groupBy(*slice_key).agg(

@@ -13,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticksmith.session import materialize
+
 
 def prior_max(df: DataFrame, value_col: str, order_cols: list[str], slice_col: Column,
               out_col: str, partition_cols: list[str] | None = None) -> DataFrame:
     """Adds ``out_col``: max of ``value_col`` over earlier rows in
     ``(partition_cols, order_cols)`` order; NULL for the first row."""
     parts = partition_cols or []
-    sliced = df.withColumn("_slice", slice_col)
+    # Read by the per-slice maxima and by the within-slice window.
+    sliced = materialize(df.withColumn("_slice", slice_col))
     per_slice = sliced.groupBy(*parts, "_slice").agg(F.max(value_col).alias("_smax"))
     w_slices = Window.partitionBy(*parts).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     before = per_slice.select(*parts, "_slice", F.max("_smax").over(w_slices).alias("_before"))
@@ -39,6 +42,7 @@ def offset_slices(df: DataFrame, rows_per_slice: int = 4096) -> DataFrame:
     """Adds ``_oslice``: offset ranges per topic partition holding about
     ``rows_per_slice`` records each (from each partition's offset span and
     record count), a slice key for offset order within a partition."""
+    df = materialize(df)
     stats = (df.groupBy("partition")
              .agg(F.min("offset").alias("_omin"), F.max("offset").alias("_omax"),
                   F.count(F.lit(1)).alias("_on")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ticksmith.functions import sketch as S
 from ticksmith.functions.json_values import extract_fields, Field
 from ticksmith.operators.report import REPORT_COLUMNS
+from ticksmith.session import materialize
 
 STORE_KEY = ["exchange", "session_f", "day"]
 
@@ -95,7 +96,7 @@ def cross_day_rollup(store: DataFrame) -> DataFrame:
 
 def week_rollup(table: DataFrame) -> DataFrame:
     """Weekly report (weeks start on Monday) with merged daily sketches."""
-    wk = table.withColumn("week", F.date_trunc("week", F.col("day")).cast("date"))
+    wk = materialize(table.withColumn("week", F.date_trunc("week", F.col("day")).cast("date")))
     keys = ["exchange", "session_f", "week"]
     sums = (wk.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("days"), F.sum("total_volume_t").alias("total_volume_t"),
@@ -117,6 +118,7 @@ def upsert(store: DataFrame, fresh: DataFrame, written_at: Column | None = None)
     with the same fresh rows gives the same table.
     """
     stamp = written_at if written_at is not None else F.current_timestamp()
+    fresh = materialize(fresh)
     new_rows = fresh.select(*[c for c in REPORT_COLUMNS if c != "updated_at"], stamp.alias("updated_at"))
     kept = store.join(fresh.select(*STORE_KEY), STORE_KEY, "left_anti").select(*REPORT_COLUMNS)
     return kept.unionByName(new_rows.select(*REPORT_COLUMNS))

@@ -22,7 +22,7 @@ from ticksmith.operators import report as R
 from ticksmith.operators import stored_report as SR
 from ticksmith.operators import tonnage as TN
 from ticksmith.operators.decode import decode_ticks, quarantine, split_records, with_trading_day
-from ticksmith.session import checkpoint_root, configure, ship_package
+from ticksmith.session import checkpoint_root, configure, materialize, ship_package
 from ticksmith.sources import read_contract_feed, read_report_store, read_tick_feed
 
 
@@ -73,8 +73,7 @@ def feed_lateness_job(spark, data_dir):
 
 def partition_load_job(spark, data_dir):
     configure(spark)
-    feed = read_tick_feed(spark, data_dir)
-    return FD.partition_load(feed, decode_ticks(feed))
+    return FD.partition_load(read_tick_feed(spark, data_dir))
 
 
 def late_ticks_job(spark, data_dir):
@@ -186,7 +185,7 @@ def quarantined_bars_job(spark, data_dir):
 def unknown_contracts_job(spark, data_dir):
     """Contracts that tick but have no current entry, with their activity."""
     ticks = _ticks(spark, data_dir)
-    changes = _changes(spark, data_dir)
+    changes = materialize(_changes(spark, data_dir))
     current = C.current_contracts(changes).select("contract_id")
     deleted = changes.filter(F.col("kind") == "delete").select("contract_id").distinct() \
         .withColumn("was_deleted", F.lit(True))
@@ -310,10 +309,12 @@ def flash_alerts_arrival_order_job(spark, data_dir):
 
 
 def flash_alert_summary_job(spark, data_dir):
-    ticks = _ticks(spark, data_dir)
+    ticks = materialize(AL.flash_ticks(_ticks(spark, data_dir)).withColumn("flash_crash", F.lit(True)))
     return AL.flash_alert_summary(AL.flash_alerts(ticks), ticks)
 
 
 def alert_feed_job(spark, data_dir):
-    ticks = _ticks(spark, data_dir)
+    # Only flagged ticks reach either alert path; decode once, keep those.
+    ticks = materialize(_ticks(spark, data_dir).filter(
+        F.col("limit_up") | F.col("limit_down") | F.col("flash_crash")))
     return AL.alert_payloads(AL.limit_alerts(ticks), AL.flash_alerts(ticks))

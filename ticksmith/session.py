@@ -88,3 +88,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     sc._ticksmith_shipped = True
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, for an intermediate that
+    several branches of one plan read.
+
+    Without this, each branch would rescan and re-decode the raw feed.  The
+    rows are written by ``checkpoint()`` to the shared checkpoint folder, so
+    a lost executor does not force recomputation from the raw feed.  Callers
+    materialize the narrowest rows they can (decoded ticks, a filtered
+    subset, bars, report rows), never raw payloads.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
+    return df.checkpoint(eager=True)
