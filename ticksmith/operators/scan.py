@@ -22,7 +22,7 @@ def prior_max(df: DataFrame, value_col: str, order_cols: list[str], slice_col: C
     ``(partition_cols, order_cols)`` order; NULL for the first row."""
     parts = partition_cols or []
     # Read by the per-slice maxima and by the within-slice window.
-    sliced = materialize(df.withColumn("_slice", slice_col))
+    sliced = materialize(df).withColumn("_slice", slice_col)
     per_slice = sliced.groupBy(*parts, "_slice").agg(F.max(value_col).alias("_smax"))
     w_slices = Window.partitionBy(*parts).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     before = per_slice.select(*parts, "_slice", F.max("_smax").over(w_slices).alias("_before"))

@@ -201,3 +201,64 @@ def table_check(store: DataFrame, max_key_len: int = 16) -> DataFrame:
                F.when(_rel_diff(F.col("median_range"), med) > 1e-9, F.lit("median_mismatch"))),
     )
     return (checked.select(*STORE_KEY, F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule")))
+
+
+# Reference SQL (DuckDB dialect) over the stored report table, used by the
+# tests as an independent statement of what the queries return.
+
+CROSS_DAY_ROLLUP_SQL = """
+SELECT exchange, session_f, count(*)::BIGINT AS days, sum(total_volume_t) AS total_volume_t,
+       sum(minutes_cnt)::BIGINT AS minutes_cnt, sum(flash_minutes_cnt)::BIGINT AS flash_minutes_cnt,
+       sum(flash_minutes_cnt)::DOUBLE / sum(minutes_cnt) AS flash_share
+FROM report_store GROUP BY exchange, session_f
+"""
+
+DIGEST_BUCKETS_SQL = """
+WITH d AS (
+  SELECT exchange, session_f, day, (digest_state->>'alpha')::DOUBLE AS alpha,
+         (digest_state->>'zero_count')::BIGINT AS zero_count, digest_state->'buckets' AS b
+  FROM report_store)
+SELECT exchange, session_f, day, alpha, zero_count, k::INTEGER AS bucket, (b->>k)::BIGINT AS count
+FROM d, unnest(json_keys(b)) AS t(k)
+UNION ALL
+SELECT exchange, session_f, day, alpha, zero_count, NULL::INTEGER, NULL::BIGINT
+FROM d WHERE len(json_keys(b)) = 0
+"""
+
+SKETCH_MERGE_GROUPS_SQL = """
+WITH d AS (
+  SELECT exchange, session_f, (digest_state->>'zero_count')::BIGINT AS zero_count, digest_state->'buckets' AS b
+  FROM report_store)
+SELECT exchange, session_f, k::INTEGER AS bucket, sum((b->>k)::BIGINT)::BIGINT AS count
+FROM d, unnest(json_keys(b)) AS t(k) GROUP BY exchange, session_f, k::INTEGER
+UNION ALL
+SELECT exchange, session_f, NULL::INTEGER, sum(zero_count)::BIGINT FROM d GROUP BY exchange, session_f
+"""
+
+MULTI_DAY_MEDIAN_SQL = """
+WITH d AS (
+  SELECT exchange, session_f, (digest_state->>'alpha')::DOUBLE AS alpha,
+         (digest_state->>'zero_count')::BIGINT AS zero_count, digest_state->'buckets' AS b
+  FROM report_store),
+z AS (SELECT exchange, session_f, max(alpha) AS alpha, sum(zero_count)::BIGINT AS zeros FROM d GROUP BY ALL),
+bk AS (SELECT exchange, session_f, k::INTEGER AS i, sum((b->>k)::BIGINT)::BIGINT AS c
+       FROM d, unnest(json_keys(b)) AS t(k) GROUP BY ALL),
+n AS (SELECT z.exchange, z.session_f, z.alpha, z.zeros, z.zeros + coalesce(sum(bk.c), 0) AS n
+      FROM z LEFT JOIN bk ON z.exchange = bk.exchange AND z.session_f = bk.session_f
+      GROUP BY z.exchange, z.session_f, z.alpha, z.zeros),
+cum AS (SELECT bk.*, n.zeros + sum(c) OVER (PARTITION BY exchange, session_f ORDER BY i) AS cum
+        FROM bk JOIN n USING (exchange, session_f)),
+q AS (SELECT * FROM (VALUES (0.5), (0.9)) AS v(q)),
+pick AS (
+  SELECT n.exchange, n.session_f, q.q, n.alpha, n.zeros, n.n,
+         (SELECT min(i) FROM cum WHERE cum.exchange = n.exchange AND cum.session_f = n.session_f
+                                   AND cum.cum > q.q * (n.n - 1)) AS i
+  FROM n, q),
+val AS (
+  SELECT *, CASE WHEN n = 0 OR q * (n - 1) < zeros THEN 0.0
+                 ELSE 2 * pow((1 + alpha) / (1 - alpha), i) / ((1 + alpha) / (1 - alpha) + 1) END AS v
+  FROM pick)
+SELECT exchange, session_f, any_value(n)::BIGINT AS n, any_value(zeros)::BIGINT AS zeros,
+       max(v) FILTER (WHERE q = 0.5) AS median, max(v) FILTER (WHERE q = 0.9) AS p90
+FROM val GROUP BY exchange, session_f
+"""

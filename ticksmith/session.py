@@ -98,8 +98,11 @@ def materialize(df):
     rows are written by ``checkpoint()`` to the shared checkpoint folder, so
     a lost executor does not force recomputation from the raw feed.  Callers
     materialize the narrowest rows they can (decoded ticks, a filtered
-    subset, bars, report rows), never raw payloads.
+    subset, bars, report rows), never raw payloads.  A DataFrame the caller
+    already persisted (as a streaming micro-batch does) is used as it is.
     """
+    if df.is_cached:
+        return df
     spark = df.sparkSession
     root = checkpoint_root(spark)
     sc = spark.sparkContext
