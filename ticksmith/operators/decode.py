@@ -63,15 +63,16 @@ def _route(decoded: DataFrame, keep_valid: bool, cols: list[str]) -> DataFrame:
     return rows.filter(F.col("_valid") if keep_valid else ~F.col("_valid")).drop("_valid")
 
 
-def decode_ticks(feed: DataFrame, keep_broker_time: bool = False) -> DataFrame:
+def decode_ticks(feed: DataFrame, keep_broker_time: bool = False, distinct: bool = True) -> DataFrame:
     """Valid ticks, one row per distinct ``(partition, offset)``.
 
     Copies of a record share ``(partition, offset)`` and decode identically, so
-    duplicates are dropped after decoding, on narrow rows.
+    duplicates are dropped after decoding, on narrow rows.  A stream whose
+    copies were already dropped upstream passes ``distinct=False``.
     """
     cols = TICK_COLUMNS + (["timestamp"] if keep_broker_time else [])
     ticks = _route(decode_columns(feed), True, cols)
-    return ticks.dropDuplicates(["partition", "offset"])
+    return ticks.dropDuplicates(["partition", "offset"]) if distinct else ticks
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
