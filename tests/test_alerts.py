@@ -104,3 +104,55 @@ def test_limit_alerts_prefer_up(spark):
     assert got[1]["alert_type"] == "LIMIT_UP"
     assert got[1]["event_time"] == "2024-01-15T10:00:00.250000+00:00"
     assert got[2]["event_time"] == "2024-01-15T10:00:01+00:00"
+
+
+def _arrival(data_dir):
+    import pyarrow.parquet as pq
+    t = pq.read_table(f"{data_dir}/tick_feed.parquet", columns=["partition", "offset", "value", "timestamp"])
+    recs = {}
+    for p, o, v, ts in zip(*(t.column(c).to_pylist() for c in ("partition", "offset", "value", "timestamp"))):
+        d = model.decode_tick(v)
+        if d is not None:
+            recs[(p, o)] = (ts, d)
+    return sorted(((ts, p, o, d) for (p, o), (ts, d) in recs.items()), key=lambda x: (x[0], x[1], x[2]))
+
+
+def test_flash_alerts_on_feed_match_brute_force(spark, sf001):
+    from collections import defaultdict
+
+    from ticksmith.operators.decode import decode_ticks
+    from ticksmith.sources import read_tick_feed
+    per = defaultdict(list)
+    for ts, p, o, d in _arrival(sf001):
+        if d["flash_crash"]:
+            per[d["contract_id"]].append((d["ts_ms"], p, o))
+    want = set()
+    for cid, rows in per.items():
+        rows.sort()
+        times = [r[0] for r in rows]
+        for i in model.flash_alerts(times):
+            want.add((rows[i][1], rows[i][2], cid, times[i - 2], times[i]))
+    ticks = decode_ticks(read_tick_feed(spark, sf001))
+    got = {(r["partition"], r["offset"], r["contract_id"], r["window_start_ms"], r["window_end_ms"])
+           for r in AL.flash_alerts(ticks).collect()}
+    assert got == want
+
+
+def test_arrival_order_alerts_on_feed_match_sequential_run(spark, sf001):
+    import pandas as pd
+
+    from ticksmith.operators.decode import decode_ticks
+    from ticksmith.sources import read_tick_feed
+    rows, g = [], None
+    for ts, p, o, d in _arrival(sf001):
+        if d["flash_crash"]:
+            rows.append((p, o, d["contract_id"], d["ts_ms"], g))
+        g = d["ts_ms"] if g is None else max(g, d["ts_ms"])
+    pdf = pd.DataFrame(rows, columns=["partition", "offset", "contract_id", "ts_ms", "g_ms"])
+    want = set()
+    for _, grp in pdf.groupby("contract_id", sort=False):
+        alerts, _ = AL.detect_in_arrival_order(grp.reset_index(drop=True))
+        want |= {tuple(a) for a in alerts}
+    ticks = decode_ticks(read_tick_feed(spark, sf001), keep_broker_time=True)
+    got = {tuple(r) for r in AL.flash_alerts_arrival_order(ticks).collect()}
+    assert got == want and got
