@@ -33,7 +33,10 @@ def _classified(feed: DataFrame) -> DataFrame:
     f = {k: J.Field(k) for k in CHANGE_KEYS}
     lot = f["lotSizeT"]
     is_delete = F.coalesce(J.flag_value(f["deleted"]), F.lit(False))
-    lot_ok = lot.v.isNull() | J.double_value(lot).isNotNull()
+    # A lot size is a finite number or numeric text; unlike tick prices, a
+    # boolean is not accepted.
+    lot_value = F.when(lot.t != "BOOLEAN", J.double_value(lot))
+    lot_ok = lot.v.isNull() | lot_value.isNotNull()
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(F.col("_doc_type").isNull(), "bad_json")
               .when(~J.is_object(F.col("_doc_type")), "not_object")
@@ -52,7 +55,7 @@ def _classified(feed: DataFrame) -> DataFrame:
         F.when(upsert, text_or_default(f["commodity"])).alias("commodity"),
         F.when(upsert, text_or_default(f["exchange"])).alias("exchange"),
         F.when(upsert, text_or_default(f["currency"])).alias("currency"),
-        F.when(upsert, F.when(lot.v.isNull(), F.lit(0.0)).otherwise(J.double_value(lot))).alias("lot_size_t"),
+        F.when(upsert, F.when(lot.v.isNull(), F.lit(0.0)).otherwise(lot_value)).alias("lot_size_t"),
         F.col("timestamp").alias("broker_time"),
     )
 

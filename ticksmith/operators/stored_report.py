@@ -91,7 +91,7 @@ def cross_day_rollup(store: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("days"), F.sum("total_volume_t").alias("total_volume_t"),
                  F.sum("minutes_cnt").alias("minutes_cnt"),
                  F.sum("flash_minutes_cnt").alias("flash_minutes_cnt"))
-            .withColumn("flash_share", F.col("flash_minutes_cnt") / F.col("minutes_cnt")))
+            .withColumn("flash_share", F.try_divide(F.col("flash_minutes_cnt"), F.col("minutes_cnt"))))
 
 
 def week_rollup(table: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def week_rollup(table: DataFrame) -> DataFrame:
     m = merge_sketches(parsed_digests(wk), keys)
     return sums.join(m, keys).select(
         *keys, "days", "total_volume_t", "minutes_cnt", "flash_minutes_cnt",
-        (F.col("flash_minutes_cnt") / F.col("minutes_cnt")).alias("flash_share"),
+        F.try_divide(F.col("flash_minutes_cnt"), F.col("minutes_cnt")).alias("flash_share"),
         S.quantile(F.col("zero_count"), F.col("buckets"), 0.5, F.col("alpha")).alias("median_range"),
         S.to_json_text(F.col("alpha"), F.col("zero_count"), F.col("buckets")).alias("digest_state"))
 
