@@ -130,3 +130,60 @@ def in_force_intervals(changes: DataFrame) -> DataFrame:
     later = (Window.partitionBy("contract_id").orderBy("offset", "partition")
              .rowsBetween(1, Window.unboundedFollowing))
     return changes.select(*CHANGE_COLUMNS, F.min("broker_time").over(later).alias("valid_to"))
+
+
+# Reference SQL (DuckDB dialect) over the changelog dump, used by the tests as
+# an independent statement of the decoding and snapshot rules.
+
+CONTRACT_CHANGES_DECODED_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", value, "timestamp"
+  FROM contract_feed),
+j AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value) THEN value::JSON END AS doc FROM r),
+f AS (
+  SELECT "partition", "offset", "timestamp", doc,
+         json_type(doc) AS doc_type,
+         json_type(doc, '$.contractId') AS id_type,
+         json_type(doc, '$.lotSizeT') AS lot_type,
+         json_extract_string(doc, '$.lotSizeT') AS lot_text,
+         json_type(doc, '$.deleted') AS del_type,
+         json_extract_string(doc, '$.deleted') AS del_text
+  FROM j),
+g AS (
+  SELECT *,
+    CASE WHEN del_type IS NULL OR del_type = 'NULL' THEN false
+         WHEN del_type = 'BOOLEAN' THEN del_text = 'true'
+         WHEN del_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN del_text::DOUBLE <> 0
+         WHEN del_type = 'VARCHAR' THEN length(del_text) > 0
+         WHEN del_type = 'ARRAY' THEN json_array_length(doc, '$.deleted') > 0
+         WHEN del_type = 'OBJECT' THEN len(json_keys(doc, '$.deleted')) > 0
+         ELSE true END AS is_delete,
+    CASE WHEN lot_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN lot_text::DOUBLE
+         WHEN lot_type = 'VARCHAR'
+              AND regexp_full_match(lot_text, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+           THEN trim(lot_text)::DOUBLE END AS lot
+  FROM f
+  WHERE doc_type = 'OBJECT' AND id_type = 'VARCHAR'),
+h AS (
+  SELECT * FROM g
+  WHERE is_delete OR lot_type IS NULL OR (lot IS NOT NULL AND isfinite(lot)))
+SELECT "partition", "offset", json_extract_string(doc, '$.contractId') AS contract_id,
+       CASE WHEN is_delete THEN 'delete' ELSE 'upsert' END AS kind,
+       CASE WHEN NOT is_delete THEN coalesce(json_extract_string(doc, '$.commodity'),
+            CASE WHEN json_type(doc, '$.commodity') = 'NULL' THEN 'None' ELSE 'UNKNOWN' END) END AS commodity,
+       CASE WHEN NOT is_delete THEN coalesce(json_extract_string(doc, '$.exchange'),
+            CASE WHEN json_type(doc, '$.exchange') = 'NULL' THEN 'None' ELSE 'UNKNOWN' END) END AS exchange,
+       CASE WHEN NOT is_delete THEN coalesce(json_extract_string(doc, '$.currency'),
+            CASE WHEN json_type(doc, '$.currency') = 'NULL' THEN 'None' ELSE 'UNKNOWN' END) END AS currency,
+       CASE WHEN NOT is_delete THEN coalesce(lot, 0.0) END AS lot_size_t,
+       "timestamp" AS broker_time
+FROM h
+"""
+
+CONTRACTS_CURRENT_SQL = r"""
+WITH c AS (""" + CONTRACT_CHANGES_DECODED_SQL + r"""),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY contract_id ORDER BY "offset" DESC, "partition" DESC) AS rn FROM c)
+SELECT contract_id, commodity, exchange, currency, lot_size_t FROM latest WHERE rn = 1 AND kind = 'upsert'
+"""
