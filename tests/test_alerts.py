@@ -138,7 +138,8 @@ def test_flash_alerts_on_feed_match_brute_force(spark, sf001):
     assert got == want
 
 
-def test_arrival_order_alerts_on_feed_match_sequential_run(spark, sf001):
+@pytest.mark.parametrize("slice_hours", [None, 6])
+def test_arrival_order_alerts_on_feed_match_sequential_run(spark, sf001, slice_hours):
     import pandas as pd
 
     from ticksmith.operators.decode import decode_ticks
@@ -154,5 +155,5 @@ def test_arrival_order_alerts_on_feed_match_sequential_run(spark, sf001):
         alerts, _ = AL.detect_in_arrival_order(grp.reset_index(drop=True))
         want |= {tuple(a) for a in alerts}
     ticks = decode_ticks(read_tick_feed(spark, sf001), keep_broker_time=True)
-    got = {tuple(r) for r in AL.flash_alerts_arrival_order(ticks).collect()}
+    got = {tuple(r) for r in AL.flash_alerts_arrival_order(ticks, slice_hours=slice_hours).collect()}
     assert got == want and got

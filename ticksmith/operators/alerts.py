@@ -213,10 +213,69 @@ def detect_in_arrival_order(pdf: pd.DataFrame, n: int = FLASH_N, w_ms: int = FLA
     return out, {"live": live, "pending": pending, "armed": armed}
 
 
-def _arrival_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["timestamp", "partition", "offset"])
-    alerts, _ = detect_in_arrival_order(pdf)
-    return pd.DataFrame(alerts, columns=ALERT_COLUMNS)
+DETECTOR_SCHEMA = T.StructType([
+    T.StructField("contract_id", T.StringType()),
+    T.StructField("live", T.ArrayType(T.LongType())),
+    T.StructField("pending", T.ArrayType(T.LongType())),
+    T.StructField("armed", T.BooleanType()),
+])
+STEP_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
+    ("kind", T.StringType()), ("partition", T.IntegerType()), ("offset", T.LongType()),
+    ("contract_id", T.StringType()), ("window_start_ms", T.LongType()), ("window_end_ms", T.LongType()),
+    ("flash_count", T.LongType()), ("live", T.ArrayType(T.LongType())),
+    ("pending", T.ArrayType(T.LongType())), ("armed", T.BooleanType()))])
+
+
+def expire_state(state: dict, horizon_ms: int | None, n: int = FLASH_N, w_ms: int = FLASH_W_MS) -> dict:
+    """Apply deadlines at or before ``horizon_ms`` now.
+
+    The next tick of any contract applies every deadline up to at least the
+    current clock minus the lateness, in ascending order, before anything
+    else; applying those early gives the same state and lets finished
+    episodes leave the state table.
+    """
+    if horizon_ms is None:
+        return state
+    live, pending, armed = list(state["live"]), sorted(state["pending"]), state["armed"]
+    while pending and pending[0] <= horizon_ms:
+        d = pending.pop(0)
+        live = [x for x in live if x > d - w_ms]
+        if len(live) < n:
+            armed = True
+    return {"live": live, "pending": pending, "armed": armed}
+
+
+def detector_step(ticks: pd.DataFrame, state: pd.DataFrame, horizon_ms: int | None = None) -> pd.DataFrame:
+    """One contract and one slice of arrivals: continue the detector from its
+    stored state; returns alert rows and the state row to carry."""
+    init = None
+    if len(state):
+        s = state.iloc[0]
+        init = {"live": [int(x) for x in s["live"]], "pending": [int(x) for x in s["pending"]],
+                "armed": bool(s["armed"])}
+    cid = ticks["contract_id"].iloc[0] if len(ticks) else state["contract_id"].iloc[0]
+    if len(ticks):
+        ticks = ticks.sort_values(["timestamp", "partition", "offset"])
+        alerts, final = detect_in_arrival_order(ticks, state=init)
+    else:
+        alerts, final = [], init
+    if final:
+        final = expire_state(final, horizon_ms)
+    rows = [("alert", p, o, c, s, e, k, None, None, None) for p, o, c, s, e, k in alerts]
+    if final and (final["live"] or final["pending"] or not final["armed"]):
+        rows.append(("state", None, None, cid, None, None, None, final["live"], final["pending"],
+                     final["armed"]))
+    return pd.DataFrame(rows, columns=[f.name for f in STEP_SCHEMA.fields])
+
+
+def detect_slice(flash: DataFrame, state: DataFrame, horizon_ms: int | None = None) -> DataFrame:
+    """Run the detector over one slice of arrivals for every contract at once:
+    the slice's flash ticks co-grouped by contract with the carried state."""
+    def step(t: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
+        return detector_step(t, s, horizon_ms)
+
+    ship_package(flash.sparkSession)
+    return flash.groupBy("contract_id").cogroup(state.groupBy("contract_id")).applyInPandas(step, STEP_SCHEMA)
 
 
 def with_prior_event_max(ticks: DataFrame) -> DataFrame:
@@ -226,14 +285,43 @@ def with_prior_event_max(ticks: DataFrame) -> DataFrame:
     return prior_max(ticks, "ts_ms", ["timestamp", "partition", "offset"], broker_second(), "g_ms")
 
 
-def flash_alerts_arrival_order(ticks_with_broker_time: DataFrame) -> DataFrame:
+def flash_alerts_arrival_order(ticks_with_broker_time: DataFrame, slice_hours: int | None = None,
+                               max_group_rows: int = 2_000_000) -> DataFrame:
     """Pattern alerts as the stateful detector sees ticks in arrival order,
-    so a late tick can still complete a pattern."""
+    so a late tick can still complete a pattern.
+
+    Arrivals are cut into slices of broker time and run one slice after
+    another, each slice for all contracts in parallel, with the detector
+    state carried in a small table; no task holds more than one slice of one
+    contract's flash ticks, however busy the contract.  Unless
+    ``slice_hours`` is given, slices are as long as possible while the
+    busiest contract-hour times the slice length stays under
+    ``max_group_rows``.
+    """
     g = with_prior_event_max(ticks_with_broker_time.select(
         "partition", "offset", "contract_id", "ts_ms", "flash_crash", "timestamp"))
-    flash = g.filter("flash_crash").select("partition", "offset", "contract_id", "ts_ms", "g_ms", "timestamp")
-    ship_package(ticks_with_broker_time.sparkSession)
-    return flash.groupBy("contract_id").applyInPandas(_arrival_group, _ARRIVAL_SCHEMA)
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)).cast("bigint")
+    flash = materialize(g.filter("flash_crash").select(
+        "partition", "offset", "contract_id", "ts_ms", "g_ms", "timestamp", hour.alias("_hour")))
+    if slice_hours is None:
+        busiest = flash.groupBy("contract_id", "_hour").count().agg(F.max("count")).first()[0] or 1
+        slice_hours = max(1, max_group_rows // busiest)
+    flash = flash.withColumn("_slice", F.floor(F.col("_hour") / F.lit(slice_hours)).cast("bigint")).drop("_hour")
+    spark = flash.sparkSession
+    slices = sorted(r[0] for r in flash.select("_slice").distinct().collect())
+    state = spark.createDataFrame([], DETECTOR_SCHEMA)
+    alerts = []
+    for sl in slices:
+        part = flash.filter(F.col("_slice") == sl).drop("_slice")
+        steps = materialize(detect_slice(part, state))
+        alerts.append(steps.filter(F.col("kind") == "alert").select(*ALERT_COLUMNS))
+        state = steps.filter(F.col("kind") == "state").select(*[f.name for f in DETECTOR_SCHEMA.fields])
+    if not alerts:
+        return spark.createDataFrame([], _ARRIVAL_SCHEMA)
+    out = alerts[0]
+    for a in alerts[1:]:
+        out = out.unionByName(a)
+    return out
 
 
 def alert_payloads(limit: DataFrame, pattern: DataFrame) -> DataFrame:

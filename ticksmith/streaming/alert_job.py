@@ -16,77 +16,22 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticksmith.operators.alerts import alert_payloads, detect_in_arrival_order, limit_alerts
+from ticksmith.operators.alerts import DETECTOR_SCHEMA, alert_payloads, detect_slice, limit_alerts
 from ticksmith.operators.decode import decode_ticks
 from ticksmith.operators.scan import broker_second, prior_max
 from ticksmith.session import ship_package
 from ticksmith.sinks.topics import Publisher
 from ticksmith.streaming.state import BatchTable
 
-DETECTOR_SCHEMA = T.StructType([
-    T.StructField("contract_id", T.StringType()),
-    T.StructField("live", T.ArrayType(T.LongType())),
-    T.StructField("pending", T.ArrayType(T.LongType())),
-    T.StructField("armed", T.BooleanType()),
-])
 CLOCK_SCHEMA = T.StructType([T.StructField("max_ts_ms", T.LongType())])
 LATENESS_MS = 30_000
 ALERT_TABLE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
     ("partition", T.IntegerType()), ("offset", T.LongType()), ("alert_type", T.StringType()),
     ("contract_id", T.StringType()), ("payload", T.StringType()))])
-_STEP_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
-    ("kind", T.StringType()), ("partition", T.IntegerType()), ("offset", T.LongType()),
-    ("contract_id", T.StringType()), ("window_start_ms", T.LongType()), ("window_end_ms", T.LongType()),
-    ("flash_count", T.LongType()), ("live", T.ArrayType(T.LongType())),
-    ("pending", T.ArrayType(T.LongType())), ("armed", T.BooleanType()))])
-
-
-def _expire(state: dict, horizon_ms: int | None, n: int = 3, w_ms: int = 300_000) -> dict:
-    """Apply deadlines at or before ``horizon_ms`` now.
-
-    The next tick of any contract applies every deadline up to at least the
-    current clock minus the lateness, in ascending order, before anything
-    else; applying those early gives the same state and lets finished
-    episodes leave the state table.
-    """
-    if horizon_ms is None:
-        return state
-    live, pending, armed = list(state["live"]), sorted(state["pending"]), state["armed"]
-    while pending and pending[0] <= horizon_ms:
-        d = pending.pop(0)
-        live = [x for x in live if x > d - w_ms]
-        if len(live) < n:
-            armed = True
-    return {"live": live, "pending": pending, "armed": armed}
-
-
-def _detector_step(ticks: pd.DataFrame, state: pd.DataFrame, horizon_ms: int | None = None) -> pd.DataFrame:
-    """One contract: continue the detector from its stored state."""
-    init = None
-    if len(state):
-        s = state.iloc[0]
-        init = {"live": [int(x) for x in s["live"]], "pending": [int(x) for x in s["pending"]],
-                "armed": bool(s["armed"])}
-    cid = ticks["contract_id"].iloc[0] if len(ticks) else state["contract_id"].iloc[0]
-    if len(ticks):
-        ticks = ticks.sort_values(["timestamp", "partition", "offset"])
-        alerts, final = detect_in_arrival_order(ticks, state=init)
-    else:
-        alerts, final = [], init
-    if final:
-        final = _expire(final, horizon_ms)
-    rows = [("alert", p, o, c, s, e, n, None, None, None) for p, o, c, s, e, n in alerts]
-    if final and (final["live"] or final["pending"] or not final["armed"]):
-        rows.append(("state", None, None, cid, None, None, None, final["live"], final["pending"],
-                     final["armed"]))
-    return pd.DataFrame(rows, columns=[f.name for f in _STEP_SCHEMA.fields])
-
-
 class AlertStreamJob:
     """Limit and flash-crash pattern alerts from a stream of tick records."""
 
@@ -122,12 +67,7 @@ class AlertStreamJob:
         mx = ticks.agg(F.max("ts_ms")).first()[0]
         new_clock = max([v for v in (clock_ms, mx) if v is not None], default=None)
         horizon = None if new_clock is None else new_clock - LATENESS_MS
-
-        def step(t: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
-            return _detector_step(t, s, horizon)
-
-        steps = (flash.groupBy("contract_id").cogroup(state.groupBy("contract_id"))
-                 .applyInPandas(step, _STEP_SCHEMA)).persist()
+        steps = detect_slice(flash, state, horizon).persist()
         pattern = steps.filter(F.col("kind") == "alert").select(
             "partition", "offset", "contract_id", "window_start_ms", "window_end_ms", "flash_count")
         alerts = alert_payloads(limit_alerts(ticks), pattern)
