@@ -125,3 +125,14 @@ def test_duplicates_and_partition_load(spark, sf001):
     assert got == want
     load = {r["partition"]: r for r in FD.partition_load(feed).collect()}
     assert sum(r["records"] for r in load.values()) == len(records)
+
+
+def test_feed_quality_daily_adds_up(spark, sf001):
+    from ticksmith.plans import batch
+    rows = batch.feed_quality_daily_job(spark, sf001).collect()
+    assert all(r["records"] == r["valid_ticks"] + r["quarantined"] for r in rows)
+    assert sum(r["valid_ticks"] for r in rows) == batch.decode_ticks_job(spark, sf001).count()
+    assert sum(r["quarantined"] for r in rows) == batch.tick_quarantine_job(spark, sf001).count()
+    assert sum(r["late_ticks"] for r in rows) == batch.late_ticks_job(spark, sf001).count()
+    unknown = sum(r["ticks"] for r in batch.unknown_contracts_job(spark, sf001).collect())
+    assert sum(r["unknown_contract_ticks"] for r in rows) == unknown

@@ -100,6 +100,12 @@ def price_quantiles_daily_job(spark, data_dir):
     return FD.price_quantiles_daily(_ticks(spark, data_dir))
 
 
+def feed_quality_daily_job(spark, data_dir):
+    """Daily health of the tick topic by arrival day."""
+    configure(spark)
+    return FD.feed_quality_daily(read_tick_feed(spark, data_dir), C.current_contracts(_changes(spark, data_dir)))
+
+
 def tick_archive_ingest_job(spark, data_dir, target: str | None = None):
     """Decode the topic dump into a typed tick table partitioned by trading
     day and a quarantine table; each distinct record lands in exactly one.
