@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticksmith.functions.timefmt import minute_start, trading_day_of_millis
+from ticksmith.functions.timefmt import trading_day_of_millis
 
 BAR_COLUMNS = ["contract_id", "session", "win_start", "win_end", "min_price", "max_price",
                "sum_lots", "avg_spread", "tick_cnt", "flash_cnt"]
@@ -53,7 +53,7 @@ def bar_key_json(contract_id, session):
     return F.to_json(F.struct(contract_id.alias("contractId"), session.alias("session_f")))
 
 
-def bar_value_json(bars_cols: dict | None = None):
+def bar_value_json():
     """JSON of the ten bar fields under their wire names."""
     return F.to_json(F.struct(
         F.col("contract_id").alias("contractId"), F.col("session").alias("session_f"),
@@ -92,4 +92,4 @@ def bar_trading_day(bars: DataFrame) -> DataFrame:
 
 
 __all__ = ["minute_bars", "hourly_bars", "bar_messages", "session_split_minutes",
-           "with_bar_day", "bar_trading_day", "minute_start"]
+           "with_bar_day", "bar_trading_day"]

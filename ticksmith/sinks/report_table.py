@@ -19,7 +19,6 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticksmith.operators.report import REPORT_COLUMNS
 from ticksmith.operators.stored_report import STORE_KEY, upsert
@@ -105,14 +104,13 @@ class JdbcReportTable:
                 raise
 
     def read(self) -> DataFrame:
-        return (self.spark.read.jdbc(self.url, self.table, properties=self.props)
-                .toDF(*[c.lower() for c in self.spark.read.jdbc(self.url, self.table, properties=self.props).columns])
-                .select(*REPORT_COLUMNS))
+        df = self.spark.read.jdbc(self.url, self.table, properties=self.props)
+        return df.toDF(*[c.lower() for c in df.columns]).select(*REPORT_COLUMNS)
 
     def upsert(self, fresh: DataFrame, batch_id: int) -> None:
         staging = f"{self.table}_stage"
         cols = [c for c in REPORT_COLUMNS if c != "updated_at"]
-        (fresh.select(*cols).withColumn("day", F.col("day"))
+        (fresh.select(*cols)
          .write.mode("overwrite").option("truncate", "true")
          .option("createTableColumnTypes", "exchange VARCHAR(16), session_f VARCHAR(16), digest_state CLOB")
          .jdbc(self.url, staging, properties=self.props))
