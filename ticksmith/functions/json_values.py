@@ -7,8 +7,8 @@ by its JSON type (``schema_of_variant``), which keeps apart the three cases
 the rules need: a missing key (SQL NULL), a JSON ``null`` (``VOID``) and a
 value.  Every accessor returns SQL NULL for an unusable value.
 
-The rules follow the producers' original decoder, which used plain
-``float()``, ``int()``, ``bool()`` and ``str()`` conversions:
+The rules mirror Python's plain ``float()``, ``int()``, ``bool()`` and
+``str()`` conversions, which is how the feed's producers read the fields:
 
 * numbers: a finite JSON number, numeric text (decimal or exponent, white
   space around allowed) or a boolean (1.0 / 0.0);
