@@ -48,7 +48,7 @@ def offset_slices(df: DataFrame, rows_per_slice: int = 4096, max_slices: int = 1
     stats = (df.groupBy("partition")
              .agg(F.min("offset").alias("_omin"), F.max("offset").alias("_omax"),
                   F.count(F.lit(1)).alias("_on")))
-    span = F.col("_omax") - F.col("_omin") + 1
+    span = (F.col("_omax") - F.col("_omin") + 1).cast("double")
     width = F.greatest(F.lit(1),
                        F.ceil(span * F.lit(rows_per_slice) / F.col("_on")).cast("bigint"),
                        F.ceil(span / F.lit(max_slices)).cast("bigint"))
