@@ -83,4 +83,5 @@ class AlertStreamJob:
         self._last = (batch_id, new_clock)
 
     def alert_table(self) -> DataFrame:
+        """Every alert raised so far, each once."""
         return self.alerts.all_rows()

@@ -98,6 +98,7 @@ class BarStreamJob:
 
     @property
     def bar_table_path(self) -> str:
+        """Folder of the bar table, partitioned by batch id."""
         return self.bars.path
 
     def _prior(self, batch_id: int):
@@ -168,7 +169,9 @@ class BarStreamJob:
         return self.bars.at(flush_id) or self.bars.empty()
 
     def bar_table(self) -> DataFrame:
+        """Every closed bar written so far, each once."""
         return self.bars.all_rows()
 
     def late_count(self) -> int:
+        """Valid ticks dropped as late so far."""
         return self.clock.all_rows().agg(F.sum("late_ticks")).first()[0] or 0

@@ -26,12 +26,15 @@ REJECT_SCHEMA = T.StructType([T.StructField("reason", T.StringType()),
 
 
 class ChangelogStreamJob:
+    """Appends usable changelog records per batch and counts rejects by reason."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.changelog = BatchTable(spark, os.path.join(root, "changelog"), CHANGELOG_SCHEMA)
         self.rejects = BatchTable(spark, os.path.join(root, "rejects"), REJECT_SCHEMA)
 
     def process(self, records: DataFrame, batch_id: int) -> None:
+        """The ``foreachBatch`` body: records of one micro-batch."""
         records = records.persist()
         try:
             self.changelog.write(decode_changes(records).select(*CHANGE_COLUMNS), batch_id)
@@ -41,7 +44,9 @@ class ChangelogStreamJob:
             records.unpersist()
 
     def changelog_table(self) -> DataFrame:
+        """Every usable record appended so far."""
         return self.changelog.all_rows()
 
     def reject_counts(self) -> DataFrame:
+        """Rejected records so far, per reason."""
         return self.rejects.all_rows().groupBy("reason").agg(F.sum("records").alias("records"))
