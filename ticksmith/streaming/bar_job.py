@@ -128,7 +128,8 @@ class BarStreamJob:
         marked = with_lateness(ticks, clock_ms, self.delay_ms).persist()
         stats = marked.agg(F.max("ts_ms").alias("mx"), F.count_if("late").alias("late")).first()
         new_clock = max([v for v in (clock_ms, stats["mx"]) if v is not None], default=None)
-        merged = _merge(opened, _partials(marked.filter(~F.col("late"))))
+        # The batch's own rows lead, so the plan runs with the query's settings.
+        merged = _merge(_partials(marked.filter(~F.col("late"))), opened)
         self._close(merged, new_clock, batch_id, stats["late"] or 0)
         marked.unpersist()
         return self.bars.at(batch_id) or self.bars.empty()

@@ -43,30 +43,32 @@ class ReportStreamJob:
         self.enriched_path = os.path.join(root, "enriched")
         self.done = BatchTable(spark, os.path.join(root, "enriched_done"), DONE_SCHEMA)
 
-    def _enriched_of(self, batch_id: int) -> DataFrame:
-        return (self.spark.read.parquet(self.enriched_path)
+    def _enriched_of(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return (spark.read.parquet(self.enriched_path)
                 .filter(F.col("batch_id") == batch_id).drop("batch_id"))
 
-    def _all_enriched(self) -> DataFrame | None:
+    def _all_enriched(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.enriched_path).drop("batch_id")
+            return spark.read.parquet(self.enriched_path).drop("batch_id")
         except AnalysisException:
             return None
 
     def process(self, bars: DataFrame, batch_id: int) -> None:
-        """``bars`` are closed bars with the ten bar fields (``session_f``)."""
+        """``bars`` are closed bars with the ten bar fields (``session_f``).
+        Reads use the batch's session, so the query's settings apply."""
+        spark = bars.sparkSession
         if self.done.at(batch_id) is None:
             bars = bars.withColumnRenamed("session_f", "session")
             enriched = with_bar_day(enrich_bars_asof(bars, self.changes(), self.delay_ms))
             (enriched.select(*ENRICHED_COLUMNS, "day").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day", "batch_id").parquet(self.enriched_path))
-            n = self.spark.read.parquet(self.enriched_path).filter(F.col("batch_id") == batch_id).count()
+            n = spark.read.parquet(self.enriched_path).filter(F.col("batch_id") == batch_id).count()
             self.done.write(self.spark.createDataFrame([(n,)], DONE_SCHEMA), batch_id)
-        batch_rows = self._all_enriched()
+        batch_rows = self._all_enriched(spark)
         if batch_rows is None:
             return
-        days = [r["day"] for r in self._enriched_of(batch_id).select("day").distinct().collect()]
+        days = [r["day"] for r in self._enriched_of(spark, batch_id).select("day").distinct().collect()]
         if not days:
             return
         touched = batch_rows.filter(F.col("day").isin(days)).drop("day")

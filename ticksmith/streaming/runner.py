@@ -25,11 +25,15 @@ def distinct_stream_records(records: DataFrame, horizon: str = DEDUPE_HORIZON) -
 
 def start(records: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
           available_now: bool = False, processing_time: str | None = "10 seconds",
-          query_name: str | None = None, dedupe: bool = True) -> StreamingQuery:
+          query_name: str | None = None, dedupe: bool = True,
+          shuffle_partitions: int | None = None) -> StreamingQuery:
     """Start ``process`` as the ``foreachBatch`` of a query over ``records``.
 
     ``available_now`` processes what is in the source and stops (replays,
     backfills); otherwise the query runs with a processing-time trigger.
+    ``shuffle_partitions`` sets the query's own shuffle and state-store
+    partition count (fixed by the first checkpoint); the query runs on a copy
+    of the session taken at start, so the caller's setting is restored.
     """
     src = distinct_stream_records(records) if dedupe else records
     writer = src.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -39,13 +43,22 @@ def start(records: DataFrame, process: Callable[[DataFrame, int], None], checkpo
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if shuffle_partitions is None:
+        return writer.start()
+    conf = records.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def run_to_end(records: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-               dedupe: bool = True) -> None:
+               dedupe: bool = True, shuffle_partitions: int | None = None) -> None:
     """Process everything available now, then return."""
-    q = start(records, process, checkpoint, available_now=True, dedupe=dedupe)
+    q = start(records, process, checkpoint, available_now=True, dedupe=dedupe,
+              shuffle_partitions=shuffle_partitions)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
