@@ -31,7 +31,7 @@ from ticksmith.session import materialize, ship_package
 
 WIDTH = 5
 SINGLE_BAND = 6
-BLOCK_BITS = np.uint64(256)
+BLOCK_BITS = np.uint64(1 << 32)
 SKETCH_BITS = (64, 4096)
 CHUNK = 4096
 
@@ -97,16 +97,20 @@ def _fold(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and name of each text's set; keys and sketch too, where a set first occurs in the partition."""
+    seen: set[int] = set()
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
             sizes, names, keys, sketches = [], [], [], []
             for shingles in shingle_sets(part.column("text")):
                 sizes.append(len(shingles))
-                full = len(shingles) > 0
-                names.append(int((mix(shingles + np.uint64(77)).sum() ^ shingles.sum()).astype(np.int64)) if full else None)
-                keys.append(block_keys(shingles).view(np.int64) if full else [])
-                sketches.append(sketch(shingles).tobytes() if full else None)
+                name = int((mix(shingles + np.uint64(77)).sum() ^ shingles.sum()).astype(np.int64)) if len(shingles) else None
+                new = name is not None and name not in seen
+                seen.add(name)
+                names.append(name)
+                keys.append(block_keys(shingles).view(np.int64) if new else [])
+                sketches.append(sketch(shingles).tobytes() if new else None)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
@@ -232,13 +236,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         _sign, "doc long, n long, name long, keys array<long>, sketch binary"))
     sets = materialize(signed.where("n > 0").groupBy("name").agg(F.min("doc").alias("doc")))
 
-    # One document stands for all with an equal set.
-    firsts = signed.join(sets.select("doc"), "doc", "left_semi")
-    lists = (firsts.select(F.explode("keys").alias("key"), "name", "n").repartition("key")
+    lists = (signed.select(F.explode("keys").alias("key"), "name", "n").repartition("key")
              .mapInArrow(_groups, "names array<long>").distinct())
+    short = signed.where("sketch IS NOT NULL").groupBy("name").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     members = lists.select(F.xxhash64("names").alias("list"), F.explode("names").alias("name"))
-    likely = (members.join(firsts.select("name", "n", "sketch"), "name").groupBy("list")
-              .agg(F.collect_list(F.struct("name", "n", "sketch")).alias("sets")).select("sets")
+    likely = (members.join(short, "name").groupBy("list")
+              .agg(F.sort_array(F.collect_list(F.struct("name", "n", "sketch"))).alias("sets")).select("sets")
               .mapInArrow(_likely, "a long, b long").distinct())
 
     links = materialize(_verified(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")),
@@ -261,5 +264,5 @@ def _verified(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
              .select("root", "name", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
              .select("root", "name", "doc", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     return (docs.join(broadcast_if_small(cells), "doc").groupBy("root", "i", "j")
-            .agg(F.collect_list(F.struct("name", "text")).alias("texts")).select("texts")
+            .agg(F.sort_array(F.collect_list(F.struct("name", "text"))).alias("texts")).select("texts")
             .mapInArrow(_exact, "a long, b long").distinct())
