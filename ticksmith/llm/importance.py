@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.llm.text import windows, word_hashes
-from ticksmith.session import materialize, ship_package
+from ticksmith.llm.workers import prepare
+from ticksmith.session import materialize
 
 BUCKETS = 1 << 16
 
@@ -40,7 +41,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def log_frequencies(texts: DataFrame, smoothing: float = 1.0) -> np.ndarray:
     """Smoothed log probability of each n-gram bucket over all rows of a one-column frame."""
-    ship_package(texts.sparkSession)
+    prepare(texts.sparkSession)
     counts = np.full(BUCKETS, smoothing)
     rows = texts.mapInArrow(_count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts[rows["bucket"].to_numpy(dtype=np.int64)] += rows["n"].to_numpy(dtype=np.float64)
@@ -49,7 +50,7 @@ def log_frequencies(texts: DataFrame, smoothing: float = 1.0) -> np.ndarray:
 
 def log_weights(docs: DataFrame, target: np.ndarray, raw: np.ndarray, text: str = "text") -> DataFrame:
     """``docs`` with ``log_weight``, the log ratio of target and raw probability; 0 for texts without words."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(target - raw)
 
     @F.pandas_udf("double")

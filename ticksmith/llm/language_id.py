@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksmith.session import ship_package
+from ticksmith.llm.workers import prepare
 
 BUCKETS = 1 << 16
 GRAM_LENGTHS = (1, 2, 3)
@@ -90,7 +90,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", smoothing: floa
     Each task counts n-grams per language; only the counts are shuffled and sent to
     the driver.  Without a labelled row the model knows no language.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     rows = (docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL")
             .mapInArrow(_count, "lang string, bucket int, n long")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
@@ -151,7 +151,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     are replaced.  No row moves between partitions.
     """
     spark: SparkSession = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")

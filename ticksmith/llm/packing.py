@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticksmith.session import ship_package
+from ticksmith.llm.workers import prepare
 
 SEPARATOR = "\n\n"
 BLOCK_DOCS = 4096
@@ -79,7 +79,7 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 2, key: str =
     and no word is lost; a text without words takes a place of size 0.  Documents are packed where they
     lie, some thousands at a time, so no text moves and memory is bounded.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     kind = docs.schema[key].dataType
     group = F.xxhash64(F.col(cluster) if cluster else F.coalesce(F.col(text), F.lit("")))
     schema = T.StructType([

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from ticksmith.llm.components import components
 from ticksmith.llm.joins import broadcast_if_small
 from ticksmith.llm.text import mix, windows, word_hashes
-from ticksmith.session import materialize, ship_package
+from ticksmith.llm.workers import prepare
+from ticksmith.session import materialize
 
 WIDTH = 5
 SINGLE_BAND = 6
@@ -231,7 +232,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     fewer words are one shingle; null texts and texts without words have none and stay
     alone.  Equal sets are joined first and go on as one.  Keys are unique integers.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     signed = materialize(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).mapInArrow(
         _sign, "doc long, n long, name long, keys array<long>, sketch binary"))
     sets = materialize(signed.where("n > 0").groupBy("name").agg(F.min("doc").alias("doc")))

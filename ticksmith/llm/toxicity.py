@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticksmith.llm.text import windows, word_hashes
-from ticksmith.session import ship_package
+from ticksmith.llm.workers import prepare
 
 # Letters of other scripts that look like Latin ones.
 HOMOGLYPHS = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s",
@@ -155,7 +155,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "t
     much more often that the log-likelihood ratio is at least ``significance``.  Rows
     with a null label or key are left out; without labels every text scores 0.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     labels = labels.select(F.col(key).alias("_key"), (F.col(label) > 0).cast("int").alias("label")).dropna()
     share = min(1.0, max_docs / max(labels.count(), 1))
     picked = labels.where(F.pmod(F.xxhash64("_key"), F.lit(1_000_000)) < int(share * 1_000_000))
@@ -198,7 +198,7 @@ def _measure(model: ToxicityModel):
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", column: str = "toxicity") -> DataFrame:
     """``docs`` with the probability that a text is toxic; null and empty texts get that of a text without hits."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticksmith.session import ship_package
+from ticksmith.llm.workers import prepare
 
 SHARD_ROWS = 4096
 QUERY_ROWS = 2048
@@ -78,7 +78,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
     best are merged.  Returns ``query_id``, ``rank`` from 1, the key and ``score``;
     all others where there are fewer than ``k``.
     """
-    ship_package(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // QUERY_ROWS))
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksmith.session import ship_package
+from ticksmith.llm.workers import prepare
 
 END = "\r\n\r\n"
 RECORDS_PER_FILE = 4000
@@ -88,7 +88,7 @@ def write(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", p
     written as several records.  Spark's text writer stores the archives, so ``path``
     may lie in any store that Spark reaches.
     """
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
     pages = pages.select(F.col(key).alias("key"), F.col(url).alias("url"),
                          F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload"))
     digests = pages.where(F.length("payload") >= revisit_from).select("key", F.sha1("payload").alias("digest"))
@@ -156,7 +156,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
-    ship_package(spark)
+    prepare(spark)
     record_shape, page_shape = (to_arrow_schema(StructType.fromDDL(s)) for s in (_RECORD, _PAGE))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
