@@ -16,10 +16,10 @@ def iso_to_millis(text: Column) -> Column:
     """ISO-8601 text to epoch milliseconds, cut toward zero; NULL if unusable.
 
     The shape is checked first because Spark's timestamp parsing alone
-    accepts looser text; the pattern then reads up to nine fraction digits
+    accepts looser text; the pattern then reads the first nine fraction digits
     (kept to microseconds) and an optional ``Z`` or offset, UTC when absent.
     """
-    ts = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS][XXX]"))
+    ts = F.try_to_timestamp(F.regexp_replace(text, r"(\.[0-9]{9})[0-9]+", "$1"), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS][XXX]"))
     micros = F.when(text.rlike(ISO_INSTANT), F.unix_micros(ts))
     # Remainder has the sign of the dividend, so this cuts toward zero exactly.
     return ((micros - micros % 1000) / 1000).cast("bigint")

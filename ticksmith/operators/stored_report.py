@@ -55,10 +55,11 @@ def merge_sketches(parsed: DataFrame, keys: list[str]) -> DataFrame:
     zeros = (parsed.groupBy(*keys)
              .agg(F.sum("zero_count").alias("zero_count"),
                   F.min("alpha").alias("alpha"), F.max("alpha").alias("_alpha_hi")))
-    zeros = zeros.withColumn("alpha", F.when(
-        F.col("alpha") == F.col("_alpha_hi"), F.col("alpha")).otherwise(
+    # The check is part of the count, which every use of a merged sketch reads.
+    zeros = zeros.withColumn("zero_count", F.when(
+        F.col("alpha") == F.col("_alpha_hi"), F.col("zero_count")).otherwise(
         F.raise_error(F.concat(F.lit("cannot merge sketches of different alpha in group "),
-                               F.to_json(F.struct(*keys)))).cast("double"))).drop("_alpha_hi")
+                               F.to_json(F.struct(*keys)))).cast("bigint"))).drop("_alpha_hi")
     per_bucket = (parsed.select(*keys, F.explode("buckets").alias("bucket", "count"))
                   .groupBy(*keys, "bucket").agg(F.sum("count").alias("count")))
     merged = (per_bucket.groupBy(*keys)
@@ -178,6 +179,8 @@ def table_check(store: DataFrame, max_key_len: int = 16) -> DataFrame:
     bucket_entries = F.from_json(b.s, "map<string,string>")
     keys_ok = F.forall(F.map_keys(bucket_entries), lambda k: k.rlike(r"^-?[0-9]+$"))
     vals_ok = F.forall(F.map_values(bucket_entries), lambda v: v.rlike(r"^-?[0-9]+$"))
+    # Keys are integer text, so only a value can put a quote after a colon.
+    vals_ok = vals_ok & ~b.s.rlike(r':\s*"')
     good = (F.col("_doc_type").startswith("OBJECT") & numeric & is_int & b.t.startswith("OBJECT")
             & F.coalesce(keys_ok & vals_ok, F.lit(False)))
     checked = fields.withColumn("_good", F.coalesce(good, F.lit(False)))

@@ -87,12 +87,14 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
     The record key and value arrive as bytes and are cast to text; the broker
     timestamp is kept because arrival order is part of the job's semantics.
+    Records that expired before they were read fail the query.  The connector
+    reads every offset once, so ``runner.start`` needs no deduplication here.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("failOnDataLoss", "true"))
     for key, value in (extra_options or {}).items():
         reader = reader.option(key, value)
     return reader.load().select(

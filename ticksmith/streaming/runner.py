@@ -1,7 +1,7 @@
 """Starting the streaming jobs.
 
 Every job reads a stream of topic records (``offset, partition, key, value,
-timestamp``), drops re-delivered copies of a record with Spark's own bounded
+timestamp``), drops re-delivered copies of a record with Spark's own
 deduplication state, and hands each micro-batch to the job's ``process``.
 """
 
@@ -12,15 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-# How long a record's (partition, offset) is remembered to drop copies; the
-# broker time of copies is identical, so this only needs to cover the skew of
-# broker time between topic partitions.
-DEDUPE_HORIZON = "1 hour"
+def distinct_stream_records(records: DataFrame) -> DataFrame:
+    """Each record of a replayed dump once, however late its topic partition is.
 
-
-def distinct_stream_records(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    return (records.withWatermark("timestamp", horizon)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    All offsets are remembered: a watermark would bound the state, but would also
+    drop first copies from partitions that lag behind.
+    """
+    return records.dropDuplicates(["partition", "offset"])
 
 
 def start(records: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
@@ -29,7 +27,8 @@ def start(records: DataFrame, process: Callable[[DataFrame, int], None], checkpo
           shuffle_partitions: int | None = None) -> StreamingQuery:
     """Start ``process`` as the ``foreachBatch`` of a query over ``records``.
 
-    ``available_now`` processes what is in the source and stops (replays,
+    ``dedupe`` is for dumps that hold records twice; the Kafka connector reads every
+    offset once and needs none.  ``available_now`` processes what is in the source and stops (replays,
     backfills); otherwise the query runs with a processing-time trigger.
     ``shuffle_partitions`` sets the query's own shuffle and state-store
     partition count (fixed by the first checkpoint); the query runs on a copy
