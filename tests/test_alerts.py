@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,27 @@ def test_chunked_rule_matches_brute_force(spark, chunk_ms):
     assert max(c for _, _, c in tc) == max(c for _, _, c in want)
 
 
+def test_threshold_sweep_applies_the_rule_of_each_pair(spark):
+    rng = random.Random(23)
+    seqs = {f"C{c}": sorted(rng.randrange(0, 9_000_000) // 1000 * 1000 for _ in range(80)) for c in range(6)}
+    got = {(r["threshold"], r["window_min"]): r for r in AL.flash_threshold_sweep(_ticks(spark, seqs)).collect()}
+    assert len(got) == 25
+    for (n, minutes), row in got.items():
+        want = _expected(seqs, n=n, w=minutes * 60_000)
+        assert (row["alerts"], row["contracts"]) == (len(want), len({w[0] for w in want})), (n, minutes)
+        assert row["max_day_alerts"] == len(want)
+    none = AL.flash_threshold_sweep(_ticks(spark, seqs).filter("false")).collect()
+    assert len(none) == 25 and all(r["alerts"] == 0 for r in none)
+
+
+def test_only_flagged_ticks_reach_the_shuffle(spark, sf001, capsys):
+    from ticksmith.plans import batch
+    batch.limit_alerts_job(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    below_shuffle = plan[plan.index("hashpartitioning(partition"):]
+    assert re.search(r"Filter .*limit_up.* OR limit_down", below_shuffle)
+
+
 def test_arrival_order_late_tick_completes_pattern():
     import pandas as pd
     # Arrival order 100 s, 200 s, then a late 50 s tick: the late tick completes the pattern.

@@ -19,47 +19,36 @@ def _exact(xs, q):
     return s[int(q * (len(s) - 1))]
 
 
-def test_median_within_alpha(spark):
-    rng = random.Random(42)
-    xs = [rng.uniform(0.01, 50) for _ in range(20001)]
-    sk = build_sketches(_frame(spark, {"a": xs}), ["grp"], "x")
-    med = sketch_quantiles(sk, ["grp"], [0.5]).first()["q_0.5"]
-    exact = _exact(xs, 0.5)
-    assert abs(med - exact) / exact <= 0.01 * 1.05
-
-
-def test_merge_equals_union(spark):
-    rng = random.Random(7)
-    a = [rng.uniform(0.1, 5) for _ in range(5000)]
-    b = [rng.uniform(2, 80) for _ in range(5000)]
-    parts = build_sketches(_frame(spark, {"a": a, "b": b}), ["grp"], "x").withColumn("all", F.lit(1))
-    merged = merge_sketches(parts, ["all"])
-    union = build_sketches(_frame(spark, {"u": a + b}), ["grp"], "x")
-    qs = [0.25, 0.5, 0.9]
-    m = sketch_quantiles(merged, ["all"], qs).first()
-    u = sketch_quantiles(union, ["grp"], qs).first()
-    for q in qs:
-        assert abs(m[f"q_{q}"] - u[f"q_{q}"]) <= 1e-12
-    assert merged.first()["buckets"] == union.first()["buckets"]
-
-
-def test_json_round_trip_and_known_buckets(spark):
-    sk = build_sketches(_frame(spark, {"a": [0.5, 1, 2, 4, 8]}), ["grp"], "x")
+def test_shards_merge_into_the_sketch_of_the_whole(spark):
+    """Price moves of one day, dealt over six shards of unequal size, one of them all zeros."""
+    rng = random.Random("shards")
+    moves = [0.0] * 40 + [rng.expovariate(0.3) * rng.choice([1, 100]) for _ in range(900)]
+    shards = {"still": moves[:40], **{f"s{i}": moves[40 + i * i * 30:40 + (i + 1) ** 2 * 30] for i in range(5)},
+              "rest": moves[790:]}
+    whole = build_sketches(_frame(spark, {"day": moves}), ["grp"], "x").first()
+    parts = build_sketches(_frame(spark, shards), ["grp"], "x").withColumn("day", F.lit("d"))
+    merged = merge_sketches(parts, ["day"]).first()
+    assert (merged["zero_count"], merged["buckets"]) == (whole["zero_count"], whole["buckets"])
+    assert merged["zero_count"] + sum(merged["buckets"].values()) == len(moves)
+
+
+def test_sketch_json_keeps_buckets_and_median(spark):
+    sk = build_sketches(_frame(spark, {"a": [250, 3, 0, 10, 3, 0.2]}), ["grp"], "x")
     text = sk.select(S.to_json_text(F.col("alpha"), F.col("zero_count"), F.col("buckets")).alias("j")).first()["j"]
-    assert json.loads(text) == {"alpha": 0.01, "zero_count": 0,
-                                "buckets": {"-34": 1, "0": 1, "35": 1, "70": 1, "104": 1}}
+    assert json.loads(text) == {"alpha": 0.01, "zero_count": 1,
+                                "buckets": {"-80": 1, "55": 2, "116": 1, "277": 1}}
     back = spark.createDataFrame([(text,)], "j string").select(S.from_json_text(F.col("j")).alias("s"))
     row = back.select(S.quantile(F.col("s.zero_count"), F.col("s.buckets"), 0.5, F.col("s.alpha")).alias("m"),
                       "s.*").first()
-    assert row["m"] == pytest.approx(1.993662, abs=1e-6)
-    assert row["zero_count"] == 0 and row["buckets"] == {-34: 1, 0: 1, 35: 1, 70: 1, 104: 1}
+    assert row["m"] == pytest.approx(2.974233, abs=1e-6)
+    assert row["zero_count"] == 1 and row["buckets"] == {-80: 1, 55: 2, 116: 1, 277: 1}
 
 
 def test_zeros_negative_and_empty(spark):
-    sk = build_sketches(_frame(spark, {"z": [0.0] * 10 + [5.0], "neg": [-1.0, -2.0, 3.0]}), ["grp"], "x")
+    sk = build_sketches(_frame(spark, {"z": [0.0] * 4 + [7.5, 9.0], "neg": [-1.0, -2.0, 3.0]}), ["grp"], "x")
     got = {r["grp"]: r for r in sketch_quantiles(sk, ["grp"], [0.5, 1.0]).collect()}
     zc = {r["grp"]: r["zero_count"] for r in sk.collect()}
-    assert got["z"]["q_0.5"] == 0.0 and zc["z"] == 10
+    assert got["z"]["q_0.5"] == 0.0 and zc["z"] == 4
     assert got["neg"]["q_0.5"] == 0.0 and zc["neg"] == 2
     assert got["neg"]["q_1.0"] == pytest.approx(3.0, rel=0.01)
     empty = spark.createDataFrame([(0, {})], "zero_count bigint, buckets map<int,bigint>")

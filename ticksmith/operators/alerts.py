@@ -21,10 +21,13 @@ latch is carried across chunks by a scan over one summary row per chunk.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
 
 from ticksmith.functions.timefmt import alert_time_text, trading_day_of_millis
 from ticksmith.session import materialize, ship_package
@@ -37,8 +40,13 @@ CHUNK_MS = 3_600_000
 ALERT_COLUMNS = ["partition", "offset", "contract_id", "window_start_ms", "window_end_ms", "flash_count"]
 
 
+def at_limit() -> Column:
+    """Whether a tick carries a price-limit flag."""
+    return F.col("limit_up") | F.col("limit_down")
+
+
 def limit_alerts(ticks: DataFrame) -> DataFrame:
-    return (ticks.filter(F.col("limit_up") | F.col("limit_down"))
+    return (ticks.filter(at_limit())
             .select("partition", "offset",
                     F.when(F.col("limit_up"), "LIMIT_UP").otherwise("LIMIT_DOWN").alias("alert_type"),
                     "contract_id", "ts_ms", alert_time_text(F.col("ts_ms")).alias("event_time"),
@@ -67,53 +75,32 @@ def _chunked(flash: DataFrame, lookback_ms: int, chunk_ms: int) -> DataFrame:
     return home.unionByName(context)
 
 
-def _local_terms(flash: DataFrame, n: int, w_ms: int, d_ms: int, chunk_ms: int) -> DataFrame:
+def _in_chunk() -> WindowSpec:
+    return Window.partitionBy("contract_id", "chunk").orderBy("ts_ms", "partition", "offset")
+
+
+def _local_terms(flash: DataFrame, w_ms: int, d_ms: int, chunk_ms: int) -> DataFrame:
+    """Per flash tick and chunk: ``c``, whether ``fired`` grew, and the smaller of the two
+    counts that decide a re-arm (0 for a contract's first tick, which finds the detector armed)."""
     b_ms = w_ms + d_ms
-    # The flash ticks feed both the home rows and the context copies.
-    rows = _chunked(materialize(flash), 2 * b_ms, chunk_ms)
-    part = ["contract_id", "chunk"]
-    w = Window.partitionBy(*part).orderBy("ts_ms", "partition", "offset")
-    w_le_w = Window.partitionBy(*part).orderBy("ts_ms").rangeBetween(Window.unboundedPreceding, -w_ms)
-    w_le_b = Window.partitionBy(*part).orderBy("ts_ms").rangeBetween(Window.unboundedPreceding, -b_ms)
-    t = (rows.withColumn("lrn", F.row_number().over(w))
+    rows = _chunked(flash, 2 * b_ms, chunk_ms)
+    chunk = Window.partitionBy("contract_id", "chunk").orderBy("ts_ms")
+    w_le_w = chunk.rangeBetween(Window.unboundedPreceding, -w_ms)
+    w_le_b = chunk.rangeBetween(Window.unboundedPreceding, -b_ms)
+    t = (rows.withColumn("lrn", F.row_number().over(_in_chunk()))
          .withColumn("c", F.col("lrn") - F.count(F.lit(1)).over(w_le_w))
          .withColumn("n_le_b", F.count(F.lit(1)).over(w_le_b)))
-    recent = F.col("lrn") - 1 - F.col("n_le_b")
-    prev_ts = F.lag("ts_ms").over(w)
-    fired_grew = (F.when(prev_ts.isNull(), F.lit(True))
-                  .when(prev_ts <= F.col("ts_ms") - F.lit(b_ms), F.lit(True))
-                  .otherwise(F.col("n_le_b") > F.lag("n_le_b").over(w)))
-    # The contract's first tick may count as a re-arm: before it the
-    # detector is armed anyway.
-    rearm = prev_ts.isNull() | (fired_grew & (F.least(F.lag("c").over(w), recent) < n))
-    return (t.withColumn("rearm", rearm)
-            .withColumn("window_start_ms", F.lag("ts_ms", n - 1).over(w)))
-
-
-_CHUNK_STATE = T.StructType([T.StructField("contract_id", T.StringType()),
-                             T.StructField("chunk", T.LongType()),
-                             T.StructField("armed_in", T.BooleanType())])
-
-
-def _carry_latch(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Whether the detector is armed at the start of each chunk of a contract."""
-    pdf = pdf.sort_values("chunk")
-    armed = True
-    out = []
-    for row in pdf.itertuples(index=False):
-        out.append(armed)
-        if row.has_rearm:
-            armed = not bool(row.post_alerted)
-        else:
-            armed = armed and not bool(row.pre_ge)
-    return pd.DataFrame({"contract_id": pdf["contract_id"].values, "chunk": pdf["chunk"].values,
-                         "armed_in": out})
+    prev_ts = F.lag("ts_ms").over(_in_chunk())
+    fired_grew = ((prev_ts <= F.col("ts_ms") - F.lit(b_ms))
+                  | (F.col("n_le_b") > F.lag("n_le_b").over(_in_chunk())))
+    return (t.withColumn("fired_grew", F.coalesce(fired_grew, F.lit(True)))
+            .withColumn("thinnest", F.least(F.lag("c").over(_in_chunk()), F.col("lrn") - 1 - F.col("n_le_b"))))
 
 
 def flash_trailing_count(ticks: DataFrame, w_ms: int = FLASH_W_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """For each flash tick, the contract's flash ticks in ``(t - W, t]`` at or
     before it in ``(ts_ms, partition, offset)`` order."""
-    t = _local_terms(flash_ticks(ticks), FLASH_N, w_ms, 0, chunk_ms)
+    t = _local_terms(materialize(flash_ticks(ticks)), w_ms, 0, chunk_ms)
     return t.filter("home").select("partition", "offset", "contract_id", "ts_ms",
                                    F.col("c").cast("bigint").alias("trailing_cnt"))
 
@@ -122,40 +109,82 @@ def flash_alerts_no_delay(ticks: DataFrame, n: int = FLASH_N, w_ms: int = FLASH_
                           chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Immediate re-arming: an alert at every flash tick whose trailing count
     is exactly ``n``."""
-    t = _local_terms(flash_ticks(ticks), n, w_ms, 0, chunk_ms)
+    t = (_local_terms(materialize(flash_ticks(ticks)), w_ms, 0, chunk_ms)
+         .withColumn("window_start_ms", F.lag("ts_ms", n - 1).over(_in_chunk())))
     return (t.filter(F.col("home") & (F.col("c") == n))
             .select("partition", "offset", "contract_id", "window_start_ms",
                     F.col("ts_ms").alias("window_end_ms"), F.lit(n).cast("bigint").alias("flash_count")))
 
 
+def _episodes(flash: DataFrame, thresholds: list[int], w_ms: int, d_ms: int, chunk_ms: int) -> DataFrame:
+    """Per contract, threshold and chunk, the stretches between re-arms with the first
+    tick that reaches the threshold in each (``hit``, NULL if none does).
+
+    Stretch 0 continues the last one of the contract's earlier chunks."""
+    t = _local_terms(flash, w_ms, d_ms, chunk_ms)
+    for n in thresholds:
+        t = t.withColumn(f"_start_{n}", F.lag("ts_ms", n - 1).over(_in_chunk()))
+    per_threshold = F.inline(F.array(*[F.struct(
+        F.lit(n).alias("threshold"), F.col(f"_start_{n}").alias("window_start_ms"),
+        (F.col("fired_grew") & (F.col("thinnest") < n)).alias("rearm"))
+        for n in thresholds]))
+    t = t.filter("home").select("partition", "offset", "contract_id", "chunk", "ts_ms", "c", per_threshold)
+    upto = (Window.partitionBy("contract_id", "chunk", "threshold").orderBy("ts_ms", "partition", "offset")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    hit = F.when(F.col("c") >= F.col("threshold"), F.struct("ts_ms", "partition", "offset", "window_start_ms"))
+    return (t.withColumn("stretch", F.count_if("rearm").over(upto))
+            .groupBy("contract_id", "chunk", "threshold", "stretch").agg(F.min(hit).alias("hit"))
+            .withColumn("w_ms", F.lit(w_ms)))
+
+
+def _first_hits(episodes: DataFrame) -> DataFrame:
+    """One alert per episode: the hits of all stretches, but for a continued one only if
+    the episode had no hit in an earlier chunk.
+
+    Over one row per chunk, a running count of chunks with a re-arm names the episode that is
+    open at the end of each, and a running maximum finds the last open one with a hit."""
+    episodes = materialize(episodes)
+    rule = ["contract_id", "w_ms", "threshold"]
+    chunks = (episodes.groupBy(*rule, "chunk")
+              .agg((F.max("stretch") > 0).cast("int").alias("rearmed"),
+                   F.max_by(F.col("hit").isNotNull(), "stretch").alias("open_hit")))
+    order = Window.partitionBy(*rule).orderBy("chunk")
+    chunks = chunks.withColumn("open", F.sum("rearmed").over(order))
+    last_hit = F.max(F.when(F.col("open_hit"), F.col("open"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    latch = chunks.select(*rule, "chunk",
+                          F.coalesce(last_hit < F.col("open") - F.col("rearmed"), F.lit(True)).alias("armed"))
+    return (episodes.filter(F.col("hit").isNotNull()).join(latch, rule + ["chunk"])
+            .filter((F.col("stretch") > 0) | F.col("armed"))
+            .select(*rule, "hit.partition", "hit.offset", "hit.window_start_ms",
+                    F.col("hit.ts_ms").alias("window_end_ms")))
+
+
 def flash_alerts(ticks: DataFrame, n: int = FLASH_N, w_ms: int = FLASH_W_MS,
                  d_ms: int = REARM_DELAY_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """One alert per episode of at least ``n`` flash ticks within ``w_ms``."""
-    t = _local_terms(flash_ticks(ticks), n, w_ms, d_ms, chunk_ms).filter("home")
-    part = ["contract_id", "chunk"]
-    w = Window.partitionBy(*part).orderBy("ts_ms", "partition", "offset")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    ge = (F.col("c") >= n)
-    t = (t.withColumn("local_ep", F.sum(F.col("rearm").cast("int")).over(upto))
-         .withColumn("ge_before", F.sum(ge.cast("int")).over(upto) - ge.cast("int"))
-         .withColumn("ep_start_ge", F.last(F.when(F.col("rearm"), F.col("ge_before")), ignorenulls=True).over(upto)))
-    first_in_episode = ge & (F.col("ge_before") == F.coalesce(F.col("ep_start_ge"), F.lit(0)))
-    # Read by the chunk summaries and by the alert candidates.
-    t = materialize(t.withColumn("first_ge", first_in_episode))
-    summary = (t.groupBy(*part)
-               .agg(F.max(F.col("rearm").cast("int")).cast("boolean").alias("has_rearm"),
-                    F.max(F.when(F.col("local_ep") == 0, ge.cast("int"))).alias("_pre"),
-                    F.max("local_ep").alias("_last_ep"),
-                    F.max(F.when(ge, F.col("local_ep"))).alias("_last_ge_ep"))
-               .select(*part, "has_rearm",
-                       F.coalesce(F.col("_pre") == 1, F.lit(False)).alias("pre_ge"),
-                       F.coalesce(F.col("_last_ge_ep") == F.col("_last_ep"), F.lit(False)).alias("post_alerted")))
-    ship_package(ticks.sparkSession)
-    latch = summary.groupBy("contract_id").applyInPandas(_carry_latch, _CHUNK_STATE)
-    cand = t.filter("first_ge").join(latch, part)
-    return (cand.filter((F.col("local_ep") > 0) | F.col("armed_in"))
-            .select("partition", "offset", "contract_id", "window_start_ms",
-                    F.col("ts_ms").alias("window_end_ms"), F.lit(n).cast("bigint").alias("flash_count")))
+    return (_first_hits(_episodes(materialize(flash_ticks(ticks)), [n], w_ms, d_ms, chunk_ms))
+            .select("partition", "offset", "contract_id", "window_start_ms", "window_end_ms",
+                    F.col("threshold").cast("bigint").alias("flash_count")))
+
+
+def flash_threshold_sweep(ticks: DataFrame, thresholds: tuple[int, ...] = (2, 3, 4, 5, 8),
+                          windows_min: tuple[int, ...] = (1, 2, 5, 10, 15),
+                          d_ms: int = REARM_DELAY_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """How many alerts each pair of threshold and window length would have raised, for
+    how many contracts, and on the busiest Warsaw day; a pair without alerts counts 0."""
+    flash = materialize(flash_ticks(ticks))
+    runs = [_episodes(flash, list(thresholds), m * 60_000, d_ms, chunk_ms) for m in windows_min]
+    alerts = materialize(_first_hits(reduce(DataFrame.unionByName, runs))
+                         .withColumn("window_min", (F.col("w_ms") / 60_000).cast("int"))
+                         .withColumn("day", trading_day_of_millis(F.col("window_end_ms"))))
+    pair = ["threshold", "window_min"]
+    days = (alerts.groupBy(*pair, "day").count().groupBy(*pair)
+            .agg(F.sum("count").alias("alerts"), F.max("count").alias("max_day_alerts")))
+    contracts = alerts.groupBy(*pair).agg(F.count_distinct("contract_id").alias("contracts"))
+    pairs = flash.sparkSession.createDataFrame([(n, m) for n in thresholds for m in windows_min],
+                                               "threshold int, window_min int")
+    return (pairs.join(days, pair, "left").join(contracts, pair, "left").fillna(0)
+            .select(*pair, "alerts", "contracts", "max_day_alerts"))
 
 
 def flash_alert_summary(alerts: DataFrame, ticks: DataFrame) -> DataFrame:

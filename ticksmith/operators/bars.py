@@ -8,7 +8,7 @@ over as many reducers as it has minutes, and Spark pre-aggregates map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.functions.timefmt import trading_day_of_millis
@@ -20,8 +20,12 @@ MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 
 
-def minute_bars(ticks: DataFrame, length_ms: int = MINUTE_MS) -> DataFrame:
-    """Bars of ``length_ms`` (default one minute) per contract and session."""
+def minute_bars(ticks: DataFrame, length_ms: int = MINUTE_MS, also: dict[str, Column] | None = None) -> DataFrame:
+    """Bars of ``length_ms`` (default one minute) per contract and session.
+
+    ``also`` names further aggregates over a bar's ticks, added as last columns.
+    """
+    also = also or {}
     start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(length_ms))
     return (ticks.withColumn("win_start", start)
             .groupBy("contract_id", "session", "win_start")
@@ -30,9 +34,10 @@ def minute_bars(ticks: DataFrame, length_ms: int = MINUTE_MS) -> DataFrame:
                  F.sum("volume_lots").alias("sum_lots"),
                  F.avg("spread").alias("avg_spread"),
                  F.count(F.lit(1)).alias("tick_cnt"),
-                 F.count_if(F.col("flash_crash")).alias("flash_cnt"))
+                 F.count_if(F.col("flash_crash")).alias("flash_cnt"),
+                 *[value.alias(name) for name, value in also.items()])
             .withColumn("win_end", F.col("win_start") + F.lit(length_ms))
-            .select(*BAR_COLUMNS))
+            .select(*BAR_COLUMNS, *also))
 
 
 def hourly_bars(bars: DataFrame) -> DataFrame:

@@ -78,6 +78,11 @@ def change_rejects(feed: DataFrame) -> DataFrame:
     return rows.filter(F.col("reason").isNotNull())
 
 
+def record_outcomes(feed: DataFrame) -> DataFrame:
+    """Every changelog record once: its key, broker time and whether it was ``rejected``."""
+    return _classified(feed).select("key", "timestamp", F.col("reason").isNotNull().alias("rejected"))
+
+
 def _latest(changes: DataFrame) -> DataFrame:
     order = F.struct(F.col("offset"), F.col("partition"))
     latest = (changes.groupBy("contract_id")

@@ -9,7 +9,7 @@ payload never travel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.functions import json_values as J
@@ -63,15 +63,21 @@ def _route(decoded: DataFrame, keep_valid: bool, cols: list[str]) -> DataFrame:
     return rows.filter(F.col("_valid") if keep_valid else ~F.col("_valid")).drop("_valid")
 
 
-def decode_ticks(feed: DataFrame, keep_broker_time: bool = False, distinct: bool = True) -> DataFrame:
+def decode_ticks(feed: DataFrame, keep_broker_time: bool = False, distinct: bool = True,
+                 where: Column | None = None) -> DataFrame:
     """Valid ticks, one row per distinct ``(partition, offset)``.
 
+    ``where`` keeps only some ticks and applies before duplicates are dropped, so
+    that the shuffle moves just those.
+
     Copies of a record share ``(partition, offset)`` and decode identically, so
     duplicates are dropped after decoding, on narrow rows.  A stream whose
     copies were already dropped upstream passes ``distinct=False``.
     """
     cols = TICK_COLUMNS + (["timestamp"] if keep_broker_time else [])
     ticks = _route(decode_columns(feed), True, cols)
+    if where is not None:
+        ticks = ticks.filter(where)
     return ticks.dropDuplicates(["partition", "offset"]) if distinct else ticks
 
 

@@ -23,9 +23,9 @@ ENRICHED_COLUMNS = BAR_COLUMNS + ["commodity", "exchange", "currency", "lot_size
 ENRICH_DELAY_MS = 30_000
 
 
-def _with_defaults(joined: DataFrame, matched) -> DataFrame:
+def _with_defaults(joined: DataFrame, matched, bar_columns: list[str]) -> DataFrame:
     return joined.select(
-        *BAR_COLUMNS,
+        *bar_columns,
         F.when(matched, F.col("d_commodity")).otherwise(F.lit(UNKNOWN)).alias("commodity"),
         F.when(matched, F.col("d_exchange")).otherwise(F.lit(UNKNOWN)).alias("exchange"),
         F.when(matched, F.col("d_currency")).otherwise(F.lit(UNKNOWN)).alias("currency"),
@@ -42,7 +42,7 @@ def enrich_bars(bars: DataFrame, dictionary: DataFrame) -> DataFrame:
     d = dictionary.select(F.col("contract_id").alias("d_contract_id"),
                           *[F.col(c).alias("d_" + c) for c in ("commodity", "exchange", "currency", "lot_size_t")])
     joined = bars.join(d, bars["contract_id"] == d["d_contract_id"], "left")
-    return _with_defaults(joined, F.col("d_contract_id").isNotNull())
+    return _with_defaults(joined, F.col("d_contract_id").isNotNull(), bars.columns)
 
 
 def enrich_bars_asof(bars: DataFrame, changes: DataFrame, delay_ms: int = ENRICH_DELAY_MS) -> DataFrame:
@@ -62,4 +62,4 @@ def enrich_bars_asof(bars: DataFrame, changes: DataFrame, delay_ms: int = ENRICH
             & (iv["d_to"].isNull() | (at < iv["d_to"])))
     joined = bars.join(iv, cond, "left")
     matched = F.coalesce(F.col("d_kind") == "upsert", F.lit(False))
-    return _with_defaults(joined, matched)
+    return _with_defaults(joined, matched, bars.columns)

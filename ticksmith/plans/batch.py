@@ -10,26 +10,31 @@ from __future__ import annotations
 import os
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.operators import alerts as AL
 from ticksmith.operators import bars as B
 from ticksmith.operators import contracts as C
+from ticksmith.operators import corrections as CR
+from ticksmith.operators import coverage as CV
 from ticksmith.operators import enrich as E
 from ticksmith.operators import feed as FD
 from ticksmith.operators import report as R
 from ticksmith.operators import stored_report as SR
 from ticksmith.operators import tonnage as TN
 from ticksmith.operators.decode import decode_ticks, quarantine, split_records, with_trading_day
-from ticksmith.session import checkpoint_root, configure, materialize, ship_package
-from ticksmith.sources import read_contract_feed, read_report_store, read_tick_feed
+from ticksmith.operators.impact import flash_alert_impact
+from ticksmith.session import checkpoint_root, configure, materialize, ship_package, work_dir
+from ticksmith.sinks.topics import Publisher, folder_publisher
+from ticksmith.sources import read_contract_feed, read_report_store, read_session_calendar, read_tick_feed
 
 
-def _ticks(spark: SparkSession, data_dir: str, keep_broker_time: bool = False) -> DataFrame:
+def _ticks(spark: SparkSession, data_dir: str, keep_broker_time: bool = False,
+           where: Column | None = None) -> DataFrame:
     configure(spark)
     ship_package(spark)
-    return decode_ticks(read_tick_feed(spark, data_dir), keep_broker_time)
+    return decode_ticks(read_tick_feed(spark, data_dir), keep_broker_time, where=where)
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +168,20 @@ def bar_trading_day_job(spark, data_dir):
     return B.bar_trading_day(_bars(spark, data_dir))
 
 
+def bar_corrections_job(spark, data_dir, publish: Publisher | None = None):
+    """Complete bars for those that late ticks would have changed or created, also published as
+    bar messages (by default to a folder under the checkpoint root)."""
+    bars = materialize(CR.bar_corrections(_ticks(spark, data_dir, keep_broker_time=True)))
+    publish = publish or folder_publisher(work_dir(spark, "bar_corrections"))
+    publish(B.bar_messages(bars), 0)
+    return bars.withColumnRenamed("session", "session_f")
+
+
+def bar_gaps_job(spark, data_dir):
+    """Stretches of minutes without trades inside trading hours, per contract and session."""
+    return CV.bar_gaps(_bars(spark, data_dir), read_session_calendar(spark, data_dir))
+
+
 # -- dictionary ---------------------------------------------------------------
 
 def contract_changes_decoded_job(spark, data_dir):
@@ -259,6 +278,16 @@ def running_report_job(spark, data_dir):
     return R.running_report(_enriched(spark, data_dir))
 
 
+def report_restatement_job(spark, data_dir):
+    """Tonnes as streamed and as they should be, the difference split into late ticks and dictionary changes."""
+    return CR.report_restatement(_ticks(spark, data_dir, keep_broker_time=True), _changes(spark, data_dir))
+
+
+def exchange_day_quality_job(spark, data_dir):
+    """Shares of quarantined bars and of rejected dictionary records per exchange and day."""
+    return CV.exchange_day_quality(_bars(spark, data_dir), read_contract_feed(spark, data_dir))
+
+
 def range_sketch_buckets_job(spark, data_dir):
     """The daily range sketches as one row per bucket plus the zero count."""
     return R.range_sketch_buckets(_enriched(spark, data_dir))
@@ -335,7 +364,7 @@ def report_backfill_job(spark, data_dir, first_day: date = date(2024, 3, 25),
 
 def limit_alerts_job(spark, data_dir):
     """One alert per valid limit-flagged tick; limit-up wins when both flags are set."""
-    return AL.limit_alerts(_ticks(spark, data_dir))
+    return AL.limit_alerts(_ticks(spark, data_dir, where=AL.at_limit()))
 
 
 def limit_alert_counts_job(spark, data_dir):
@@ -345,17 +374,17 @@ def limit_alert_counts_job(spark, data_dir):
 
 def flash_trailing_count_job(spark, data_dir):
     """For each flash tick, the contract's flash ticks in the trailing five minutes."""
-    return AL.flash_trailing_count(_ticks(spark, data_dir))
+    return AL.flash_trailing_count(_ticks(spark, data_dir, where=F.col("flash_crash")))
 
 
 def flash_alerts_job(spark, data_dir):
     """One flash-crash pattern alert per episode, re-armed 30 s after the burst thins out."""
-    return AL.flash_alerts(_ticks(spark, data_dir))
+    return AL.flash_alerts(_ticks(spark, data_dir, where=F.col("flash_crash")))
 
 
 def flash_alerts_no_delay_job(spark, data_dir):
     """Flash-crash alerts with immediate re-arming: trailing count exactly three."""
-    return AL.flash_alerts_no_delay(_ticks(spark, data_dir))
+    return AL.flash_alerts_no_delay(_ticks(spark, data_dir, where=F.col("flash_crash")))
 
 
 def flash_alerts_arrival_order_job(spark, data_dir):
@@ -363,15 +392,26 @@ def flash_alerts_arrival_order_job(spark, data_dir):
     return AL.flash_alerts_arrival_order(_ticks(spark, data_dir, keep_broker_time=True))
 
 
+def flash_threshold_sweep_job(spark, data_dir):
+    """Alerts that other thresholds and window lengths would have raised, to tune the flash-crash alert."""
+    return AL.flash_threshold_sweep(_ticks(spark, data_dir, where=F.col("flash_crash")))
+
+
+def flash_alert_impact_job(spark, data_dir):
+    """Per flash-crash alert: price before the burst, depth of the fall and time to recover."""
+    ticks = materialize(_ticks(spark, data_dir).select(
+        "partition", "offset", "contract_id", "ts_ms", "price", "flash_crash"))
+    return flash_alert_impact(materialize(AL.flash_alerts(ticks)), ticks)
+
+
 def flash_alert_summary_job(spark, data_dir):
     """Flash-crash alerts per contract and Warsaw day, with the flash ticks behind them."""
-    ticks = materialize(AL.flash_ticks(_ticks(spark, data_dir)).withColumn("flash_crash", F.lit(True)))
+    ticks = materialize(_ticks(spark, data_dir, where=F.col("flash_crash")))
     return AL.flash_alert_summary(AL.flash_alerts(ticks), ticks)
 
 
 def alert_feed_job(spark, data_dir):
     """The alert topic contents: limit and pattern alerts, each as JSON with its type's keys."""
     # Only flagged ticks reach either alert path; decode once, keep those.
-    ticks = materialize(_ticks(spark, data_dir).filter(
-        F.col("limit_up") | F.col("limit_down") | F.col("flash_crash")))
+    ticks = materialize(_ticks(spark, data_dir, where=AL.at_limit() | F.col("flash_crash")))
     return AL.alert_payloads(AL.limit_alerts(ticks), AL.flash_alerts(ticks))

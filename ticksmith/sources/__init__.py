@@ -8,12 +8,13 @@ from ticksmith.sources.feeds import (
     read_feed_stream,
     read_kafka_stream,
     read_report_store,
+    read_session_calendar,
     read_tick_feed,
     spread_input,
 )
 
 __all__ = [
     "FEED_SCHEMA", "REPORT_SCHEMA", "distinct_records", "read_contract_feed",
-    "read_feed_stream", "read_kafka_stream", "read_report_store", "read_tick_feed",
-    "spread_input",
+    "read_feed_stream", "read_kafka_stream", "read_report_store", "read_session_calendar",
+    "read_tick_feed", "spread_input",
 ]

@@ -69,6 +69,11 @@ def read_report_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_table(data_dir, "report_store"))
 
 
+def read_session_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading hours: one row per session phase and continuous interval."""
+    return spark.read.parquet(_table(data_dir, "session_calendar"))
+
+
 def distinct_records(feed: DataFrame) -> DataFrame:
     """One row per broker record.
 
