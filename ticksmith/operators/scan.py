@@ -50,20 +50,17 @@ def broker_second(ts_col: str = "timestamp") -> Column:
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(1_000_000)).cast("bigint")
 
 
-def offset_slices(df: DataFrame, rows_per_slice: int = 4096, max_slices: int = 100_000) -> DataFrame:
+def offset_slices(df: DataFrame, rows_per_slice: int = 4096) -> DataFrame:
     """Adds ``_oslice``: offset ranges per topic partition holding about
     ``rows_per_slice`` records each (from each partition's offset span and
-    record count), a slice key for offset order within a partition.  A
-    partition is cut into at most ``max_slices`` ranges, so the slice table
-    stays small however large the topic grows; slices then get bigger."""
+    record count), a slice key for offset order within a partition."""
     df = materialize(df)
     stats = (df.groupBy("partition")
              .agg(F.min("offset").alias("_omin"), F.max("offset").alias("_omax"),
                   F.count(F.lit(1)).alias("_on")))
     span = (F.col("_omax") - F.col("_omin") + 1).cast("double")
     width = F.greatest(F.lit(1),
-                       F.ceil(span * F.lit(rows_per_slice) / F.col("_on")).cast("bigint"),
-                       F.ceil(span / F.lit(max_slices)).cast("bigint"))
+                       F.ceil(span * F.lit(rows_per_slice) / F.col("_on")).cast("bigint"))
     stats = stats.select("partition", "_omin", width.alias("_ow"))
     return (df.join(stats, "partition")
             .withColumn("_oslice", F.floor((F.col("offset") - F.col("_omin")) / F.col("_ow")).cast("bigint"))

@@ -48,12 +48,14 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, state and job output.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it.  Only when it is
-    unset (local runs and tests) a fresh temporary folder is taken and
-    recorded in the session, so later calls agree.
+    Uses ``spark.checkpoint.dir`` as the cluster names it.  A local session
+    without it takes a fresh temporary folder and records it, so later calls
+    agree; on a cluster, whose machines share no such folder, this fails.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="ticksmith-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))

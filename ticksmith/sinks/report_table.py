@@ -7,8 +7,8 @@ key in its own way:
   touched days are rebuilt (stored rows kept, recomputed keys replaced) in a
   staging folder and then swapped in with dynamic partition overwrite;
 * ``JdbcReportTable``: rows go to a staging table with ``df.write.jdbc`` and
-  one ``MERGE`` statement replaces or inserts them, leaving ``updated_at`` to
-  the database.
+  one statement replaces or inserts them by key, leaving ``updated_at`` to the
+  database.
 
 Both are idempotent: writing the same rows again leaves the same table.
 """
@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ticksmith.operators.report import REPORT_COLUMNS
@@ -33,11 +32,10 @@ class ParquetReportTable:
         self.staging_path = os.path.join(path, "staging")
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.schema(REPORT_SCHEMA).parquet(self.table_path).limit(1).collect()
-            return True
-        except AnalysisException:
-            return False
+        """Whether a write of the table was ever completed; a broken first write does not count."""
+        sc = self.spark.sparkContext
+        done = sc._jvm.org.apache.hadoop.fs.Path(self.table_path, "_SUCCESS")
+        return done.getFileSystem(sc._jsc.hadoopConfiguration()).exists(done)
 
     def create_from(self, stored: DataFrame) -> None:
         """Create the table once, from the rows stored before the run."""
@@ -59,23 +57,59 @@ class ParquetReportTable:
          .partitionBy("day").parquet(self.table_path))
 
 
-class JdbcReportTable:
-    """A report table in a database reached over JDBC.
+# Per database: how names are quoted (as Spark's JDBC writer quotes them), the type names that
+# differ, and what follows INSERT ... SELECT to replace rows whose key exists.
+QUOTES = {"mysql": "`", "postgresql": '"'}
+TYPES = {"mysql": {"double": "DOUBLE", "text": "MEDIUMTEXT"},
+         "postgresql": {"double": "DOUBLE PRECISION", "text": "TEXT"}}
+# Spark's own text type of each database suits the sketch.
+STAGING_TYPES = "exchange VARCHAR(16), session_f VARCHAR(16)"
+WRITTEN = [c for c in REPORT_COLUMNS if c != "updated_at"]
+
+
+def create_table_sql(dialect: str, table: str) -> str:
+    """DDL of the report table; both key texts hold at most 16 characters."""
+    q, types = QUOTES[dialect], TYPES[dialect]
+    columns = {"exchange": "VARCHAR(16) NOT NULL", "session_f": "VARCHAR(16) NOT NULL", "day": "DATE NOT NULL",
+               "total_volume_t": f"{types['double']} NOT NULL", "minutes_cnt": "BIGINT NOT NULL",
+               "flash_minutes_cnt": "BIGINT NOT NULL", "flash_share": f"{types['double']} NOT NULL",
+               "median_range": types["double"], "digest_state": f"{types['text']} NOT NULL",
+               "updated_at": "TIMESTAMP DEFAULT CURRENT_TIMESTAMP"}
+    lines = [f"{q}{name}{q} {kind}" for name, kind in columns.items()]
+    key = ", ".join(f"{q}{c}{q}" for c in STORE_KEY)
+    return f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(lines)}, PRIMARY KEY ({key}))"
+
+
+def upsert_sql(dialect: str, table: str, staging: str) -> str:
+    """One statement that replaces or inserts every staged row by key."""
+    q = QUOTES[dialect]
+    names = ", ".join(f"{q}{c}{q}" for c in WRITTEN)
+    values = [f"{q}{c}{q}" for c in WRITTEN if c not in STORE_KEY]
+    if dialect == "mysql":
+        clause, new = "ON DUPLICATE KEY UPDATE", "VALUES({})"
+    else:
+        key = ", ".join(f"{q}{c}{q}" for c in STORE_KEY)
+        clause, new = f"ON CONFLICT ({key}) DO UPDATE SET", "EXCLUDED.{}"
+    changes = ", ".join(f"{v} = {new.format(v)}" for v in values)
+    return (f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} WHERE 1 = 1 "
+            f"{clause} {changes}, {q}updated_at{q} = CURRENT_TIMESTAMP")
 
-    ``dialect`` picks the merge statement: ``"derby"`` or ``"ansi"`` use
-    ``MERGE INTO``; ``"mysql"`` uses ``INSERT ... ON DUPLICATE KEY UPDATE``.
-    """
+
+class JdbcReportTable:
+    """A report table in a MySQL or PostgreSQL database (``dialect``) reached over JDBC."""
 
     def __init__(self, spark: SparkSession, url: str, table: str = "l2_report",
-                 properties: dict[str, str] | None = None, dialect: str = "ansi"):
+                 properties: dict[str, str] | None = None, dialect: str = "mysql"):
+        if dialect not in QUOTES:
+            raise ValueError(f"dialect must be one of {sorted(QUOTES)}")
         self.spark = spark
         self.url = url
         self.table = table
         self.props = dict(properties or {})
         self.dialect = dialect
 
-    def _execute(self, *statements: str) -> None:
-        # Spark has no API for DDL or MERGE on a JDBC target; the JVM's
+    def _execute(self, statement: str) -> None:
+        # Spark has no API for DDL or upserts on a JDBC target; the JVM's
         # DriverManager runs them with the same driver Spark writes with.
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
@@ -83,50 +117,20 @@ class JdbcReportTable:
             props.setProperty(k, v)
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
-            stmt = conn.createStatement()
-            for s in statements:
-                stmt.execute(s)
-            stmt.close()
+            conn.createStatement().execute(statement)
         finally:
             conn.close()
 
     def create(self) -> None:
-        """Create the table once; both key strings are at most 16 characters."""
-        ddl = (f"CREATE TABLE {self.table} (exchange VARCHAR(16) NOT NULL, session_f VARCHAR(16) NOT NULL, "
-               '"DAY" DATE NOT NULL, total_volume_t DOUBLE NOT NULL, minutes_cnt BIGINT NOT NULL, '
-               "flash_minutes_cnt BIGINT NOT NULL, flash_share DOUBLE NOT NULL, median_range DOUBLE, "
-               "digest_state CLOB NOT NULL, updated_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP, "
-               'PRIMARY KEY (exchange, session_f, "DAY"))')
-        try:
-            self._execute(ddl)
-        except Exception as err:  # an existing table is fine
-            if "already exists" not in str(err).lower():
-                raise
+        """Create the table unless it exists."""
+        self._execute(create_table_sql(self.dialect, self.table))
 
     def read(self) -> DataFrame:
-        df = self.spark.read.jdbc(self.url, self.table, properties=self.props)
-        return df.toDF(*[c.lower() for c in df.columns]).select(*REPORT_COLUMNS)
+        return self.spark.read.jdbc(self.url, self.table, properties=self.props).select(*REPORT_COLUMNS)
 
     def upsert(self, fresh: DataFrame, batch_id: int) -> None:
         staging = f"{self.table}_stage"
-        cols = [c for c in REPORT_COLUMNS if c != "updated_at"]
-        (fresh.select(*cols)
-         .write.mode("overwrite").option("truncate", "true")
-         .option("createTableColumnTypes", "exchange VARCHAR(16), session_f VARCHAR(16), digest_state CLOB")
+        (fresh.select(*WRITTEN).write.mode("overwrite").option("truncate", "true")
+         .option("createTableColumnTypes", STAGING_TYPES)
          .jdbc(self.url, staging, properties=self.props))
-        q = {c: (f'"{c.upper()}"' if c == "day" else c) for c in cols}
-        key = [q[c] for c in STORE_KEY]
-        non_key = [q[c] for c in cols if c not in STORE_KEY]
-        if self.dialect == "mysql":
-            sql = (f"INSERT INTO {self.table} ({', '.join(q[c] for c in cols)}) "
-                   f"SELECT {', '.join(q[c] for c in cols)} FROM {staging} "
-                   f"ON DUPLICATE KEY UPDATE {', '.join(f'{c} = VALUES({c})' for c in non_key)}, "
-                   "updated_at = CURRENT_TIMESTAMP")
-        else:
-            on = " AND ".join(f"t.{k} = s.{k}" for k in key)
-            sql = (f"MERGE INTO {self.table} t USING {staging} s ON {on} "
-                   f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{c} = s.{c}' for c in non_key)}, "
-                   "updated_at = CURRENT_TIMESTAMP "
-                   f"WHEN NOT MATCHED THEN INSERT ({', '.join(q[c] for c in cols)}) "
-                   f"VALUES ({', '.join('s.' + q[c] for c in cols)})")
-        self._execute(sql)
+        self._execute(upsert_sql(self.dialect, self.table, staging))
