@@ -17,6 +17,8 @@ the number of bars.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -168,58 +170,84 @@ def _prior_bucket_state(table: pa.Table) -> pa.Table:
         "prior_counts": pa.array(out_counts, pa.list_(pa.int64()))})
 
 
+_RUNNING_SCHEMA = T.StructType([
+    T.StructField("exchange", T.StringType()),
+    T.StructField("session", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("contract_id", T.StringType()),
+    T.StructField("win_start", T.LongType()),
+    T.StructField("total_volume_t", T.DoubleType()),
+    T.StructField("minutes_cnt", T.LongType()),
+    T.StructField("flash_minutes_cnt", T.LongType()),
+    T.StructField("zero_count", T.LongType()),
+    T.StructField("buckets", T.MapType(T.IntegerType(), T.LongType())),
+])
+
+
+def _running_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bars in order, each with the report values so far.
+
+    A row without a contract opens a minute of a key with what came before it.
+    """
+    tonnes, bars, flash, zeros, counts = 0.0, 0, 0, 0, {}
+    for whole in batches:
+        # Each row put out carries a whole sketch, so few are held at a time.
+        for start in range(0, whole.num_rows, 1000):
+            batch = whole.slice(start, 1000)
+            kept, scalars, offsets, keys, values = [], [], [0], [], []
+            columns = [batch.column(c).to_pylist() for c in (
+                "contract_id", "tonnes", "bars", "flash", "bucket", "prior_keys", "prior_counts")]
+            for i, (contract, t, n, f, bucket, prior_keys, prior_counts) in enumerate(zip(*columns)):
+                if contract is None:
+                    tonnes, bars, flash, counts = t, n, f, dict(zip(prior_keys, prior_counts))
+                    zeros = bars - sum(prior_counts)
+                    continue
+                tonnes, bars, flash = tonnes + t, bars + n, flash + f
+                if bucket is None:
+                    zeros += 1
+                else:
+                    counts[bucket] = counts.get(bucket, 0) + 1
+                kept.append(i)
+                scalars.append((tonnes, bars, flash, zeros))
+                keys.extend(counts.keys())
+                values.extend(counts.values())
+                offsets.append(len(keys))
+            if kept:
+                same = batch.select(["exchange", "session", "day", "contract_id", "win_start"]).take(pa.array(kept))
+                kinds = [pa.float64(), pa.int64(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays(
+                    [*same.columns, *[pa.array(c, k) for c, k in zip(zip(*scalars), kinds)],
+                     pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys, pa.int32()),
+                                             pa.array(values, pa.int64()))],
+                    names=_RUNNING_SCHEMA.names)
+
+
 def running_report(enriched: DataFrame, alpha: float = S.DEFAULT_ALPHA) -> DataFrame:
     """After each bar, the report over it and all earlier bars of its key,
     bars ordered by ``(win_end, contract_id)``.
 
-    Decomposed so no task holds a whole key's bars:
-
-    1. scalar running sums: per-minute totals are summed over earlier minutes
-       (at most 1,440 rows per key-day), then a within-minute running sum
-       over the minute's bars is added;
-    2. the running sketch: a key's per-minute bucket counts (bounded by
-       minutes times buckets, not by bars) are scanned once to give the
-       sketch before each minute, and each bar adds the buckets of the bars
-       before it in the same minute.
+    Decomposed so no task holds a whole key's bars: sums and bucket counts per
+    minute give the values before each minute of a key (at most 1,440 a day),
+    and one pass over each minute's bars adds them one by one.
     """
     inputs = materialize(report_inputs(enriched, alpha))
-    slice_key = KEY + ["win_end"]
-    # 1. scalars
-    per_slice = inputs.groupBy(*slice_key).agg(
-        F.sum("tonnes").alias("s_t"), F.count(F.lit(1)).alias("s_n"), F.count_if("is_flash").alias("s_f"))
-    w_prev = Window.partitionBy(*KEY).orderBy("win_end").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_slice.select(*slice_key,
-                             F.coalesce(F.sum("s_t").over(w_prev), F.lit(0.0)).alias("p_t"),
-                             F.coalesce(F.sum("s_n").over(w_prev), F.lit(0)).alias("p_n"),
-                             F.coalesce(F.sum("s_f").over(w_prev), F.lit(0)).alias("p_f"))
-    # 2. sketch state before each minute
-    slice_buckets = inputs.groupBy(*slice_key, "bucket").agg(F.count(F.lit(1)).alias("n"))
+    minute = KEY + ["win_end"]
+    per_minute = inputs.groupBy(*minute).agg(
+        F.sum("tonnes").alias("tonnes"), F.count(F.lit(1)).alias("bars"), F.count_if("is_flash").alias("flash"))
+    before = Window.partitionBy(*KEY).orderBy("win_end").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_minute.select(*minute, *[
+        F.coalesce(F.sum(c).over(before), F.lit(0)).cast(per_minute.schema[c].dataType).alias(c)
+        for c in ("tonnes", "bars", "flash")])
     ship_package(enriched.sparkSession)
-    state = slice_buckets.groupBy(*KEY).applyInArrow(_prior_bucket_state, _SLICE_STATE_SCHEMA)
-    w_in = (Window.partitionBy(*slice_key).orderBy("contract_id")
-            .rowsBetween(Window.unboundedPreceding, 0))
-    rows = inputs.select(
-        *KEY, "contract_id", "win_start", "win_end",
-        F.sum("tonnes").over(w_in).alias("i_t"),
-        F.count(F.lit(1)).over(w_in).alias("i_n"),
-        F.count_if("is_flash").over(w_in).alias("i_f"),
-        F.collect_list("bucket").over(w_in).alias("i_buckets"))
-    j = rows.join(prior, slice_key).join(state, slice_key)
-    prior_map = F.map_from_arrays(F.col("prior_keys"), F.col("prior_counts"))
-    within = F.aggregate(
-        F.col("i_buckets"), F.create_map().cast(S.BUCKETS_TYPE),
-        lambda m, b: F.map_concat(
-            F.map_filter(m, lambda k, v: k != b),
-            F.create_map(b, F.coalesce(F.element_at(m, b), F.lit(0).cast("bigint")) + F.lit(1).cast("bigint"))))
-    merged = F.map_zip_with(prior_map, within,
-                            lambda k, a, b: F.coalesce(a, F.lit(0).cast("bigint")) + F.coalesce(b, F.lit(0).cast("bigint")))
-    n = F.col("p_n") + F.col("i_n")
-    zero = n - F.aggregate(F.map_values(F.col("m")), F.lit(0).cast("bigint"), lambda a, v: a + v)
-    return (j.withColumn("m", merged)
-            .select(*KEY, "contract_id", "win_start",
-                    (F.col("p_t") + F.col("i_t")).alias("total_volume_t"),
-                    n.alias("minutes_cnt"),
-                    (F.col("p_f") + F.col("i_f")).alias("flash_minutes_cnt"),
-                    ((F.col("p_f") + F.col("i_f")) / n).alias("flash_share"),
-                    S.quantile(zero, F.col("m"), 0.5, alpha).alias("median_range"),
-                    S.to_json_text(F.lit(alpha), zero, F.col("m")).alias("digest_state")))
+    state = (inputs.groupBy(*minute, "bucket").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(*KEY).applyInArrow(_prior_bucket_state, _SLICE_STATE_SCHEMA))
+    bars = inputs.select(*minute, "contract_id", "win_start", "tonnes", F.lit(1).cast("bigint").alias("bars"),
+                         F.col("is_flash").cast("bigint").alias("flash"), "bucket")
+    running = (bars.unionByName(prior.join(state, minute), allowMissingColumns=True)
+               .repartition(*minute).sortWithinPartitions(*minute, F.col("contract_id").asc_nulls_first())
+               .mapInArrow(_running_rows, _RUNNING_SCHEMA))
+    return running.select(
+        *KEY, "contract_id", "win_start", "total_volume_t", "minutes_cnt", "flash_minutes_cnt",
+        (F.col("flash_minutes_cnt") / F.col("minutes_cnt")).alias("flash_share"),
+        S.quantile(F.col("zero_count"), F.col("buckets"), 0.5, alpha).alias("median_range"),
+        S.to_json_text(F.lit(alpha), F.col("zero_count"), F.col("buckets")).alias("digest_state"))
