@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.llm import language_id, mixing, packing, pii, sketch_join
 from ticksmith.llm.joins import broadcast_if_small
-from ticksmith.session import work_dir
+from ticksmith.session import materialize, work_dir
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -25,19 +25,28 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     model = language_id.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = language_id.identify(docs.select(*(F.col(c) for c in docs.columns)), model)
+    named = language_id.identify(docs.select(F.struct("*").alias("doc"), "text"), model)
     return (named.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+            .select(F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred")).alias("doc")).select("doc.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of nearly equal ones.
 
-    Documents with a null doc_id stay.
+    Of rows with the same doc_id and text, or with the same text and no doc_id, one stays.
+    Where a doc_id has several texts, it goes only if each of them is nearly equal to a
+    document with a smaller one.
     """
-    groups = sketch_join.similar_groups(docs)
-    others = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    groups = materialize(sketch_join.similar_groups(docs))
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(F.col("component_id")).alias("component_id"))
+    others = ids.where("component_id < doc_id").select("doc_id")
+    kept = docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    repeated = materialize(ids.where("n > 1").select(F.col("doc_id").alias("_id")))
+    if repeated.isEmpty():
+        return kept
+    same = kept["doc_id"].eqNullSafe(repeated["_id"])
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +56,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents up to twice or leave them out, so that the sources meet their target weights."""
-    _, copies = mixing.plan(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
-    return mixing.deal(docs, copies)
+    return mixing.deal(docs, mixing.plan(docs.select("doc_id", "source", mixing.word_count("text").alias("size"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,18 +9,22 @@ fair sample of the mix while each quota is met exactly.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticksmith.llm.joins import broadcast_if_small
 from ticksmith.session import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_PASSES = 2
+EVERY = np.iinfo(np.int64).max
 
 
-def word_count(text: str) -> F.Column:
+def word_count(text: str) -> Column:
     """Words of a text column; null has none."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
@@ -56,72 +60,99 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return out
 
 
+@dataclass(frozen=True)
+class Mix:
+    """Which blocks of each source enter the mix, and in which shards.
+
+    ``sources`` has a row for each source, ``blocks`` one for each block in the mix with
+    its ``passes``: the copy's number, its shard, and the place in the block up to which
+    documents take part.
+    """
+
+    sources: DataFrame
+    blocks: DataFrame
+    seed: int
+
+
+def _ordered(key: str, seed: int) -> list[Column]:
+    """What decides a document's block and its place in the block; both follow from its key."""
+    return [F.xxhash64(F.col(key), F.lit(seed)).alias("at"), F.xxhash64(F.col(key), F.lit(seed + 1)).alias("place")]
+
+
+def _in_blocks(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Rows with ``source`` and ``at``, joined to their source and with their ``block``."""
+    return (rows.join(broadcast_if_small(sources), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
+            .withColumn("block", F.pmod("at", "n_blocks")))
+
+
 def plan(docs: DataFrame, key: str = "doc_id", source: str = "source", size: str = "size",
-         weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, shard_size: int = 4_000_000,
-         seed: int = 11) -> tuple[DataFrame, DataFrame]:
-    """How often each document enters the mix, and where.
-
-    ``docs`` needs a unique key, a source and a size.  Sources, ordered by code point
-    with null last, get the ``weights`` in turn and share ``share`` times the sum of
-    all sizes.  Returns the documents with ``source_size``, ``target`` and ``copies``
-    (0 to 2), and the copies with their ``shard``.  The driver holds one row for each
+         weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, shard_size: int = 4_000_000, seed: int = 11) -> Mix:
+    """Decide how often each document enters the mix, and where.
+
+    Sources, ordered by code point with null last, get the ``weights`` in turn and
+    share ``share`` times the sum of all sizes.  The driver holds one row for each
     source and block; a source has about as many blocks as the square root of its
-    number of documents.  The same input and seed give the same mix.
+    number of documents.  The same input and seed give the same mix.  Rows of one
+    source with equal keys, or without a key, enter the mix together.
     """
     spark = docs.sparkSession
-    docs = materialize(docs.select(F.col(key), F.col(source).alias("_source"), F.col(size).alias("size")))
-    found = docs.groupBy("_source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
-    found.sort(key=lambda r: (r["_source"] is None, r["_source"] or ""))
+    rows = materialize(docs.select(F.col(source).alias("source"), F.col(size).alias("size"), *_ordered(key, seed)))
+    found = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = np.array([r["size"] for r in found], float)
-    weight = np.resize(np.array(weights, float), len(found))
-    target = targets(sizes, weight, share * sizes.sum())
+    target = targets(sizes, np.resize(np.array(weights, float), len(found)), share * sizes.sum())
     whole = np.floor(np.divide(target, sizes, out=np.zeros(len(found)), where=sizes > 0) + 1e-9).astype(int)
-    blocks = np.ceil(np.sqrt([r["n"] for r in found])).astype(int)
-    sources = spark.createDataFrame(pd.DataFrame({
-        "_source": pd.Series([r["_source"] for r in found], dtype=object), "_s": range(len(found)), "_blocks": blocks,
-        "source_size": sizes.astype(np.int64), "target": target, "_whole": whole,
-        "_rest": np.maximum(target - whole * sizes, 0.0)}),
-        "_source string, _s int, _blocks int, source_size long, target double, _whole int, _rest double")
-    sources = sources.withColumnRenamed("_source", "_name")
-    placed = (docs.join(sources, F.col("_source").eqNullSafe(F.col("_name"))).drop("_source", "_name")
-              .withColumn("_block", F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.col("_blocks")).cast("int")))
+    sources = materialize(spark.createDataFrame(pd.DataFrame({
+        "name": pd.Series([r["source"] for r in found], dtype=object), "s": range(len(found)),
+        "n_blocks": np.ceil(np.sqrt([r["n"] for r in found])).astype(int), "source_size": sizes.astype(np.int64),
+        "target": target, "whole": whole, "rest": np.maximum(target - whole * sizes, 0.0)}),
+        "name string, s long, n_blocks long, source_size long, target double, whole long, rest double"))
+    placed = _in_blocks(rows, sources)
 
     # The last pass takes blocks in order up to the target and cuts the block in which it lies.
-    order = Window.partitionBy("_s").orderBy("_block")
-    sums = (placed.groupBy("_s", "_block").agg(F.sum("size").alias("_size"), F.first("_rest").alias("_rest"))
-            .withColumn("_left", F.col("_rest") - F.sum("_size").over(order) + F.col("_size")))
-    ends = materialize(sums.select("_s", "_block", "_size", "_left"))
-    placed = placed.join(ends, ["_s", "_block"])
-    cut = (F.col("_left") > 0) & (F.col("_left") < F.col("_size"))
-    within = Window.partitionBy("_s", "_block").orderBy(F.xxhash64(F.col(key), F.lit(seed + 1)), F.col(key))
-    inside = placed.where(cut).withColumn(
-        "_last", F.sum("size").over(within) - F.col("size") / 2 <= F.col("_left"))
-    outside = placed.where(~cut).withColumn("_last", (F.col("_left") > 0) & (F.col("_rest") > 0))
-    placed = materialize(inside.unionByName(outside).select(
-        key, "size", "source_size", "target", "_s", "_block",
-        (F.col("_whole") + F.col("_last").cast("int")).alias("copies")))
+    before = F.sum("size").over(Window.partitionBy("s").orderBy("block")) - F.col("size")
+    ends = materialize(placed.groupBy("s", "block").agg(F.sum("size").alias("size"), F.first("whole").alias("whole"),
+                                                        F.first("rest").alias("rest"))
+                       .withColumn("left", F.col("rest") - before))
+    cut = ends.where("left > 0 AND left < size").select("s", "block", "left")
+    middle = F.sum("size").over(Window.partitionBy("s").orderBy("place")) - F.col("size") / 2
+    until = (placed.join(broadcast_if_small(cut), ["s", "block"]).groupBy("s", "block", "left", "place")
+             .agg(F.sum("size").alias("size")).withColumn("middle", middle).where("middle <= left")
+             .groupBy("s", "block").agg(F.max("place").alias("until")))
+    passes = (ends.join(until, ["s", "block"], "left")
+              .withColumn("last", F.expr("int(rest > 0 AND left > 0 AND (left >= size OR until IS NOT NULL))"))
+              .select("s", "block", "whole", "last", F.coalesce("until", F.lit(int(EVERY))).alias("until"),
+                      (F.col("size") * F.col("whole") + F.least("left", "size") * F.col("last")).alias("size"))
+              .orderBy("s", "block").toPandas())
 
     rng = np.random.default_rng(seed)
-    passes = placed.groupBy("_s", "_block").agg(F.max("copies").alias("n"), F.sum(F.col("size") * F.col("copies")).alias("w"))
-    passes = passes.orderBy("_s", "_block").toPandas()
-    units = passes.loc[passes.index.repeat(passes["n"].to_numpy(dtype=np.int64))]
-    units = units.assign(copy=units.groupby(["_s", "_block"]).cumcount() + 1).reset_index(drop=True)
-    units = units.iloc[rng.permutation(len(units))].sort_values("_s", kind="stable")
-    quotas = np.bincount(units["_s"].to_numpy(dtype=np.int64), minlength=len(found))
-    shards = int(min(max(1, -(-int(passes["w"].sum()) // shard_size)), max(len(units), 1)))
+    units = passes.loc[passes.index.repeat((passes["whole"] + passes["last"]).to_numpy(dtype=np.int64))]
+    units = units.assign(copy=units.groupby(["s", "block"]).cumcount() + 1).reset_index(drop=True)
+    units["until"] = units["until"].where(units["copy"] > units["whole"], EVERY)
+    units = units.iloc[rng.permutation(len(units))].sort_values("s", kind="stable")
+    quotas = np.bincount(units["s"].to_numpy(dtype=np.int64), minlength=len(found))
+    shards = int(min(max(1, -(-int(passes["size"].sum()) // shard_size)), max(len(units), 1)))
     dealt = split_quotas(quotas, shards, rng)
     units["shard"] = np.concatenate(
         [np.repeat(np.arange(shards), dealt[:, s]) for s in range(len(found))] or [np.zeros(0, np.int64)])
-    where = spark.createDataFrame(units[["_s", "_block", "copy", "shard"]].astype("int64"),
-                                  "_s long, _block long, copy long, shard long")
-    copies = (placed.withColumn("copy", F.explode(F.expr("filter(sequence(1, 2), c -> c <= copies)")))
-              .join(where, ["_s", "_block", "copy"]).select(key, "copy", "shard"))
-    return placed.select(key, "size", "source_size", "target", "copies"), copies
+    blocks = spark.createDataFrame(units[["s", "block", "copy", "shard", "until"]].astype("int64"),
+                                   "s long, block long, copy long, shard long, until long")
+    blocks = materialize(blocks.groupBy("s", "block").agg(
+        F.sort_array(F.collect_list(F.struct("copy", "shard", "until"))).alias("passes")))
+    return Mix(sources, blocks, seed)
+
+
+def place(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source") -> DataFrame:
+    """Every row of ``docs`` as ``doc``, with ``source_size``, ``target`` and its ``copies`` in the mix (none to two)."""
+    rows = docs.select(F.struct("*").alias("doc"), F.col(source).alias("source"), *_ordered(key, mix.seed))
+    taken = F.filter("passes", lambda p: F.col("place") <= p["until"])
+    none = F.array().cast("array<struct<copy:long,shard:long,until:long>>")
+    return (_in_blocks(rows, mix.sources).join(broadcast_if_small(mix.blocks), ["s", "block"], "left")
+            .select("doc", "place", "source_size", "target", F.coalesce(taken, none).alias("copies")))
 
 
-def deal(docs: DataFrame, copies: DataFrame, key: str = "doc_id", seed: int = 11) -> DataFrame:
+def deal(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source") -> DataFrame:
     """The mixed documents, each shard's together and in random order; columns as in ``docs``."""
-    places = copies.select(F.col(key).alias("_key"), F.col("shard").alias("_shard"), F.col("copy").alias("_copy"))
-    return (docs.join(places, docs[key] == places["_key"]).repartition("_shard")
-            .sortWithinPartitions("_shard", F.xxhash64("_key", "_copy", F.lit(seed)))
-            .select(*(docs[c] for c in docs.columns)))
+    return (place(docs, mix, key, source).select("doc", "place", F.explode("copies").alias("copy"))
+            .withColumn("shard", F.col("copy.shard")).repartition("shard")
+            .sortWithinPartitions("shard", F.xxhash64("place", "copy.copy")).select("doc.*"))

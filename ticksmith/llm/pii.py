@@ -86,7 +86,8 @@ def _spans(kind: str) -> Column:
 def seeds(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, the ``base`` spans of the known kinds by start, and ``words`` with a digit and their context.
 
-    Spans count code points, the end is exclusive.  A null text has none.
+    Spans count code points, the end is exclusive.  A null text has none.  ``mark`` is a
+    hash of the text; with the key it tells rows apart whose keys are null or repeated.
     """
     docs = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     none = F.expr("cast(array() as array<string>)")
@@ -101,7 +102,7 @@ def seeds(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
         lambda w: F.struct(w["start"].cast("int").alias("start"), w["value"].alias("value"),
                            F.lower(F.element_at(F.split(F.rtrim(F.right(w["gap"], F.lit(40))), r"[\x20\x09-\x0D]+"), -1))
                            .alias("before")))
-    return docs.select(key, base.alias("base"), F.when(F.size("_word") > 0, words).alias("words"))
+    return docs.select(key, F.xxhash64("_text").alias("mark"), base.alias("base"), F.when(F.size("_word") > 0, words).alias("words"))
 
 
 def _shape(value: Column) -> Column:
@@ -112,21 +113,21 @@ def _shape(value: Column) -> Column:
 
 def discover(found: DataFrame, key: str = "doc_id", rounds: int = 3, confidence: float = 0.6,
              support: int = 5) -> DataFrame:
-    """Words that high-confidence patterns reveal as identifiers: ``key``, ``start`` and ``end``.
+    """Words that high-confidence patterns reveal as identifiers: ``key``, ``mark``, ``start`` and ``end``.
 
     A pattern is the word before, a label such as ``password=`` inside the word, and
     the shape.  Its confidence is the summed confidence of its distinct strings over
     their number plus one; a string has that of its best pattern, a seed 1.  Patterns
     need ``support`` distinct strings.  Counts cover all documents.
     """
-    words = found.select(F.col(key), "base", F.explode("words").alias("w")).select(
-        key, "base", "w.start", "w.before", F.regexp_extract("w.value", r"^(.*?[=:])?(.*?)[,;!?#$%&*.\"']*$", 1).alias("label"),
+    words = found.select(F.col(key), "mark", "base", F.explode("words").alias("w")).select(
+        key, "mark", "base", "w.start", "w.before", F.regexp_extract("w.value", r"^(.*?[=:])?(.*?)[,;!?#$%&*.\"']*$", 1).alias("label"),
         F.regexp_extract("w.value", r"^(.*?[=:])?(.*?)[,;!?#$%&*.\"']*$", 2).alias("value"))
     words = (words.where("value <> ''").withColumn("start", F.col("start") + F.length("label"))
              .withColumn("end", F.col("start") + F.length("value"))
              .withColumn("seed", F.exists("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
              .withColumn("pattern", F.concat_ws("\u0001", "before", F.lower("label"), _shape(F.col("value")))).drop("base"))
-    words = materialize(words.select(key, "start", "end", "seed", "pattern", "value"))
+    words = materialize(words.select(key, "mark", "start", "end", "seed", "pattern", "value"))
     edges = materialize(words.groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
     scored = edges.withColumn("trust", F.col("seed").cast("double"))
     for _ in range(rounds):
@@ -136,20 +137,21 @@ def discover(found: DataFrame, key: str = "doc_id", rounds: int = 3, confidence:
         scored = edges.join(strings, "value", "left").withColumn(
             "trust", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best")
     sure = patterns.where(F.col("confidence") >= confidence).select("pattern")
-    return words.where(~F.col("seed")).join(sure, "pattern").select(key, "start", "end")
+    return words.where(~F.col("seed")).join(sure, "pattern").select(key, "mark", "start", "end")
 
 
 def identify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``base`` spans and ``spans`` with the discovered ones added, for every document.
+    """``key``, ``mark``, ``base`` spans and ``spans`` with the discovered ones added, for every row of ``docs``.
 
-    Spans are (start, rank in ``ORDER``, end), sorted; no word of a base span is discovered anew.
+    Spans are (start, rank in ``ORDER``, end), sorted; no word of a base span is discovered
+    anew.  Keys may be null or repeated.
     """
     found = materialize(seeds(docs, key, text))
-    more = (discover(found, key).groupBy(key).agg(F.collect_list(F.struct(
-        "start", F.lit(ORDER.index(FOUND)).alias("rank"), "end")).cast(_SPAN).alias("more")))
-    return found.join(more, key, "left").select(
-        key, "base", F.when(F.col("more").isNull(), F.col("base"))
-        .otherwise(F.array_sort(F.concat("base", F.coalesce("more", F.expr(f"cast(array() as {_SPAN})"))))).alias("spans"))
+    more = (discover(found, key).groupBy(F.col(key).alias("_key"), F.col("mark").alias("_mark"))
+            .agg(F.collect_set(F.struct("start", F.lit(ORDER.index(FOUND)).alias("rank"), "end")).cast(_SPAN).alias("more")))
+    return found.join(more, F.col(key).eqNullSafe(F.col("_key")) & (F.col("mark") == F.col("_mark")), "left").select(
+        key, "mark", "base", F.when(F.col("more").isNull(), F.col("base"))
+        .otherwise(F.array_sort(F.concat("base", "more"))).alias("spans"))
 
 
 def written(spans: str) -> Column:
@@ -159,14 +161,18 @@ def written(spans: str) -> Column:
 
 
 def redact(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every span replaced by its kind in brackets; overlapping spans count as the first."""
+    """``docs`` with every span replaced by its kind in brackets; overlapping spans count as the first.
+
+    ``found`` comes from ``identify`` on the same texts.  Every row stays, once.
+    """
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in ORDER))
-    spans = found.where(F.size("spans") > 0).select(F.col(key).alias("_key"), F.col("spans").alias("_spans"))
+    spans = found.where(F.size("spans") > 0).select(F.col(key).alias("_key"), F.col("mark").alias("_mark"),
+                                                    F.col("spans").alias("_spans")).dropDuplicates(["_key", "_mark"])
     first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     cleaned = F.aggregate("_spans", first, lambda acc, s: F.when(
         s["start"] >= acc["at"], F.struct(s["end"].alias("at"), F.concat(
             acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.get(names, s["rank"])).alias("out")))
         .otherwise(F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out"))),
         lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
-    joined = docs.join(spans, docs[key] == spans["_key"], "left")
+    joined = docs.join(spans, docs[key].eqNullSafe(spans["_key"]) & (F.xxhash64(docs[text]) == spans["_mark"]), "left")
     return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(cleaned)).select(docs.columns)

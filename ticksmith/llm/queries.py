@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.llm import (importance, language_id, mixing, packing, pii, quality_rules, sketch_join, toxicity,
                            vector_search, warc)
-from ticksmith.session import work_dir
+from ticksmith.session import materialize, work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,7 +86,6 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, by its source's target."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
-    placed, copies = mixing.plan(docs)
-    taken = copies.groupBy("doc_id").agg(F.count("*").alias("copies"))
-    return placed.drop("copies").join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"))
+    docs = materialize(docs)
+    return mixing.place(docs, mixing.plan(docs)).select(
+        "doc.doc_id", "doc.size", "source_size", "target", (F.col("doc.size") * F.size("copies")).alias("taken"))

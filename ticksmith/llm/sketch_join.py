@@ -53,6 +53,11 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(hashes[starts[i]:starts[i + 1]])
 
 
+def _name(shingles: np.ndarray) -> int:
+    """A number that stands for a set of shingles."""
+    return int((mix(shingles + np.uint64(77)).sum() ^ shingles.sum()).astype(np.int64))
+
+
 def _parity(places: np.ndarray) -> np.ndarray:
     """Bits that are set after toggling each of ``places``."""
     bits, counts = np.unique(places, return_counts=True)
@@ -106,7 +111,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes, names, keys, sketches = [], [], [], []
             for shingles in shingle_sets(part.column("text")):
                 sizes.append(len(shingles))
-                name = int((mix(shingles + np.uint64(77)).sum() ^ shingles.sum()).astype(np.int64)) if len(shingles) else None
+                name = _name(shingles) if len(shingles) else None
                 new = name is not None and name not in seen
                 seen.add(name)
                 names.append(name)
@@ -201,8 +206,9 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         made: list[tuple[int, int]] = []
         for rows in batch.column("texts"):
-            names = rows.values.field("name").to_numpy()
-            sets = list(shingle_sets(rows.values.field("text")))
+            # A repeated key brings along texts that do not belong to the name.
+            named = zip(rows.values.field("name").to_pylist(), shingle_sets(rows.values.field("text")), strict=True)
+            names, sets = zip(*((name, own) for name, own in named if _name(own) == name), strict=True)
             n = np.array([len(s) for s in sets])
             codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
             starts = np.concatenate([[0], np.cumsum(n)])
@@ -230,7 +236,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Documents are linked if their sets of lower-cased five-word shingles have a Jaccard
     index of 0.8 or more; the component is named after its smallest key.  Texts with
     fewer words are one shingle; null texts and texts without words have none and stay
-    alone.  Equal sets are joined first and go on as one.  Keys are unique integers.
+    alone.  Equal sets are joined first and go on as one.  Keys are integers; texts under a
+    repeated key are compared each by itself, and texts without a key are linked with
+    equal ones only.
     """
     prepare(docs.sparkSession)
     signed = materialize(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).mapInArrow(
