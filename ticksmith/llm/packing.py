@@ -17,6 +17,7 @@ from ticksmith.llm.workers import prepare
 SEPARATOR = "\n\n"
 BLOCK_DOCS = 4096
 BLOCK_CHARS = 16_000_000
+BATCH_PACKS = 256
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -99,14 +100,21 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 2, key: str =
             groups: dict = {}
             parts = [(k, first, n, t, codes.setdefault(s, len(codes)), groups.setdefault(g, len(groups)))
                      for k, t, s, g in block for first, n, t in pieces(t, capacity)]
+            block.clear()
             bins = best_fit([(p[2], p[4], p[5]) for p in parts], capacity, per_source)
             rows = []
             for b in bins:
+                # A text is let go as soon as its sequence is written, so a block is in memory about once.
                 own = [parts[i] for i in b]
+                for i in b:
+                    parts[i] = None
                 rows.append({"pack_id": made, "n_words": sum(p[2] for p in own), "doc_ids": [p[0] for p in own],
                              "pieces": [{"doc_id": p[0], "first_word": p[1], "n_words": p[2]} for p in own],
                              "text": SEPARATOR.join(p[3] for p in own)})
                 made += 1
+                if len(rows) == BATCH_PACKS:
+                    yield pa.RecordBatch.from_pylist(rows, schema=shape)
+                    rows = []
             yield pa.RecordBatch.from_pylist(rows, schema=shape)
 
     return docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(source).cast("string").alias("s"),
