@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from ticksmith.llm import packing
+from ticksmith.llm import packing, queries
 
 
 def test_every_word_is_packed_once_without_conflicts(spark):
@@ -24,3 +24,13 @@ def test_every_word_is_packed_once_without_conflicts(spark):
 def test_the_tightest_bin_without_conflict_is_chosen():
     items = [(8, 0, 0), (7, 1, 1), (2, 2, 0), (1, 0, 2)]
     assert packing.best_fit(items, 10, 1) == [[0], [1, 2, 3]]
+
+
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    words = [f"w{k}" for k in range(60)]
+    near = [" ".join(words), " ".join([*words[:-1], "other"]), "  ".join(words), " ".join(words).upper()]
+    rows = [(i, t, f"s{i}") for i, t in enumerate(near)] + [(None, " ".join([*words, "more"]), "s4"), (1, "quite different", "s5"),
+                                                            (6, " ", "s6"), (7, " ", "s7")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    packs = [r["text"] for r in queries.packed_documents(spark, str(tmp_path)).collect()]
+    assert len(packs) == 5 and all(p.lower().count("w0 ") == 1 for p in packs)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.llm import (importance, language_id, mixing, packing, pii, quality_rules, sketch_join, toxicity,
                            vector_search, warc)
+from ticksmith.llm.joins import broadcast_if_small
 from ticksmith.session import materialize, work_dir
 
 
@@ -73,8 +74,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in training sequences of up to 2048 words."""
-    return packing.pack(_table(spark, data_dir, "documents"))
+    """All documents in training sequences of up to 2048 words; near copies never share one.
+
+    Rows are known by a hash of key and text, so null and repeated keys are told apart.
+    Texts without words have no near copies and count by the text itself.
+    """
+    docs = _table(spark, data_dir, "documents").withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = sketch_join.similar_groups(docs, key="row").where("component_id <> row").select("row", "component_id").distinct()
+    cluster = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.coalesce("component_id", "row")).otherwise(
+        F.xxhash64(F.coalesce("text", F.lit(""))))
+    return packing.pack(docs.join(broadcast_if_small(groups), "row", "left").withColumn("cluster", cluster),
+                        cluster="cluster")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
