@@ -48,7 +48,20 @@ def test_contexts_of_known_data_reveal_unknown_data(spark):
     rows += [(50, "write to contact: user7@localhost1 today"), (51, "room number user7 is free"), (52, None)]
     found = {r["doc_id"]: r for r in pii.identify(spark.createDataFrame(rows, "doc_id long, text string")).select(
         "doc_id", pii.written("spans").alias("spans")).collect()}
-    assert found[3]["spans"] == "email:18:41" and found[51]["spans"] == found[52]["spans"] == ""
+    assert found[3]["spans"] == "email:18:41" and found[50]["spans"] == "id:18:34" and found[51]["spans"] == found[52]["spans"] == ""
+
+
+def test_identifiers_of_a_new_shape_are_found_by_their_context(spark):
+    # Invented addresses, account numbers and logins.
+    names = [a + b for a in ("ann", "bob", "eve", "kim", "lou") for b in ("berg", "dale", "ford", "wood")]
+    rows = [(i, f"please  write\n\nto contact: {name}@mail.example.org today") for i, name in enumerate(names)]
+    rows += [(i + 20, f"log in with user={name}@mail.example.org now") for i, name in enumerate(names)]
+    rows += [(50, "é𝒳  write to contact: DE89-3704/X today"), (51, "write to\n contact: maryjane, or not"), (52, "so user=maryjane."),
+             (53, "the maryjane of DE89-3704/X is free to write to all")]
+    found = {r["doc_id"]: r["spans"] for r in pii.identify(spark.createDataFrame(rows, "doc_id long, text string")).select(
+        "doc_id", pii.written("spans").alias("spans")).collect()}
+    assert [found[i] for i in range(50, 54)] == ["id:22:33", "id:19:27", "id:8:16", ""]
+    assert all(found[i].startswith("email:") and "id:" not in found[i] for i in range(40))
 
 
 def test_numbers_that_fail_a_check_are_found_by_their_context(spark):

@@ -1,10 +1,10 @@
 """Personal data in texts: patterns for the known kinds, and identifiers found by their context.
 
 The known kinds are found by regular expressions.  They then serve as seeds: the
-words and shapes around them form lexical patterns, patterns and the strings they
-surround form a graph, and confidence flows from the seeds to patterns and from
-patterns to strings.  Strings in patterns of high confidence are identifiers too,
-although no expression knows them.  All of it runs as DataFrame operations.
+words around them, with and without their shape, form lexical patterns, patterns and
+the strings they surround form a graph, and confidence flows from the seeds to patterns
+and from patterns to strings.  Strings in patterns of high confidence are identifiers
+too, although no expression knows them and whatever they look like.  All of it runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticksmith.llm.joins import broadcast_if_small
 from ticksmith.session import materialize
 
 # Each expression matches the same strings as the plain one in its comment.  It starts
@@ -35,8 +36,13 @@ ORDER = (*KINDS, FOUND)
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _SPAN = "array<struct<start:int,rank:int,end:int>>"
-# Words with a digit, which is what identifiers are made of.
-_CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+_SPACE = r"[\x20\x09-\x0D]"
+# Words that can be known identifiers or look like one, and words that only their context can reveal.
+_MARKED = "[0-9@]"
+_PLAIN = r"^[^0-9@\p{L}]*+\p{L}[^0-9@]*+$"
+# A label such as ``password=``, the value, and punctuation after it.
+_PARTS = r"(?s)^([^=:]*+[=:])?(.*?)[,;!?#$%&*.\"']*$"
+_SHAPED = "shape"
 
 
 def _digits(value: Column) -> Column:
@@ -83,8 +89,32 @@ def _spans(kind: str) -> Column:
     return F.when(F.size(matches) > 0, spans).otherwise(F.expr(f"cast(array() as {_SPAN})"))
 
 
+def _line(text: Column) -> Column:
+    """The text with one space between words; more white space becomes filler, so that places stay."""
+    return F.regexp_replace(F.regexp_replace(text, f"(?<={_SPACE}){_SPACE}", "\u0001"), r"[\x09-\x0D]", " ")
+
+
+def _words(wanted: str) -> Column:
+    """The words of ``_tokens`` that match, each with its number and the words around it."""
+    def near(i: Column) -> Column:
+        return F.coalesce(F.get("_tokens", i), F.lit(""))
+
+    return F.filter(F.transform("_tokens", lambda w, i: F.when(w.rlike(wanted), F.struct(
+        i.alias("at"), w.alias("word"), near(i - 2).alias("prior"), near(i - 1).alias("before"), near(i + 1).alias("after")))),
+        lambda w: w.isNotNull())
+
+
+def _end(at: Column) -> Column:
+    """Where the word with this number ends in ``_line``."""
+    return F.length(F.call_function("substring_index", F.col("_line"), F.lit(" "), at + 1))
+
+
+def _tokens(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_line", _line(F.col("_text"))).withColumn("_tokens", F.split("_line", " \u0001*"))
+
+
 def seeds(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, the ``base`` spans of the known kinds by start, and ``words`` with a digit and their context.
+    """``key``, the ``base`` spans of the known kinds by start, and ``words`` with a digit or @ and their context.
 
     Spans count code points, the end is exclusive.  A null text has none.  ``mark`` is a
     hash of the text; with the key it tells rows apart whose keys are null or repeated.
@@ -93,16 +123,10 @@ def seeds(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     none = F.expr("cast(array() as array<string>)")
     docs = docs.withColumns({f"_{kind}": F.when(
         F.contains("_text", F.lit(HINTS[kind])), F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))).otherwise(none)
-        for kind, pattern in KINDS.items()} | {"_word": F.regexp_extract_all("_text", F.lit(_CANDIDATE), F.lit(0))})
+        for kind, pattern in KINDS.items()})
     base = F.array_sort(F.concat(*(_spans(kind) for kind in KINDS)))
-    gaps = F.split("_text", _CANDIDATE)
-    words = F.transform(
-        F.arrays_zip(_places(F.col("_text"), _CANDIDATE, F.col("_word")).alias("start"), F.col("_word").alias("value"),
-                     F.slice(gaps, 1, F.size("_word")).alias("gap")),
-        lambda w: F.struct(w["start"].cast("int").alias("start"), w["value"].alias("value"),
-                           F.lower(F.element_at(F.split(F.rtrim(F.right(w["gap"], F.lit(40))), r"[\x20\x09-\x0D]+"), -1))
-                           .alias("before")))
-    return docs.select(key, F.xxhash64("_text").alias("mark"), base.alias("base"), F.when(F.size("_word") > 0, words).alias("words"))
+    words = F.transform(_words(_MARKED), lambda w: w.withField("end", _end(w["at"])))
+    return _tokens(docs).select(key, F.xxhash64("_text").alias("mark"), base.alias("base"), words.alias("words"))
 
 
 def _shape(value: Column) -> Column:
@@ -111,33 +135,84 @@ def _shape(value: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(mixed, r"[0-9]+", "9"), r"\p{L}+", "a")
 
 
-def discover(found: DataFrame, key: str = "doc_id", rounds: int = 3, confidence: float = 0.6,
-             support: int = 5) -> DataFrame:
-    """Words that high-confidence patterns reveal as identifiers: ``key``, ``mark``, ``start`` and ``end``.
+def _patterns(words: DataFrame) -> DataFrame:
+    """``words`` with ``value``, ``start``, ``end`` and ``lead``, once for each ``pattern`` around the value.
 
-    A pattern is the word before, a label such as ``password=`` inside the word, and
-    the shape.  Its confidence is the summed confidence of its distinct strings over
-    their number plus one; a string has that of its best pattern, a seed 1.  Patterns
-    need ``support`` distinct strings.  Counts cover all documents.
+    What leads to a value is the label in its word, or else the word before.  It forms a
+    pattern by itself, with the shape, with what stands before it, and with the word after.
     """
-    words = found.select(F.col(key), "mark", "base", F.explode("words").alias("w")).select(
-        key, "mark", "base", "w.start", "w.before", F.regexp_extract("w.value", r"^(.*?[=:])?(.*?)[,;!?#$%&*.\"']*$", 1).alias("label"),
-        F.regexp_extract("w.value", r"^(.*?[=:])?(.*?)[,;!?#$%&*.\"']*$", 2).alias("value"))
-    words = (words.where("value <> ''").withColumn("start", F.col("start") + F.length("label"))
-             .withColumn("end", F.col("start") + F.length("value"))
-             .withColumn("seed", F.exists("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
-             .withColumn("pattern", F.concat_ws("\u0001", "before", F.lower("label"), _shape(F.col("value")))).drop("base"))
-    words = materialize(words.select(key, "mark", "start", "end", "seed", "pattern", "value"))
-    edges = materialize(words.groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
+    def joined(*parts: str | Column) -> Column:
+        return F.concat_ws("\u0001", *parts)
+
+    around = F.array(joined(F.lit(_SHAPED), "lead", _shape(F.col("value"))), joined(F.lit("lead"), "lead"),
+                     joined(F.lit("prior"), "prior", "lead"), joined(F.lit("after"), "lead", F.lower("after")))
+    return (words.withColumn("label", F.regexp_extract("word", _PARTS, 1)).withColumn("value", F.regexp_extract("word", _PARTS, 2))
+            .where("value <> ''").withColumn("start", F.col("end") - F.length("word") + F.length("label"))
+            .withColumn("end", F.col("start") + F.length("value"))
+            .withColumn("prior", F.lower(F.when(F.col("label") == "", F.col("prior")).otherwise(F.col("before"))))
+            .withColumn("lead", _lead()).withColumn("pattern", F.explode(around)))
+
+
+def _lead() -> Column:
+    label = F.regexp_extract("word", "^[^=:]*+[=:]", 0)
+    return F.lower(F.when(label == "", F.col("before")).otherwise(label))
+
+
+def _confidence(edges: DataFrame, rounds: int, support: int, least: int) -> DataFrame:
+    """``pattern`` and ``confidence`` of patterns with ``least`` strings, after trust went round the graph."""
     scored = edges.withColumn("trust", F.col("seed").cast("double"))
-    for _ in range(rounds):
-        patterns = (scored.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("confidence"),
-                                                  F.count("*").alias("n")).where(F.col("n") >= support))
-        strings = (edges.join(patterns, "pattern").groupBy("value").agg(F.max("confidence").alias("best")))
-        scored = edges.join(strings, "value", "left").withColumn(
-            "trust", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best")
-    sure = patterns.where(F.col("confidence") >= confidence).select("pattern")
-    return words.where(~F.col("seed")).join(sure, "pattern").select(key, "mark", "start", "end")
+    for i in range(rounds):
+        patterns = materialize(
+            scored.groupBy("pattern", "lead").agg(F.sum("trust").alias("sum"), F.count("*").alias("n"))
+            .where((F.col("sum") > 0) & (F.col("n") >= least))
+            .select("pattern", "lead", (F.col("sum") / (F.greatest("n", F.lit(support)) + 1)).alias("confidence")))
+        if i < rounds - 1:
+            strings = edges.join(patterns.drop("lead"), "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
+            scored = edges.join(strings, "value", "left").withColumn(
+                "trust", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best")
+    return patterns
+
+
+def discover(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text", rounds: int = 3,
+             confidence: float = 0.6, support: int = 5) -> DataFrame:
+    """Words that high-confidence patterns reveal as identifiers: ``key``, ``mark``, ``start`` and ``end``.
+
+    ``found`` comes from ``seeds`` on the same texts.  A pattern's confidence is the summed
+    confidence of its distinct strings over their number plus one; a string has that of its
+    best pattern, a seed 1.  Patterns need ``support`` distinct strings.  Counts cover all
+    documents.  Words without a digit count, and are found, in the contexts that could be
+    of high confidence by the other words alone.
+    """
+    def edges(words: DataFrame) -> DataFrame:
+        return words.groupBy("pattern", "lead", "value").agg(F.max("seed").alias("seed"))
+
+    columns = [key, "mark", "start", "end", "seed", "pattern", "lead", "value"]
+    words = materialize(_patterns(found.select(key, "mark", "base", F.explode("words").alias("w")).select(key, "mark", "base", "w.*"))
+                        .withColumn("seed", F.exists("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
+                        .select(columns))
+    graph = materialize(edges(words))
+    taught = materialize(_confidence(graph, rounds, support, 1).where(
+        (F.col("confidence") >= confidence) & ~F.startswith("pattern", F.lit(_SHAPED + "\u0001"))).select("pattern", "lead"))
+    if not taught.isEmpty():
+        texts = _tokens(docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+                        .withColumn("mark", F.xxhash64("_text")))
+        # Places count from the word's end here; only texts with found words are read again for theirs.
+        # An inner explode would be checked for emptiness ahead of the split, and split each text once a word.
+        plain = (texts.select(key, "mark", _words(_PLAIN).alias("_words")).select(key, "mark", F.explode_outer("_words").alias("w"))
+                 .select(key, "mark", "w.*").withColumn("lead", _lead())
+                 .join(F.broadcast(taught.select("lead").distinct()), "lead", "left_semi").withColumn("end", F.lit(0)))
+        plain = materialize(_patterns(plain).withColumn("seed", F.lit(False))
+                            .join(F.broadcast(taught.select("pattern")), "pattern", "left_semi").select(*columns, "at"))
+        graph = materialize(graph.unionByName(edges(plain)))
+    sure = _confidence(graph, rounds, support, support).where(F.col("confidence") >= confidence).select("pattern")
+    marked = words.where(~F.col("seed")).join(sure, "pattern").select(key, "mark", "start", "end")
+    if taught.isEmpty():
+        return marked
+    hits = broadcast_if_small(plain.join(sure, "pattern").select(F.col(key).alias("_key"), F.col("mark").alias("_mark"),
+                                                                 "at", "start", "end").distinct())
+    same = texts[key].eqNullSafe(hits["_key"]) & (texts["mark"] == hits["_mark"])
+    return marked.unionByName(texts.join(hits, same).withColumn("_end", _end(F.col("at"))).select(
+        key, "mark", (F.col("_end") + F.col("start")).alias("start"), (F.col("_end") + F.col("end")).alias("end")))
 
 
 def identify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -147,7 +222,7 @@ def identify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     anew.  Keys may be null or repeated.
     """
     found = materialize(seeds(docs, key, text))
-    more = (discover(found, key).groupBy(F.col(key).alias("_key"), F.col("mark").alias("_mark"))
+    more = (discover(docs, found, key, text).groupBy(F.col(key).alias("_key"), F.col("mark").alias("_mark"))
             .agg(F.collect_set(F.struct("start", F.lit(ORDER.index(FOUND)).alias("rank"), "end")).cast(_SPAN).alias("more")))
     return found.join(more, F.col(key).eqNullSafe(F.col("_key")) & (F.col("mark") == F.col("_mark")), "left").select(
         key, "mark", "base", F.when(F.col("more").isNull(), F.col("base"))
