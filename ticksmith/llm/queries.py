@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksmith.llm import (importance, language_id, mixing, packing, pii, quality_rules, sketch_join, toxicity,
-                           vector_search, warc)
+from ticksmith.llm import (importance, infilling, language_id, mixing, packing, pii, quality_rules, simhash, sketch_join,
+                           target_draw, toxicity, vector_search, warc)
 from ticksmith.llm.joins import broadcast_if_small
 from ticksmith.session import materialize, work_dir
 
@@ -99,3 +99,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = materialize(docs)
     return mixing.place(docs, mixing.plan(docs)).select(
         "doc.doc_id", "doc.size", "source_size", "target", (F.col("doc.size") * F.size("copies")).alias("taken"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most 2 bits."""
+    return simhash.near_groups(_table(spark, data_dir, "documents"), distance=2)
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark."""
+    return target_draw.draw(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark").select("text"), percent=10)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for infilling: form, sizes, and digests of the output and of the text restored from it."""
+    def digest(column: str) -> Column:
+        return F.sha2(F.col(column).cast("binary"), 256)
+
+    made = infilling.transform(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "infilling.*")
+    return infilling.restore(made, "output", "form").select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        digest("output").alias("output_sha256"), digest("restored").alias("restored_sha256"))

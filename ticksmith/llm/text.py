@@ -8,6 +8,8 @@ few megabytes, so memory stays bounded.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -124,3 +126,19 @@ def windows(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarra
     for k in range(1, width):
         total = total * _BASE + words[at + k]
     return mix(total + np.uint64(width)), starts
+
+
+def folding(separators: str) -> bytes:
+    """A table for ``bytes.translate``: A-Z become lower case, bytes of the class ``separators`` spaces."""
+    apart = re.compile(f"[{separators}]".encode())
+    return bytes(0x20 if apart.match(bytes([b])) else b for b in bytes(range(256)).lower())
+
+
+def word_lists(text: bytes, table: bytes, size: int = PIECE_BYTES) -> Iterator[list[bytes]]:
+    """The words of a text after ``folding``, as lists from pieces of about ``size`` bytes, in order."""
+    text, begin = text.translate(table), 0
+    while begin < len(text):
+        end = text.find(b" ", begin + size)
+        end = len(text) if end < 0 else end
+        yield text[begin:end].split()
+        begin = end
