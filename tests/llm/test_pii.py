@@ -38,7 +38,7 @@ TEXTS = [None, "", "no data", "x@y.zz_a@b.c, a..b@c-d.e.f. é𝒳 me@here.org",
 
 def test_known_kinds_equal_plain_expressions(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").withColumn("base", F.lit(1))
-    found = {r["doc_id"]: [tuple(s) for s in r["base"]] for r in pii.seeds(docs).collect()}
+    found = {r["doc_id"]: [tuple(s) for s in r["base"]] for r in pii.known(docs).collect()}
     for i, text in enumerate(TEXTS):
         assert found[i] == plain(text), (text or "")[:60]
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ticksmith.llm.joins import broadcast_if_small
 from ticksmith.session import materialize
 
-# Each expression matches the same strings as the plain one in its comment.  It starts
+# Each expression finds the same valid strings as the plain one in its comment.  It starts
 # only where a run starts or the last match ended and never backtracks into a run, so
 # that long runs take linear time.
 KINDS = {
@@ -25,7 +25,8 @@ KINDS = {
     # [0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     # [0-9]([\x20-]?[0-9])+
-    "card": r"[0-9](?:(?![\x20-](?![0-9]))[0-9\x20-])++",
+    # Runs of fewer than 14 digits can't be valid and are passed over.
+    "card": r"(?<![0-9])(?<![0-9][\x20-])(?=[0-9](?:[\x20-]?[0-9]){13})[0-9](?:(?![\x20-](?![0-9]))[0-9\x20-])++",
     # \+[0-9][\x20().0-9-]+[0-9]
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
@@ -37,12 +38,14 @@ ORDER = (*KINDS, FOUND)
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _SPAN = "array<struct<start:int,rank:int,end:int>>"
 _SPACE = r"[\x20\x09-\x0D]"
-# Words that can be known identifiers or look like one, and words that only their context can reveal.
+# Words that can be known identifiers or look like one; others only their context can reveal.
 _MARKED = "[0-9@]"
 _PLAIN = r"^[^0-9@\p{L}]*+\p{L}[^0-9@]*+$"
 # A label such as ``password=``, the value, and punctuation after it.
 _PARTS = r"(?s)^([^=:]*+[=:])?(.*?)[,;!?#$%&*.\"']*$"
-_SHAPED = "shape"
+# Stand-ins for white space that separates no words: behind other white space, and inside a number.
+_EXTRA, _INSIDE = "\u0001", "\u0002"
+_RUN = 1000
 
 
 def _digits(value: Column) -> Column:
@@ -66,16 +69,22 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _ends(lengths: Column) -> Column:
+    """Running sums of an array of lengths.  An array grows by copying, so long ones are summed run by run."""
+    def go_on(sums: Column, begin: Column) -> Column:
+        return F.aggregate(F.slice(lengths, begin, _RUN), F.array(F.element_at(F.element_at(sums, -1), -1)),
+                           lambda own, n: F.array_append(own, F.element_at(own, -1) + n))
+
+    runs = F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(_RUN)), F.array(F.array(F.lit(0))),
+                       lambda sums, begin: F.array_append(sums, go_on(sums, begin)))
+    # Each run begins with the sum before it.
+    return F.flatten(F.transform(runs, lambda own: F.slice(own, 2, _RUN)))
+
+
 def _places(text: Column, pattern: str, matches: Column) -> Column:
     """Start of each match in code points, from the lengths of the matches and of the gaps between them."""
-    gaps = F.transform(F.split(text, pattern), lambda g: F.length(g))
-    lengths = F.transform(matches, lambda m: F.length(m))
-    first = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("starts"))
-    return F.aggregate(
-        F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), lengths.alias("length")), first,
-        lambda acc, x: F.struct((acc["at"] + x["gap"] + x["length"]).alias("at"),
-                                F.array_append(acc["starts"], acc["at"] + x["gap"]).alias("starts")),
-        lambda acc: acc["starts"])
+    sizes = F.zip_with(F.slice(F.split(text, pattern), 1, F.size(matches)), matches, lambda gap, m: F.length(gap) + F.length(m))
+    return F.zip_with(_ends(sizes), matches, lambda end, m: end - F.length(m))
 
 
 def _spans(kind: str) -> Column:
@@ -89,32 +98,8 @@ def _spans(kind: str) -> Column:
     return F.when(F.size(matches) > 0, spans).otherwise(F.expr(f"cast(array() as {_SPAN})"))
 
 
-def _line(text: Column) -> Column:
-    """The text with one space between words; more white space becomes filler, so that places stay."""
-    return F.regexp_replace(F.regexp_replace(text, f"(?<={_SPACE}){_SPACE}", "\u0001"), r"[\x09-\x0D]", " ")
-
-
-def _words(wanted: str) -> Column:
-    """The words of ``_tokens`` that match, each with its number and the words around it."""
-    def near(i: Column) -> Column:
-        return F.coalesce(F.get("_tokens", i), F.lit(""))
-
-    return F.filter(F.transform("_tokens", lambda w, i: F.when(w.rlike(wanted), F.struct(
-        i.alias("at"), w.alias("word"), near(i - 2).alias("prior"), near(i - 1).alias("before"), near(i + 1).alias("after")))),
-        lambda w: w.isNotNull())
-
-
-def _end(at: Column) -> Column:
-    """Where the word with this number ends in ``_line``."""
-    return F.length(F.call_function("substring_index", F.col("_line"), F.lit(" "), at + 1))
-
-
-def _tokens(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_line", _line(F.col("_text"))).withColumn("_tokens", F.split("_line", " \u0001*"))
-
-
-def seeds(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, the ``base`` spans of the known kinds by start, and ``words`` with a digit or @ and their context.
+def known(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ``mark`` and ``base``, the spans of the known kinds by start, for every row.
 
     Spans count code points, the end is exclusive.  A null text has none.  ``mark`` is a
     hash of the text; with the key it tells rows apart whose keys are null or repeated.
@@ -124,95 +109,121 @@ def seeds(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     docs = docs.withColumns({f"_{kind}": F.when(
         F.contains("_text", F.lit(HINTS[kind])), F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))).otherwise(none)
         for kind, pattern in KINDS.items()})
-    base = F.array_sort(F.concat(*(_spans(kind) for kind in KINDS)))
-    words = F.transform(_words(_MARKED), lambda w: w.withField("end", _end(w["at"])))
-    return _tokens(docs).select(key, F.xxhash64("_text").alias("mark"), base.alias("base"), words.alias("words"))
+    return docs.select(key, F.xxhash64("_text").alias("mark"), F.array_sort(F.concat(*(_spans(kind) for kind in KINDS))).alias("base"))
+
+
+def _words(docs: DataFrame, text: str, wanted: str, *keep: Column, places: bool = False) -> DataFrame:
+    """All words of all texts that match ``wanted``, with the two words before each and, on request, where each ends.
+
+    Spaces inside a number don't part it.
+    """
+    line = F.translate(F.coalesce(F.col(text), F.lit("")), "\t\n\x0b\x0c\r", " " * 5)
+    line = F.regexp_replace(F.regexp_replace(line, r"(?<=\x20)\x20", _EXTRA), r"(?<=[0-9)])\x20(?=[0-9(])", _INSIDE)
+    rows = docs.select(*keep, F.split(line, " ").alias("_tokens"))
+    columns = [F.col("_tokens").alias("word"), F.concat(F.array(F.lit("")), "_tokens").alias("before"),
+               F.concat(F.array(F.lit(""), F.lit("")), "_tokens").alias("prior")]
+    if places:
+        columns.append(_ends(F.transform("_tokens", lambda w: F.length(w) + 1)).alias("end"))
+    # An inner explode would be checked for emptiness ahead of the split, and split each text once a word.
+    words = rows.select(*(c for c in rows.columns if c != "_tokens"), F.explode_outer(F.arrays_zip(*columns)).alias("w"))
+    return words.where(F.col("w.word").rlike(wanted)).select(
+        *(c for c in words.columns if c != "w"), *(F.ltrim(f"w.{c}", F.lit(_EXTRA)).alias(c) for c in ("word", "before", "prior")),
+        *([(F.col("w.end") - 1).alias("end")] if places else []))
 
 
 def _shape(value: Column) -> Column:
     """How an identifier looks: its punctuation and the kinds of its runs; long mixed runs count as one."""
     mixed = F.regexp_replace(value, r"(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{8,}", "¤")
-    return F.regexp_replace(F.regexp_replace(mixed, r"[0-9]+", "9"), r"\p{L}+", "a")
+    runs = F.regexp_replace(F.regexp_replace(mixed, r"[0-9]+", "9"), r"\p{L}+", "a")
+    return F.when(runs == "9", F.length(value).cast("string")).otherwise(runs)
 
 
-def _patterns(words: DataFrame) -> DataFrame:
-    """``words`` with ``value``, ``start``, ``end`` and ``lead``, once for each ``pattern`` around the value.
+def _patterns(words: DataFrame, shaped: bool) -> DataFrame:
+    """``words`` with ``value``, once for each ``pattern`` before the value; ``general`` ones ignore its shape.
 
     What leads to a value is the label in its word, or else the word before.  It forms a
-    pattern by itself, with the shape, with what stands before it, and with the word after.
+    pattern by itself, with what stands before it, and with the value's shape.  Patterns are hashes.
     """
-    def joined(*parts: str | Column) -> Column:
-        return F.concat_ws("\u0001", *parts)
+    label = F.regexp_extract("word", _PARTS, 1)
+    lead = F.lower(F.when(label == "", F.col("before")).otherwise(label))
+    prior = F.lower(F.when(label == "", F.col("prior")).otherwise(F.col("before")))
+    words = (words.withColumns({"value": F.regexp_extract("word", _PARTS, 2), "lead": lead, "prior": prior})
+             .where("value <> '' AND lead <> ''"))
+    kinds = [F.struct(F.xxhash64("lead").alias("pattern"), F.lit(True).alias("general")),
+             F.struct(F.xxhash64("prior", "lead").alias("pattern"), F.lit(True).alias("general"))]
+    if shaped:
+        kinds.append(F.struct(F.xxhash64("lead", _shape(F.col("value")), F.lit(0)).alias("pattern"), F.lit(False).alias("general")))
+    return words.withColumn("_kind", F.explode(F.array(*kinds))).select("*", "_kind.*").drop("_kind")
+
+
+def _is_known(word: Column) -> Column:
+    """Whether a word holds an identifier of a known kind."""
+    word = F.translate(word, _INSIDE, " ")
 
-    around = F.array(joined(F.lit(_SHAPED), "lead", _shape(F.col("value"))), joined(F.lit("lead"), "lead"),
-                     joined(F.lit("prior"), "prior", "lead"), joined(F.lit("after"), "lead", F.lower("after")))
-    return (words.withColumn("label", F.regexp_extract("word", _PARTS, 1)).withColumn("value", F.regexp_extract("word", _PARTS, 2))
-            .where("value <> ''").withColumn("start", F.col("end") - F.length("word") + F.length("label"))
-            .withColumn("end", F.col("start") + F.length("value"))
-            .withColumn("prior", F.lower(F.when(F.col("label") == "", F.col("prior")).otherwise(F.col("before"))))
-            .withColumn("lead", _lead()).withColumn("pattern", F.explode(around)))
+    def holds(kind: str) -> Column:
+        match = F.regexp_extract(word, KINDS[kind], 0)
+        return F.contains(word, F.lit(HINTS[kind])) & (match != "") & _valid(kind, match)
 
+    return holds("email") | holds("ip") | holds("card") | holds("phone")
 
-def _lead() -> Column:
-    label = F.regexp_extract("word", "^[^=:]*+[=:]", 0)
-    return F.lower(F.when(label == "", F.col("before")).otherwise(label))
 
+def _confidence(edges: DataFrame, others: DataFrame | None, rounds: int, support: int, least: int) -> DataFrame:
+    """``pattern`` and ``confidence`` of patterns with ``least`` strings, after trust went round the graph.
 
-def _confidence(edges: DataFrame, rounds: int, support: int, least: int) -> DataFrame:
-    """``pattern`` and ``confidence`` of patterns with ``least`` strings, after trust went round the graph."""
+    ``others`` tells how many more strings a pattern has that are not in the graph.
+    """
     scored = edges.withColumn("trust", F.col("seed").cast("double"))
     for i in range(rounds):
-        patterns = materialize(
-            scored.groupBy("pattern", "lead").agg(F.sum("trust").alias("sum"), F.count("*").alias("n"))
-            .where((F.col("sum") > 0) & (F.col("n") >= least))
-            .select("pattern", "lead", (F.col("sum") / (F.greatest("n", F.lit(support)) + 1)).alias("confidence")))
+        sums = (scored.groupBy("pattern", "general").agg(F.sum("trust").alias("sum"), F.count("*").alias("n"))
+                .where((F.col("sum") > 0) & (F.col("n") >= least)))
+        if others is not None:
+            sums = sums.join(others, "pattern", "left").withColumn("n", F.col("n") + F.coalesce("others", F.lit(0)))
+        patterns = materialize(sums.select(
+            "pattern", "general", (F.col("sum") / (F.greatest("n", F.lit(support)) + 1)).alias("confidence")))
         if i < rounds - 1:
-            strings = edges.join(patterns.drop("lead"), "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
+            strings = edges.join(patterns.drop("general"), "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
             scored = edges.join(strings, "value", "left").withColumn(
                 "trust", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best")
     return patterns
 
 
-def discover(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text", rounds: int = 3,
-             confidence: float = 0.6, support: int = 5) -> DataFrame:
-    """Words that high-confidence patterns reveal as identifiers: ``key``, ``mark``, ``start`` and ``end``.
+def trusted_patterns(docs: DataFrame, text: str = "text", rounds: int = 3, confidence: float = 0.6,
+                     support: int = 5) -> DataFrame:
+    """``pattern`` and ``general`` of the contexts in which an identifier is to be expected.
 
-    ``found`` comes from ``seeds`` on the same texts.  A pattern's confidence is the summed
-    confidence of its distinct strings over their number plus one; a string has that of its
-    best pattern, a seed 1.  Patterns need ``support`` distinct strings.  Counts cover all
-    documents.  Words without a digit count, and are found, in the contexts that could be
-    of high confidence by the other words alone.
+    A pattern's confidence is the summed confidence of its distinct strings over their
+    number plus one; a string has that of its best pattern, a known identifier 1.  Patterns need
+    ``support`` distinct strings with a digit or @.  A context is judged by all words that follow it,
+    so common words such as ``the`` are none, however many identifiers they precede.
+    Only hashes of distinct pairs of pattern and string are kept, never their places.
+    """
+    graph = materialize(_patterns(_words(docs, text, _MARKED), shaped=True)
+                        .groupBy("pattern", "general", F.xxhash64("value").alias("value"))
+                        .agg(F.max(_is_known(F.col("word"))).alias("seed")))
+    sure = F.col("confidence") >= confidence
+    likely = _confidence(graph, None, rounds, support, support).where(sure & F.col("general")).select("pattern")
+    likely = broadcast_if_small(likely)
+    others = materialize(_patterns(_words(docs, text, _PLAIN), shaped=False).join(likely, "pattern")
+                         .groupBy("pattern").agg(F.approx_count_distinct("value").alias("others")))
+    graph = graph.where("NOT general").unionByName(graph.join(likely, "pattern", "left_semi").select(graph.columns))
+    return _confidence(graph, others, rounds, support, support).where(sure).select("pattern", "general")
+
+
+def discover(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame | None:
+    """Words that trusted patterns reveal as identifiers: ``key``, ``mark``, ``start`` and ``end``; None without patterns.
+
+    Words without a digit or @ are found by contexts alone, others by contexts for their shape too.
     """
-    def edges(words: DataFrame) -> DataFrame:
-        return words.groupBy("pattern", "lead", "value").agg(F.max("seed").alias("seed"))
-
-    columns = [key, "mark", "start", "end", "seed", "pattern", "lead", "value"]
-    words = materialize(_patterns(found.select(key, "mark", "base", F.explode("words").alias("w")).select(key, "mark", "base", "w.*"))
-                        .withColumn("seed", F.exists("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
-                        .select(columns))
-    graph = materialize(edges(words))
-    taught = materialize(_confidence(graph, rounds, support, 1).where(
-        (F.col("confidence") >= confidence) & ~F.startswith("pattern", F.lit(_SHAPED + "\u0001"))).select("pattern", "lead"))
-    if not taught.isEmpty():
-        texts = _tokens(docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-                        .withColumn("mark", F.xxhash64("_text")))
-        # Places count from the word's end here; only texts with found words are read again for theirs.
-        # An inner explode would be checked for emptiness ahead of the split, and split each text once a word.
-        plain = (texts.select(key, "mark", _words(_PLAIN).alias("_words")).select(key, "mark", F.explode_outer("_words").alias("w"))
-                 .select(key, "mark", "w.*").withColumn("lead", _lead())
-                 .join(F.broadcast(taught.select("lead").distinct()), "lead", "left_semi").withColumn("end", F.lit(0)))
-        plain = materialize(_patterns(plain).withColumn("seed", F.lit(False))
-                            .join(F.broadcast(taught.select("pattern")), "pattern", "left_semi").select(*columns, "at"))
-        graph = materialize(graph.unionByName(edges(plain)))
-    sure = _confidence(graph, rounds, support, support).where(F.col("confidence") >= confidence).select("pattern")
-    marked = words.where(~F.col("seed")).join(sure, "pattern").select(key, "mark", "start", "end")
-    if taught.isEmpty():
-        return marked
-    hits = broadcast_if_small(plain.join(sure, "pattern").select(F.col(key).alias("_key"), F.col("mark").alias("_mark"),
-                                                                 "at", "start", "end").distinct())
-    same = texts[key].eqNullSafe(hits["_key"]) & (texts["mark"] == hits["_mark"])
-    return marked.unionByName(texts.join(hits, same).withColumn("_end", _end(F.col("at"))).select(
-        key, "mark", (F.col("_end") + F.col("start")).alias("start"), (F.col("_end") + F.col("end")).alias("end")))
+    patterns = trusted_patterns(docs, text)
+    if patterns.isEmpty():
+        return None
+    patterns = broadcast_if_small(patterns)
+    words = _words(docs, text, rf"{_MARKED}|{_PLAIN}", F.col(key), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("mark"),
+                   places=True)
+    found = (_patterns(words, shaped=True).join(patterns.select("pattern"), "pattern", "left_semi")
+             .where(~_is_known(F.col("word"))))
+    start = F.col("end") - F.length("word") + F.length(F.regexp_extract("word", _PARTS, 1))
+    return found.select(key, "mark", start.alias("start"), (start + F.length("value")).alias("end")).distinct()
 
 
 def identify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -221,12 +232,15 @@ def identify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     Spans are (start, rank in ``ORDER``, end), sorted; no word of a base span is discovered
     anew.  Keys may be null or repeated.
     """
-    found = materialize(seeds(docs, key, text))
-    more = (discover(docs, found, key, text).groupBy(F.col(key).alias("_key"), F.col("mark").alias("_mark"))
+    found, more = materialize(known(docs, key, text)), discover(docs, key, text)
+    if more is None:
+        return found.withColumn("spans", F.col("base"))
+    more = (more.groupBy(F.col(key).alias("_key"), F.col("mark").alias("_mark"))
             .agg(F.collect_set(F.struct("start", F.lit(ORDER.index(FOUND)).alias("rank"), "end")).cast(_SPAN).alias("more")))
+    apart = F.filter("more", lambda m: ~F.exists("base", lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])))
     return found.join(more, F.col(key).eqNullSafe(F.col("_key")) & (F.col("mark") == F.col("_mark")), "left").select(
         key, "mark", "base", F.when(F.col("more").isNull(), F.col("base"))
-        .otherwise(F.array_sort(F.concat("base", "more"))).alias("spans"))
+        .otherwise(F.array_sort(F.concat("base", apart))).alias("spans"))
 
 
 def written(spans: str) -> Column:
