@@ -40,11 +40,13 @@ _SPAN = "array<struct<start:int,rank:int,end:int>>"
 _SPACE = r"[\x20\x09-\x0D]"
 # Words that can be known identifiers or look like one; others only their context can reveal.
 _MARKED = "[0-9@]"
-_PLAIN = r"^[^0-9@\p{L}]*+\p{L}[^0-9@]*+$"
-# A label such as ``password=``, the value, and punctuation after it.
-_PARTS = r"(?s)^([^=:]*+[=:])?(.*?)[,;!?#$%&*.\"']*$"
+_WORD = r"[0-9@\p{L}]"
+# Punctuation that may follow a value.
+_ENDINGS = ",;!?#$%&*.\"'"
 # Stand-ins for white space that separates no words: behind other white space, and inside a number.
 _EXTRA, _INSIDE = "\u0001", "\u0002"
+# Texts are read in pieces of so many words, each of which ends with a space.
+_PIECE = r"(?:[^\x20]*+\x20){1,64}+"
 _RUN = 1000
 
 
@@ -71,14 +73,16 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _ends(lengths: Column) -> Column:
     """Running sums of an array of lengths.  An array grows by copying, so long ones are summed run by run."""
-    def go_on(sums: Column, begin: Column) -> Column:
-        return F.aggregate(F.slice(lengths, begin, _RUN), F.array(F.element_at(F.element_at(sums, -1), -1)),
+    def go_on(all_lengths: Column, sums: Column, begin: Column) -> Column:
+        return F.aggregate(F.slice(all_lengths, begin, _RUN), F.array(F.element_at(F.element_at(sums, -1), -1)),
                            lambda own, n: F.array_append(own, F.element_at(own, -1) + n))
 
-    runs = F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(_RUN)), F.array(F.array(F.lit(0))),
-                       lambda sums, begin: F.array_append(sums, go_on(sums, begin)))
-    # Each run begins with the sum before it.
-    return F.flatten(F.transform(runs, lambda own: F.slice(own, 2, _RUN)))
+    def runs(all_lengths: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(all_lengths), F.lit(1)), F.lit(_RUN)),
+                           F.array(F.array(F.lit(0))), lambda sums, begin: F.array_append(sums, go_on(all_lengths, sums, begin)))
+
+    # As a lambda's argument the lengths are computed once and not for every run.  Each run begins with the sum before it.
+    return F.flatten(F.transform(F.get(F.transform(F.array(lengths), runs), F.lit(0)), lambda own: F.slice(own, 2, _RUN)))
 
 
 def _places(text: Column, pattern: str, matches: Column) -> Column:
@@ -112,23 +116,36 @@ def known(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     return docs.select(key, F.xxhash64("_text").alias("mark"), F.array_sort(F.concat(*(_spans(kind) for kind in KINDS))).alias("base"))
 
 
-def _words(docs: DataFrame, text: str, wanted: str, *keep: Column, places: bool = False) -> DataFrame:
-    """All words of all texts that match ``wanted``, with the two words before each and, on request, where each ends.
+def _words(docs: DataFrame, text: str, wanted: str, *keep: Column) -> DataFrame:
+    """Words that match ``wanted`` and what leads to their value: ``word``, its ``end``, ``lead`` and ``prior``.
 
-    Spaces inside a number don't part it.
+    The lead is the label at the word's begin, such as ``user=``, or else the word before.
+    ``prior`` is the word before the lead.  Spaces inside a number don't part it.
     """
-    line = F.translate(F.coalesce(F.col(text), F.lit("")), "\t\n\x0b\x0c\r", " " * 5)
-    line = F.regexp_replace(F.regexp_replace(line, r"(?<=\x20)\x20", _EXTRA), r"(?<=[0-9)])\x20(?=[0-9(])", _INSIDE)
-    rows = docs.select(*keep, F.split(line, " ").alias("_tokens"))
-    columns = [F.col("_tokens").alias("word"), F.concat(F.array(F.lit("")), "_tokens").alias("before"),
-               F.concat(F.array(F.lit(""), F.lit("")), "_tokens").alias("prior")]
-    if places:
-        columns.append(_ends(F.transform("_tokens", lambda w: F.length(w) + 1)).alias("end"))
-    # An inner explode would be checked for emptiness ahead of the split, and split each text once a word.
-    words = rows.select(*(c for c in rows.columns if c != "_tokens"), F.explode_outer(F.arrays_zip(*columns)).alias("w"))
-    return words.where(F.col("w.word").rlike(wanted)).select(
-        *(c for c in words.columns if c != "w"), *(F.ltrim(f"w.{c}", F.lit(_EXTRA)).alias(c) for c in ("word", "before", "prior")),
-        *([(F.col("w.end") - 1).alias("end")] if places else []))
+    line = F.regexp_replace(F.concat(F.coalesce(F.col(text), F.lit("")), F.lit(" ")), r"[\x09-\x0D]", " ")
+    line = F.regexp_replace(line, r"\x20(?<=\x20\x20)", _EXTRA)
+    line = F.regexp_replace(line, r"\x20(?<=[0-9)]\x20)(?=[0-9(])", _INSIDE)
+    rows = docs.where(F.col(text).rlike(wanted)).select(*keep, F.regexp_extract_all(line, F.lit(_PIECE), F.lit(0)).alias("_pieces"))
+    kept = [c for c in rows.columns if c != "_pieces"]
+    rows = rows.select(*kept, F.explode_outer(F.arrays_zip(
+        F.col("_pieces").alias("own"), F.concat(F.array(F.lit("  ")), "_pieces").alias("last"),
+        F.concat(F.array(F.lit(0)), _ends(F.transform("_pieces", F.length))).alias("start"))).alias("_piece"))
+    # A piece goes on with the last two words of the piece before.
+    tokens = F.split(F.replace(F.concat(F.substring_index("_piece.last", " ", -3), "_piece.own"), F.lit(_EXTRA), F.lit("")), " ")
+    rows = rows.where(F.col("_piece.own").rlike(wanted)).select(*kept, "_piece.own", "_piece.start", tokens.alias("_tokens"))
+    words = rows.withColumn("_at", F.explode_outer(F.sequence(F.lit(2), F.size("_tokens") - 2))).select(
+        *kept, F.get("_tokens", "_at").alias("word"), F.get("_tokens", F.col("_at") - 1).alias("_before"),
+        F.get("_tokens", F.col("_at") - 2).alias("_prior"),
+        (F.col("start") + F.length(F.call_function("substring_index", F.col("own"), F.lit(" "), F.col("_at") - 1))).alias("end"))
+    # A condition that is never null adds no test for null tokens, which would split each piece twice.
+    words = words.where(F.coalesce(F.col("word").rlike(wanted), F.lit(False)))
+    labelled = F.contains("word", F.lit("=")) | F.contains("word", F.lit(":"))
+    return words.select(*kept, "word", "end", F.lower(F.when(labelled, _label()).otherwise(F.col("_before"))).alias("lead"),
+                        F.lower(F.when(labelled, F.col("_before")).otherwise(F.col("_prior"))).alias("prior"))
+
+
+def _label() -> Column:
+    return F.regexp_extract("word", "^[^=:]*+[=:]", 0)
 
 
 def _shape(value: Column) -> Column:
@@ -139,21 +156,26 @@ def _shape(value: Column) -> Column:
 
 
 def _patterns(words: DataFrame, shaped: bool) -> DataFrame:
-    """``words`` with ``value``, once for each ``pattern`` before the value; ``general`` ones ignore its shape.
+    """``words`` with ``start`` and ``value``, once for each ``pattern`` before it; ``general`` ones ignore its shape.
 
-    What leads to a value is the label in its word, or else the word before.  It forms a
-    pattern by itself, with what stands before it, and with the value's shape.  Patterns are hashes.
+    The value is the word without its label and punctuation at its end.  The lead forms a pattern
+    by itself, with the word before it, and with the value's shape.  Patterns are hashes.
     """
-    label = F.regexp_extract("word", _PARTS, 1)
-    lead = F.lower(F.when(label == "", F.col("before")).otherwise(label))
-    prior = F.lower(F.when(label == "", F.col("prior")).otherwise(F.col("before")))
-    words = (words.withColumns({"value": F.regexp_extract("word", _PARTS, 2), "lead": lead, "prior": prior})
-             .where("value <> '' AND lead <> ''"))
+    words = words.withColumn("_skip", F.length(_label())).withColumns({
+        "value": F.rtrim(F.substring("word", F.col("_skip") + 1, F.length("word")), F.lit(_ENDINGS)),
+        "start": F.col("end") - F.length("word") + F.col("_skip")})
     kinds = [F.struct(F.xxhash64("lead").alias("pattern"), F.lit(True).alias("general")),
              F.struct(F.xxhash64("prior", "lead").alias("pattern"), F.lit(True).alias("general"))]
     if shaped:
         kinds.append(F.struct(F.xxhash64("lead", _shape(F.col("value")), F.lit(0)).alias("pattern"), F.lit(False).alias("general")))
-    return words.withColumn("_kind", F.explode(F.array(*kinds))).select("*", "_kind.*").drop("_kind")
+    whole = (F.col("value") != "") & (F.col("lead") != "")
+    return words.withColumn("_kind", F.explode(F.when(whole, F.array(*kinds)))).select("*", "_kind.*").drop("_kind", "_skip")
+
+
+def _led(words: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The words behind a lead that occurs in ``patterns``."""
+    leads = broadcast_if_small(patterns.select(F.col("lead").alias("_lead")).distinct())
+    return words.join(leads, F.xxhash64("lead") == F.col("_lead"), "left_semi")
 
 
 def _is_known(word: Column) -> Column:
@@ -168,20 +190,21 @@ def _is_known(word: Column) -> Column:
 
 
 def _confidence(edges: DataFrame, others: DataFrame | None, rounds: int, support: int, least: int) -> DataFrame:
-    """``pattern`` and ``confidence`` of patterns with ``least`` strings, after trust went round the graph.
+    """``pattern``, ``lead`` and ``confidence`` of patterns with ``least`` strings, after trust went round the graph.
 
     ``others`` tells how many more strings a pattern has that are not in the graph.
     """
     scored = edges.withColumn("trust", F.col("seed").cast("double"))
     for i in range(rounds):
-        sums = (scored.groupBy("pattern", "general").agg(F.sum("trust").alias("sum"), F.count("*").alias("n"))
+        sums = (scored.groupBy("pattern", "general").agg(
+            F.min("lead").alias("lead"), F.sum("trust").alias("sum"), F.count("*").alias("n"))
                 .where((F.col("sum") > 0) & (F.col("n") >= least)))
         if others is not None:
             sums = sums.join(others, "pattern", "left").withColumn("n", F.col("n") + F.coalesce("others", F.lit(0)))
         patterns = materialize(sums.select(
-            "pattern", "general", (F.col("sum") / (F.greatest("n", F.lit(support)) + 1)).alias("confidence")))
+            "pattern", "general", "lead", (F.col("sum") / (F.greatest("n", F.lit(support)) + 1)).alias("confidence")))
         if i < rounds - 1:
-            strings = edges.join(patterns.drop("general"), "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
+            strings = edges.join(patterns.select("pattern", "confidence"), "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
             scored = edges.join(strings, "value", "left").withColumn(
                 "trust", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best")
     return patterns
@@ -189,7 +212,7 @@ def _confidence(edges: DataFrame, others: DataFrame | None, rounds: int, support
 
 def trusted_patterns(docs: DataFrame, text: str = "text", rounds: int = 3, confidence: float = 0.6,
                      support: int = 5) -> DataFrame:
-    """``pattern`` and ``general`` of the contexts in which an identifier is to be expected.
+    """``pattern`` and ``lead`` of the contexts in which an identifier is to be expected, as hashes.
 
     A pattern's confidence is the summed confidence of its distinct strings over their
     number plus one; a string has that of its best pattern, a known identifier 1.  Patterns need
@@ -199,38 +222,38 @@ def trusted_patterns(docs: DataFrame, text: str = "text", rounds: int = 3, confi
     """
     graph = materialize(_patterns(_words(docs, text, _MARKED), shaped=True)
                         .groupBy("pattern", "general", F.xxhash64("value").alias("value"))
-                        .agg(F.max(_is_known(F.col("word"))).alias("seed")))
+                        .agg(F.min(F.xxhash64("lead")).alias("lead"), F.max(_is_known(F.col("word"))).alias("seed")))
     sure = F.col("confidence") >= confidence
-    likely = _confidence(graph, None, rounds, support, support).where(sure & F.col("general")).select("pattern")
-    likely = broadcast_if_small(likely)
-    others = materialize(_patterns(_words(docs, text, _PLAIN), shaped=False).join(likely, "pattern")
+    likely = _confidence(graph, None, rounds, support, support).where(sure & F.col("general")).select("pattern", "lead")
+    plain = _led(_words(docs, text, r"\p{L}").where(~F.col("word").rlike(_MARKED)), likely)
+    likely = broadcast_if_small(likely.select("pattern"))
+    others = materialize(_patterns(plain, shaped=False).join(likely, "pattern")
                          .groupBy("pattern").agg(F.approx_count_distinct("value").alias("others")))
     graph = graph.where("NOT general").unionByName(graph.join(likely, "pattern", "left_semi").select(graph.columns))
-    return _confidence(graph, others, rounds, support, support).where(sure).select("pattern", "general")
+    return _confidence(graph, others, rounds, support, support).where(sure).select("pattern", "lead")
 
 
 def discover(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame | None:
-    """Words that trusted patterns reveal as identifiers: ``key``, ``mark``, ``start`` and ``end``; None without patterns.
+    """Values that trusted patterns reveal as identifiers: ``key``, ``mark``, ``start`` and ``end``; None without patterns.
 
     Words without a digit or @ are found by contexts alone, others by contexts for their shape too.
     """
     patterns = trusted_patterns(docs, text)
     if patterns.isEmpty():
         return None
-    patterns = broadcast_if_small(patterns)
-    words = _words(docs, text, rf"{_MARKED}|{_PLAIN}", F.col(key), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("mark"),
-                   places=True)
-    found = (_patterns(words, shaped=True).join(patterns.select("pattern"), "pattern", "left_semi")
-             .where(~_is_known(F.col("word"))))
-    start = F.col("end") - F.length("word") + F.length(F.regexp_extract("word", _PARTS, 1))
-    return found.select(key, "mark", start.alias("start"), (start + F.length("value")).alias("end")).distinct()
+    words = _led(_words(docs, text, _WORD, F.col(key), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("mark")), patterns)
+    found = _patterns(words, shaped=True).join(broadcast_if_small(patterns.select("pattern")), "pattern", "left_semi")
+    # As an aggregate the test for known identifiers runs for what was found, not for every word.
+    found = found.groupBy(key, "mark", "start", (F.col("start") + F.length("value")).alias("end")).agg(
+        F.max(_is_known(F.col("word"))).alias("known"))
+    return found.where("NOT known").drop("known")
 
 
 def identify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``mark``, ``base`` spans and ``spans`` with the discovered ones added, for every row of ``docs``.
 
-    Spans are (start, rank in ``ORDER``, end), sorted; no word of a base span is discovered
-    anew.  Keys may be null or repeated.
+    Spans are (start, rank in ``ORDER``, end), sorted; no discovered one
+    overlaps a base span.  Keys may be null or repeated.
     """
     found, more = materialize(known(docs, key, text)), discover(docs, key, text)
     if more is None:
