@@ -37,20 +37,26 @@ SKETCH_BITS = (64, 4096)
 CHUNK = 4096
 
 
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The distinct five-word shingles of each text as sorted hashes; a shorter text is one shingle."""
     words, first = word_hashes(texts)
-    runs = [windows(words, first, k) for k in (WIDTH, 1, 2, 3, 4)]
     counts = np.diff(first)
+    hashes, starts = windows(words, first, WIDTH)
+    whole = np.zeros(len(counts), np.uint64)
+    for n in range(1, WIDTH):
+        short = np.flatnonzero(counts == n)
+        own = words[(first[short, None] + np.arange(n)).ravel()]
+        whole[short] = windows(own, np.arange(len(short) + 1) * n, n)[0]
     for i, n in enumerate(counts):
-        if n == 0:
-            yield np.zeros(0, np.uint64)
-        elif n < WIDTH:
-            hashes, starts = runs[n]
-            yield hashes[starts[i]:starts[i] + 1]
-        else:
-            hashes, starts = runs[0]
-            yield np.unique(hashes[starts[i]:starts[i + 1]])
+        own = np.sort(hashes[starts[i]:starts[i + 1]]) if n >= WIDTH else whole[i:i + min(n, 1)]
+        yield own[_firsts(own)]
 
 
 def _name(shingles: np.ndarray) -> int:
@@ -60,39 +66,54 @@ def _name(shingles: np.ndarray) -> int:
 
 def _parity(places: np.ndarray) -> np.ndarray:
     """Bits that are set after toggling each of ``places``."""
-    bits, counts = np.unique(places, return_counts=True)
-    return bits[counts % 2 == 1]
+    places = np.sort(places)
+    starts = _firsts(places)
+    return places[starts[np.diff(np.append(starts, len(places))) % 2 == 1]]
 
 
-def block_keys(shingles: np.ndarray) -> np.ndarray:
-    """Hashes of the sketch blocks under which a document looks for similar ones.
+def block_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the sketch blocks under which each set looks for similar ones, and the index of their set.
 
     Small sets use each shingle as a block of its own.  Larger ones have so many more
-    blocks with bits than differences that a shortage has a chance below 1e-15.
+    blocks with bits than differences that a shortage has a chance below 1e-15.  All sets
+    of a size band are handled at once.
     """
-    n = len(shingles)
-    band = n.bit_length() - 1
-    keys = []
-    for b in (band, band - 1) if n < 1.25 * (1 << band) and band else (band,):
-        if b < SINGLE_BAND:
-            keys.append(np.sort(mix(shingles + np.uint64(b + 1)))[:n // 4 + 1])
-            continue
-        blocks = np.uint64((1 << b) if b < 8 else int(0.8 * (1 << b)))
-        bits = _parity(shingles % (blocks * BLOCK_BITS))
-        block = bits // BLOCK_BITS
-        starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-        hashes = np.bitwise_xor.reduceat(mix(bits + np.uint64(b << 50)), starts)
-        fullest = np.lexsort((hashes, -np.diff(np.append(starts, len(bits)))))
-        keys.append(hashes[fullest[:n // 4 + 1]])
-    return np.concatenate(keys)
+    sizes = np.array([len(s) for s in sets], np.int64)
+    bands = np.frexp(sizes)[1] - 1
+    low = np.where((sizes < 1.25 * 2.0 ** bands) & (bands > 0), bands - 1, bands)
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for band in np.unique(np.concatenate([bands, low])).tolist():
+        chosen = np.flatnonzero((bands == band) | (low == band))
+        # The number of a set goes before its places, which leaves room for so many sets.
+        at_once = 1 << max(31 - band, 0)
+        for at in range(0, len(chosen), at_once):
+            own = chosen[at:at + at_once]
+            shingles, owner = np.concatenate([sets[i] for i in own]), np.repeat(np.arange(len(own)), sizes[own])
+            if band < SINGLE_BAND:
+                hashes = mix(shingles + np.uint64(band + 1))
+                order = np.lexsort((hashes, owner))
+            else:
+                blocks = np.uint64((1 << band) if band < 8 else int(0.8 * (1 << band)))
+                width = blocks * BLOCK_BITS
+                bits = _parity(shingles % width + owner.astype(np.uint64) * width)
+                block = bits // BLOCK_BITS
+                starts = _firsts(block)
+                hashes = np.bitwise_xor.reduceat(mix(bits % width + np.uint64(band << 50)), starts)
+                owner = (block[starts] // blocks).astype(np.int64)
+                order = np.lexsort((hashes, -np.diff(np.append(starts, len(bits))), owner))
+            hashes, owner = hashes[order], owner[order]
+            rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+            used = rank < sizes[own][owner] // 4 + 1
+            keys.append(hashes[used])
+            owners.append(own[owner[used]])
+    return np.concatenate(keys), np.concatenate(owners)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """The short sketch as 64-bit words; its width is a power of two that follows the set's size."""
     width = min(max(1 << len(shingles).bit_length(), SKETCH_BITS[0]), SKETCH_BITS[1])
-    bits = np.zeros(width, np.uint8)
-    bits[_parity((shingles >> np.uint64(40)) % np.uint64(width)).astype(np.int64)] = 1
-    return np.packbits(bits).view(np.uint64)
+    toggled = np.bincount(((shingles >> np.uint64(40)) % np.uint64(width)).astype(np.int64), minlength=width)
+    return np.packbits(toggled % 2 == 1).view(np.uint64)
 
 
 def _fold(words: np.ndarray, length: int) -> np.ndarray:
@@ -108,18 +129,23 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
-            sizes, names, keys, sketches = [], [], [], []
-            for shingles in shingle_sets(part.column("text")):
-                sizes.append(len(shingles))
-                name = _name(shingles) if len(shingles) else None
-                new = name is not None and name not in seen
-                seen.add(name)
-                names.append(name)
-                keys.append(block_keys(shingles).view(np.int64) if new else [])
-                sketches.append(sketch(shingles).tobytes() if new else None)
+            sets = list(shingle_sets(part.column("text")))
+            names = [_name(s) if len(s) else None for s in sets]
+            new = []
+            for i, name in enumerate(names):
+                if name is not None and name not in seen:
+                    seen.add(name)
+                    new.append(i)
+            keys, owners = block_keys([sets[i] for i in new])
+            order, counts = np.argsort(owners, kind="stable"), np.zeros(len(sets) + 1, np.int64)
+            counts[np.array(new, np.int64) + 1] = np.bincount(owners, minlength=len(new))
+            sketches: list[bytes | None] = [None] * len(sets)
+            for i in new:
+                sketches[i] = sketch(sets[i]).tobytes()
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                [part.column("doc"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(keys[order].view(np.int64))),
+                 pa.array(sketches, pa.binary())],
                 ["doc", "n", "name", "keys", "sketch"])
 
 
