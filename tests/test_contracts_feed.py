@@ -41,6 +41,7 @@ def test_dictionary_rules(spark):
     assert _current(spark, [FULL, lot("75")])["C0"]["lot_size_t"] == 75.0
     assert _current(spark, [FULL, lot(True)])["C0"]["lot_size_t"] == 50.0
     assert _current(spark, [delete]) == {}
+    assert _current(spark, [FULL, '{"contractId": "C0", "lotSizeT": 5, "note": 1, "note": 2, "lotSizeT": 8}'])["C0"]["lot_size_t"] == 8.0
     assert _current(spark, [json.dumps({"contractId": "C0", "commodity": None})])["C0"]["commodity"] == "None"
 
 

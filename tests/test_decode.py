@@ -55,6 +55,8 @@ CASES = [
     ("missing price", _variant(price=KeyError)),
     ("missing session", _variant(session=KeyError)),
     ("extra keys", _variant(src="gw-0", comment="żółć " * 50)),
+    ("repeated extra key", _variant(src="gw-0").replace('"src"', '"src": "gw-1", "src"')),
+    ("repeated price", _variant().replace('"price"', '"price": "n/a", "price"')),
     ("truncated", _variant()[:40]),
     ("array", "[1, 2]"),
     ("string", '"tick"'),
@@ -95,6 +97,7 @@ def test_expected_values(case_frame):
     assert got[names["null flag"]]["flash_crash"] is False
     assert got[names["null session"]]["session"] == "None"
     assert names["numeric time"] not in got
+    assert got[names["repeated extra key"]]["price"] == got[names["repeated price"]]["price"] == 210.25
 
 
 def test_quarantine_complements_ticks(case_frame):
