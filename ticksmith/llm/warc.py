@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.llm.workers import prepare
@@ -20,7 +20,7 @@ RECORDS_PER_FILE = 4000
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 
 _RECORD = "id string, type string, uri string, digest string, refers string, segment int, total long, block binary"
-_PAGE = "id string, record_type string, uri string, refers string, payload_bytes long, payload_digest string, payload binary"
+_PAGE = "id string, record_type string, uri string, refers string, payload_bytes long, payload_digest string, payload binary, copies long"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -53,27 +53,32 @@ def _head(fields: list[tuple[str, object]]) -> bytes:
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields if v is not None) + "\r\n").encode()
 
 
-def records(key: str, url: str | None, payload: bytes, refers: str | None, date: str, segment_bytes: int,
+def _name(key: str | None, digest: str) -> str:
+    return f"urn:page:{key or ''}:{digest}"
+
+
+def records(key: str | None, url: str | None, payload: bytes, refers: str | None, date: str, segment_bytes: int,
             chunk_bytes: int = 16_384) -> Iterator[bytes]:
     """The records of one page without their closing line ends: a revisit, or a response and its continuations."""
-    name, uri = f"<urn:page:{key}>", quote(url or "urn:none", safe=":/?#[]@!$&'()*+,;=%~")
-    common = [("WARC-Date", date), ("WARC-Target-URI", uri), ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}")]
+    digest, uri = payload_digest(payload), quote(url or "urn:none", safe=":/?#[]@!$&'()*+,;=%~")
+    name = _name(key, digest)
+    common = [("WARC-Date", date), ("WARC-Target-URI", uri), ("WARC-Payload-Digest", f"sha1:{digest}")]
     if refers is not None:
         block = HTTP_HEAD + b"Content-Length: %d\r\n\r\n" % len(payload)
-        yield _head([("WARC-Type", "revisit"), ("WARC-Record-ID", name), *common,
-                     ("WARC-Refers-To", f"<urn:page:{refers}>"),
+        yield _head([("WARC-Type", "revisit"), ("WARC-Record-ID", f"<{name}>"), *common,
+                     ("WARC-Refers-To", f"<{_name(refers, digest)}>"),
                      ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
                      ("Content-Type", "application/http;msgtype=response"), ("Content-Length", len(block))]) + block
         return
     block = HTTP_HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload, chunk_bytes)
     parts = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
     several = len(parts) > 1
-    yield _head([("WARC-Type", "response"), ("WARC-Record-ID", name), *common,
+    yield _head([("WARC-Type", "response"), ("WARC-Record-ID", f"<{name}>"), *common,
                  ("Content-Type", "application/http;msgtype=response"),
                  ("WARC-Segment-Number", 1 if several else None), ("Content-Length", len(parts[0]))]) + parts[0]
     for i, part in enumerate(parts[1:], 2):
-        yield _head([("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:page:{key}:{i}>"), ("WARC-Date", date),
-                     ("WARC-Target-URI", uri), ("WARC-Segment-Origin-ID", name), ("WARC-Segment-Number", i),
+        yield _head([("WARC-Type", "continuation"), ("WARC-Record-ID", f"<{name}:{i}>"), ("WARC-Date", date),
+                     ("WARC-Target-URI", uri), ("WARC-Segment-Origin-ID", f"<{name}>"), ("WARC-Segment-Number", i),
                      ("WARC-Segment-Total-Length", len(block) if i == len(parts) else None),
                      ("Content-Length", len(part))]) + part
 
@@ -83,17 +88,20 @@ def write(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", p
     """Write one response or revisit record for each page to compressed archives under ``path``.
 
     Of pages with equal payloads of at least ``revisit_from`` bytes, the one with the
-    smallest key is a response and the others revisit it.  A null payload is empty, a
-    null address is written as ``urn:none``.  Blocks over ``segment_bytes`` are
+    smallest key is a response and the others revisit it.  Every row gives a record: rows that repeat
+    key and payload give equal ones, and pages without a key revisit those that have one.  A null payload
+    is empty, a null address is written as ``urn:none``.  Blocks over ``segment_bytes`` are
     written as several records.  Spark's text writer stores the archives, so ``path``
     may lie in any store that Spark reaches.
     """
     prepare(pages.sparkSession)
     pages = pages.select(F.col(key).alias("key"), F.col(url).alias("url"),
                          F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload"))
-    digests = pages.where(F.length("payload") >= revisit_from).select("key", F.sha1("payload").alias("digest"))
+    pages = pages.withColumn("digest", F.sha1("payload"))
+    digests = pages.where(F.length("payload") >= revisit_from).groupBy("digest", "key").agg(F.lit(1).alias("one"))
     firsts = digests.groupBy("digest").agg(F.min("key").alias("refers"), F.count("*").alias("n")).where("n > 1")
-    repeats = digests.join(firsts, "digest").where("key <> refers").select("key", "refers")
+    repeats = (digests.join(firsts, "digest").where("NOT key <=> refers")
+               .select(F.col("digest").alias("_digest"), F.col("key").alias("_key"), "refers"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +109,7 @@ def write(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", p
             made = [r for k, u, p, first in rows for r in records(k, u, p, first, date, segment_bytes)]
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
 
-    (pages.join(repeats, "key", "left")
+    (pages.join(repeats, (F.col("digest") == F.col("_digest")) & F.col("key").eqNullSafe(F.col("_key")), "left")
      .select(F.col("key").cast("string"), "url", "payload", F.col("refers").cast("string"))
      .mapInArrow(encode, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE)
@@ -162,7 +170,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                yield from _rows((_page(r) for r in _parse(content.as_py()) if not r["segment"]), page_shape)
+                yield from _rows((_page(r) | {"copies": 1} for r in _parse(content.as_py()) if not r["segment"]), page_shape)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,22 +179,29 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _rows((_page(_assembled(r["parts"])) for r in batch.to_pylist()), page_shape)
+            yield from _rows((_page(_assembled(r["parts"])) | {"copies": r["parts"][0]["copies"]} for r in batch.to_pylist()), page_shape)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-    segments = (files.mapInArrow(parts, _RECORD).groupBy("id")
-                .agg(F.sort_array(F.collect_list(F.struct(
-                    "segment", "id", "type", "uri", "digest", "refers", "total", "block"))).alias("parts")))
-    pages = files.mapInArrow(whole, _PAGE).unionByName(segments.select("parts").mapInArrow(joined, _PAGE))
-    return pages.select(F.regexp_extract("id", "^<urn:page:(.*)>$", 1).alias("page_id"), "record_type", "uri",
-                        F.regexp_extract("refers", "^<urn:page:(.*)>$", 1).alias("refers_to"),
+    fields = ["segment", "id", "type", "uri", "digest", "refers", "total", "block"]
+    # Equal records are put together once and then repeated.
+    segments = (files.mapInArrow(parts, _RECORD).groupBy(*fields).agg(F.count("*").alias("copies")).groupBy("id")
+                .agg(F.sort_array(F.collect_list(F.struct(*fields, "copies"))).alias("parts")))
+    joint = segments.select("parts").mapInArrow(joined, _PAGE)
+    pages = files.mapInArrow(whole, _PAGE).unionByName(
+        joint.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("_copy"))
+
+    def page(name: str) -> Column:
+        return F.nullif(F.regexp_extract(name, "^<urn:page:(.*):[A-Z2-7]{32}>$", 1), F.lit(""))
+
+    return pages.select(page("id").alias("page_id"), "record_type", "uri", page("refers").alias("refers_to"),
                         "payload_bytes", "payload_digest", "payload")
 
 
 def _assembled(parts: list[dict]) -> dict:
     """One record from its segments, which must be complete."""
     block = b"".join(p["block"] for p in parts)
-    if [p["segment"] for p in parts] != list(range(1, len(parts) + 1)) or parts[-1]["total"] != len(block):
+    if ([p["segment"] for p in parts] != list(range(1, len(parts) + 1)) or parts[-1]["total"] != len(block)
+            or len({p["copies"] for p in parts}) > 1):
         raise ValueError(f"segments of {parts[0]['id']} are missing or have the wrong total length")
     return parts[0] | {"block": block}
 
