@@ -79,12 +79,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are known by a hash of key and text, so null and repeated keys are told apart.
     Texts without words have no near copies and count by the text itself.
     """
-    docs = _table(spark, data_dir, "documents").withColumn("row", F.xxhash64("doc_id", "text"))
-    groups = sketch_join.similar_groups(docs, key="row").where("component_id <> row").select("row", "component_id").distinct()
-    cluster = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.coalesce("component_id", "row")).otherwise(
+    docs = _table(spark, data_dir, "documents").withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = sketch_join.similar_groups(docs, key="_row").where("component_id <> _row").select(
+        "_row", F.col("component_id").alias("_near")).distinct()
+    cluster = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.coalesce("_near", "_row")).otherwise(
         F.xxhash64(F.coalesce("text", F.lit(""))))
-    return packing.pack(docs.join(broadcast_if_small(groups), "row", "left").withColumn("cluster", cluster),
-                        cluster="cluster")
+    return packing.pack(docs.join(broadcast_if_small(groups), "_row", "left").withColumn("_cluster", cluster),
+                        cluster="_cluster")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
