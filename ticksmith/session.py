@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC wall clock (trading days are computed
 # explicitly in Europe/Warsaw), adaptive execution for runtime join and skew
-# re-planning, JSON objects that repeat a key (the last value counts), and no web UI.
+# re-planning, JSON objects that repeat a key (the last value counts), streaming state
+# outside the JVM's heap (which keyed state with timers needs), and no web UI.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +20,7 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
     "spark.ui.enabled": "false",
 }
 
@@ -44,6 +47,7 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return spark
 
 

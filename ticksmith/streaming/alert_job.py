@@ -1,86 +1,98 @@
 """Streaming alerts: limit alerts and the stateful flash-crash detector.
 
-Limit alerts are stateless and published as soon as their batch is
-processed.  The detector keeps, per contract, the live flash times, pending
-expiry deadlines and the armed latch; it sees ticks in arrival order and uses
-the greatest event time of all earlier valid ticks as its watermark, so no
-tick is dropped for lateness and a late tick can still complete a pattern.
-
-Per batch the detector runs as a pandas function co-grouped by contract over
-the batch's flash ticks and the carried state; contracts without new ticks
-keep their state row untouched, and a state equal to the initial one is not
-stored, so state grows with the contracts that have recent flash ticks.
+Limit alerts are stateless.  The detector keeps, per contract, the live flash times, pending
+deadlines and the armed latch in Spark's state store.  It sees the ticks of a contract in arrival
+order, each stamped with the clock it met, so no tick is dropped for lateness and a late tick can
+still complete a pattern.
+
+Deadlines are applied when a contract's next flash tick arrives.  Once the last one has passed, no
+time is live and the latch is armed, as at the start; a timer then clears the contract's state.
 """
 
 from __future__ import annotations
 
 import os
+import sys
+from collections.abc import Iterator
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from ticksmith.operators.alerts import DETECTOR_SCHEMA, alert_payloads, detect_slice, limit_alerts
-from ticksmith.operators.decode import decode_ticks
-from ticksmith.operators.scan import broker_second, prior_max
-from ticksmith.session import ship_package
+from ticksmith.operators import alerts
+from ticksmith.operators.alerts import ALERT_COLUMNS, alert_payloads, detect_in_arrival_order, limit_alerts
 from ticksmith.sinks.topics import Publisher
+from ticksmith.streaming.stamping import LATENESS_MS
 from ticksmith.streaming.state import BatchTable
 
-CLOCK_SCHEMA = T.StructType([T.StructField("max_ts_ms", T.LongType())])
-LATENESS_MS = 30_000
 ALERT_TABLE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
     ("partition", T.IntegerType()), ("offset", T.LongType()), ("alert_type", T.StringType()),
     ("contract_id", T.StringType()), ("payload", T.StringType()))])
+PATTERN_SCHEMA = "partition int, offset bigint, contract_id string, window_start_ms bigint, " \
+                 "window_end_ms bigint, flash_count bigint"
+
+
+class FlashDetector(StatefulProcessor):
+    """One contract's detector.  A micro-batch's flash ticks of a contract are held in memory while
+    they are put in arrival order; the source's batch size bounds them."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.detector = handle.getValueState("detector", "live array<bigint>, pending array<bigint>, armed boolean")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        state = None
+        if self.detector.exists():
+            live, pending, armed = self.detector.get()
+            state = {"live": live, "pending": pending, "armed": armed}
+        ticks = pd.concat(list(rows)).sort_values(["timestamp", "partition", "offset"])
+        raised, state = detect_in_arrival_order(ticks, state=state)
+        self.detector.update((state["live"], state["pending"], state["armed"]))
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        self.handle.registerTimer(max(state["pending"]))
+        yield pd.DataFrame(raised, columns=ALERT_COLUMNS)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.detector.clear()
+        yield pd.DataFrame([], columns=ALERT_COLUMNS)
+
+    def close(self) -> None:
+        pass
+
+
+def pattern_alerts(stamped: DataFrame) -> DataFrame:
+    """Flash-crash patterns in a stream of stamped ticks."""
+    # Spark also loads the processor in a Python process beside the driver, which has no files that
+    # were added to the session; so the code travels with it.
+    for module in (alerts, sys.modules[__name__]):
+        cloudpickle.register_pickle_by_value(module)
+    # Without its event time, Spark has no ground to drop a tick as late.
+    flash = (stamped.withWatermark("ts", f"{LATENESS_MS} milliseconds").where("flash_crash")
+             .select("partition", "offset", "timestamp", "contract_id", "ts_ms", F.col("clock_ms").alias("g_ms")))
+    return flash.groupBy("contract_id").transformWithStateInPandas(
+        FlashDetector(), PATTERN_SCHEMA, outputMode="Append", timeMode="EventTime")
+
+
 class AlertStreamJob:
-    """Limit and flash-crash pattern alerts from a stream of tick records."""
+    """Limit and flash-crash pattern alerts from a stream of stamped ticks."""
 
     def __init__(self, spark: SparkSession, root: str, publish: Publisher | None = None):
-        self.spark = spark
         self.publish = publish
-        self.state = BatchTable(spark, os.path.join(root, "detector"), DETECTOR_SCHEMA)
-        self.clock = BatchTable(spark, os.path.join(root, "clock"), CLOCK_SCHEMA)
         self.alerts = BatchTable(spark, os.path.join(root, "alerts"), ALERT_TABLE_SCHEMA)
-        self._last: tuple[int, int | None] | None = None
-        ship_package(spark)
-
-    def process(self, records: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` body: records of one micro-batch."""
-        ticks = decode_ticks(records, keep_broker_time=True).persist()
-        try:
-            self.process_ticks(ticks, batch_id)
-        finally:
-            ticks.unpersist()
-
-    def process_ticks(self, ticks: DataFrame, batch_id: int) -> None:
-        """Advance with one batch of decoded ticks (broker time kept)."""
-        if self._last is not None and self._last[0] == batch_id - 1:
-            prev, clock_ms = self._last
-        else:
-            prev = self.clock.latest_id_before(batch_id)
-            clock_ms = self.clock.at(prev).first()["max_ts_ms"] if prev is not None else None
-        state = (self.state.at(prev) if prev is not None else None) or self.state.empty()
-        g = prior_max(ticks, "ts_ms", ["timestamp", "partition", "offset"], broker_second(), "_g")
-        g = g.withColumn("g_ms", F.greatest(F.lit(clock_ms).cast("bigint"), F.col("_g")))
-        flash = g.filter("flash_crash").select("partition", "offset", "contract_id", "ts_ms", "g_ms",
-                                               "timestamp")
-        mx = ticks.agg(F.max("ts_ms")).first()[0]
-        new_clock = max([v for v in (clock_ms, mx) if v is not None], default=None)
-        horizon = None if new_clock is None else new_clock - LATENESS_MS
-        steps = detect_slice(flash, state, horizon).persist()
-        pattern = steps.filter(F.col("kind") == "alert").select(
-            "partition", "offset", "contract_id", "window_start_ms", "window_end_ms", "flash_count")
-        alerts = alert_payloads(limit_alerts(ticks), pattern)
-        self.alerts.write(alerts, batch_id)
-        if self.publish is not None:
-            written = self.alerts.at(batch_id)
-            if written is not None:
-                self.publish(written.withColumnRenamed("payload", "value"), batch_id)
-        self.state.write(steps.filter(F.col("kind") == "state").select(*[f.name for f in DETECTOR_SCHEMA.fields]),
-                         batch_id)
-        self.clock.write(self.spark.createDataFrame([(new_clock,)], CLOCK_SCHEMA), batch_id)
-        steps.unpersist()
-        self._last = (batch_id, new_clock)
+
+    def raised(self, stamped: DataFrame) -> DataFrame:
+        """The stream of both kinds of alerts."""
+        return alert_payloads(limit_alerts(stamped), pattern_alerts(stamped))
+
+    def process(self, alerts: DataFrame, batch_id: int) -> None:
+        """The ``foreachBatch`` body over ``raised``: store the alerts and publish what was stored."""
+        written = self.alerts.write_once(alerts, batch_id)
+        if self.publish is not None and written is not None:
+            self.publish(written.withColumnRenamed("payload", "value"), batch_id)
 
     def alert_table(self) -> DataFrame:
         """Every alert raised so far, each once."""

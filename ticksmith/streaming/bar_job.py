@@ -1,14 +1,12 @@
 """Streaming minute bars with an exact per-record lateness rule.
 
-A valid tick is late, and ignored, when its minute window ends at or before
-``M - delay``, ``M`` being the greatest event time of valid ticks that arrived
-before it.  A bar is closed, written once and published once the clock
-passes its end; it is never revised.
+A valid tick is late, and ignored, when its minute window ends at or before ``M - 30 s``, ``M``
+being the greatest event time of valid ticks that arrived before it.  Stamped ticks carry ``M``, so
+lateness is a plain filter.  What remains is a windowed aggregate in append mode: open windows
+live in Spark's state store, and a bar is emitted once, when the watermark passes its end.
 
-Per batch: the clock of the previous batch plus a running maximum inside the
-batch (in arrival order) gives each tick's ``M``; on-time ticks are combined
-into partial bars, merged with the open bars carried from the previous batch,
-and split into closed bars (written) and open bars (carried).
+Spark's own late rule drops nothing more.  Its watermark comes from earlier micro-batches only, so
+for every tick it is at most ``M - 30 s``.
 """
 
 from __future__ import annotations
@@ -19,21 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticksmith.operators.bars import bar_key_json
-from ticksmith.operators.decode import decode_ticks
-from ticksmith.operators.scan import broker_second, prior_max
+from ticksmith.operators.bars import bar_key_json, bar_value_json
 from ticksmith.sinks.topics import Publisher
+from ticksmith.streaming.stamping import LATENESS_MS, is_late
 from ticksmith.streaming.state import BatchTable
 
-WATERMARK_DELAY_MS = 30_000
-MINUTE_MS = 60_000
-
-OPEN_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
-    ("contract_id", T.StringType()), ("session", T.StringType()), ("win_start", T.LongType()),
-    ("min_price", T.DoubleType()), ("max_price", T.DoubleType()), ("sum_lots", T.LongType()),
-    ("sum_spread", T.DoubleType()), ("tick_cnt", T.LongType()), ("flash_cnt", T.LongType()))])
-CLOCK_SCHEMA = T.StructType([T.StructField("max_ts_ms", T.LongType()),
-                             T.StructField("late_ticks", T.LongType())])
 BAR_TABLE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
     ("contract_id", T.StringType()), ("session_f", T.StringType()), ("win_start", T.LongType()),
     ("win_end", T.LongType()), ("min_price", T.DoubleType()), ("max_price", T.DoubleType()),
@@ -41,138 +29,35 @@ BAR_TABLE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
     ("flash_cnt", T.LongType()), ("key", T.StringType()), ("value", T.StringType()))])
 
 
-def with_lateness(ticks: DataFrame, prior_clock_ms: int | None, delay_ms: int) -> DataFrame:
-    """Adds ``m_ms`` (greatest earlier event time, carried clock included),
-    ``win_end`` and ``late``."""
-    g = prior_max(ticks, "ts_ms", ["timestamp", "partition", "offset"], broker_second(), "_g")
-    m = F.greatest(F.lit(prior_clock_ms).cast("bigint"), F.col("_g"))
-    win_end = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(MINUTE_MS)) + F.lit(MINUTE_MS)
-    return (g.withColumn("m_ms", m).withColumn("win_end", win_end)
-            .withColumn("late", F.coalesce(F.col("win_end") <= F.col("m_ms") - F.lit(delay_ms), F.lit(False)))
-            .drop("_g"))
-
-
-def _partials(ticks: DataFrame) -> DataFrame:
-    return (ticks.withColumn("win_start", F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(MINUTE_MS)))
-            .groupBy("contract_id", "session", "win_start")
+def windowed_bars(ticks: DataFrame) -> DataFrame:
+    """Bars of a stream of ticks, with their keyed message."""
+    bars = (ticks.withWatermark("ts", f"{LATENESS_MS} milliseconds")
+            .groupBy("contract_id", "session", F.window("ts", "1 minute").alias("w"))
             .agg(F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-                 F.sum("volume_lots").alias("sum_lots"), F.sum("spread").alias("sum_spread"),
-                 F.count(F.lit(1)).alias("tick_cnt"), F.count_if("flash_crash").alias("flash_cnt")))
-
-
-def _merge(a: DataFrame, b: DataFrame) -> DataFrame:
-    return (a.unionByName(b).groupBy("contract_id", "session", "win_start")
-            .agg(F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
-                 F.sum("sum_lots").alias("sum_lots"), F.sum("sum_spread").alias("sum_spread"),
-                 F.sum("tick_cnt").alias("tick_cnt"), F.sum("flash_cnt").alias("flash_cnt")))
-
-
-def _finish(partials: DataFrame) -> DataFrame:
-    """Closed partial bars as bar-table rows, with their keyed message."""
-    bars = partials.select(
-        "contract_id", F.col("session").alias("session_f"), "win_start",
-        (F.col("win_start") + F.lit(MINUTE_MS)).alias("win_end"), "min_price", "max_price", "sum_lots",
-        (F.col("sum_spread") / F.col("tick_cnt")).alias("avg_spread"), "tick_cnt", "flash_cnt")
-    value = F.to_json(F.struct(
-        F.col("contract_id").alias("contractId"), "session_f", "win_start", "win_end", "min_price",
-        "max_price", "sum_lots", "avg_spread", "tick_cnt", "flash_cnt"))
-    return (bars.withColumn("key", bar_key_json(F.col("contract_id"), F.col("session_f")))
-            .withColumn("value", value))
+                 F.sum("volume_lots").alias("sum_lots"), F.avg("spread").alias("avg_spread"),
+                 F.count(F.lit(1)).alias("tick_cnt"), F.count_if("flash_crash").alias("flash_cnt"))
+            .withColumns({"win_start": F.unix_millis("w.start"), "win_end": F.unix_millis("w.end")}))
+    return (bars.withColumns({"key": bar_key_json(F.col("contract_id"), F.col("session")), "value": bar_value_json()})
+            .withColumnRenamed("session", "session_f").select(BAR_TABLE_SCHEMA.names))
 
 
 class BarStreamJob:
-    """Minute bars from a stream of tick-topic records."""
+    """Minute bars from a stream of stamped ticks."""
 
-    def __init__(self, spark: SparkSession, root: str, publish: Publisher | None = None,
-                 delay_ms: int = WATERMARK_DELAY_MS):
-        self.spark = spark
-        self.root = root
-        self.delay_ms = delay_ms
+    def __init__(self, spark: SparkSession, root: str, publish: Publisher | None = None):
         self.publish = publish
-        self.open = BatchTable(spark, os.path.join(root, "open"), OPEN_SCHEMA)
-        self.clock = BatchTable(spark, os.path.join(root, "clock"), CLOCK_SCHEMA)
         self.bars = BatchTable(spark, os.path.join(root, "bars"), BAR_TABLE_SCHEMA)
-        # (batch id, clock) of the last batch this object completed; a new
-        # object (a restart) reads them from the clock table instead.
-        self._last: tuple[int, int | None] | None = None
-
-    @property
-    def bar_table_path(self) -> str:
-        """Folder of the bar table, partitioned by batch id."""
-        return self.bars.path
-
-    def _prior(self, batch_id: int):
-        """Clock and open bars left by the newest batch before ``batch_id``."""
-        if self._last is not None and self._last[0] == batch_id - 1:
-            prev, clock_ms = self._last
-        else:
-            prev = self.clock.latest_id_before(batch_id)
-            if prev is None:
-                return None, self.open.empty()
-            clock_ms = self.clock.at(prev).first()["max_ts_ms"]
-        opened = self.open.at(prev)
-        return clock_ms, opened if opened is not None else self.open.empty()
 
-    def process(self, records: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` body: records of one micro-batch."""
-        ticks = decode_ticks(records, keep_broker_time=True).persist()
-        try:
-            self.process_ticks(ticks, batch_id)
-        finally:
-            ticks.unpersist()
+    def closed(self, stamped: DataFrame) -> DataFrame:
+        """The stream of closed bars."""
+        return windowed_bars(stamped.where(~is_late()))
 
-    def process_ticks(self, ticks: DataFrame, batch_id: int) -> DataFrame:
-        """Advance with one batch of decoded ticks (broker time kept); returns
-        the bars closed by this batch."""
-        clock_ms, opened = self._prior(batch_id)
-        marked = with_lateness(ticks, clock_ms, self.delay_ms).persist()
-        stats = marked.agg(F.max("ts_ms").alias("mx"), F.count_if("late").alias("late")).first()
-        new_clock = max([v for v in (clock_ms, stats["mx"]) if v is not None], default=None)
-        # The batch's own rows lead, so the plan runs with the query's settings.
-        merged = _merge(_partials(marked.filter(~F.col("late"))), opened)
-        self._close(merged, new_clock, batch_id, stats["late"] or 0)
-        marked.unpersist()
-        return self.bars.at(batch_id) or self.bars.empty()
-
-    def _close(self, merged: DataFrame, new_clock: int | None, batch_id: int, late: int) -> None:
-        merged = merged.persist()
-        if new_clock is None:
-            closed, still_open = merged.limit(0), merged
-        else:
-            wm = new_clock - self.delay_ms
-            end = F.col("win_start") + F.lit(MINUTE_MS)
-            closed, still_open = merged.filter(end <= wm), merged.filter(end > wm)
-        bars = _finish(closed)
-        self.bars.write(bars, batch_id)
-        if self.publish is not None:
-            self.publish(self.bars.at(batch_id) or self.bars.empty(), batch_id)
-        self.open.write(still_open, batch_id)
-        self.clock.write(self.spark.createDataFrame([(new_clock, late)], CLOCK_SCHEMA), batch_id)
-        merged.unpersist()
-        self._last = (batch_id, new_clock)
-
-    def flush(self) -> DataFrame:
-        """End of a bounded input: close every open bar (final watermark);
-        returns the bars it closed."""
-        last = self.clock.latest_id_before()
-        if last is None:
-            return self.bars.empty()
-        opened = self.open.at(last)
-        if opened is None:
-            return self.bars.empty()
-        clock = self.clock.at(last).first()
-        flush_id = last + 1
-        self.bars.write(_finish(opened), flush_id)
-        if self.publish is not None:
-            self.publish(self.bars.at(flush_id) or self.bars.empty(), flush_id)
-        self.open.write(opened.limit(0), flush_id)
-        self.clock.write(self.spark.createDataFrame([(clock["max_ts_ms"], 0)], CLOCK_SCHEMA), flush_id)
-        return self.bars.at(flush_id) or self.bars.empty()
+    def process(self, bars: DataFrame, batch_id: int) -> None:
+        """The ``foreachBatch`` body over ``closed``: store the bars and publish what was stored."""
+        written = self.bars.write_once(bars, batch_id)
+        if self.publish is not None and written is not None:
+            self.publish(written, batch_id)
 
     def bar_table(self) -> DataFrame:
         """Every closed bar written so far, each once."""
         return self.bars.all_rows()
-
-    def late_count(self) -> int:
-        """Valid ticks dropped as late so far."""
-        return self.clock.all_rows().agg(F.sum("late_ticks")).first()[0] or 0

@@ -1,48 +1,61 @@
 """The whole deployment: two feeds in, three outputs out.
 
-The dictionary changelog runs as its own query (its own topic).  The tick
-topic runs as one query whose micro-batches are decoded once and then feed
-the bar job (bar table and bar messages), the alert job (alert topic) and,
-with the bars the batch closed, the report job (daily report upsert).
+The dictionary's topic and the tick topic are each read by one query.  The tick query decodes each
+record once and stores it stamped with the clock; bars and alerts are streams over that table, and
+the report follows the bar table.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from ticksmith.operators.decode import decode_ticks
 from ticksmith.sinks.topics import Publisher
+from ticksmith.streaming import runner
 from ticksmith.streaming.alert_job import AlertStreamJob
 from ticksmith.streaming.bar_job import BarStreamJob
-from ticksmith.streaming.contract_job import ChangelogStreamJob
+from ticksmith.streaming.contract_job import ChangelogStreamJob, ReadTimes
 from ticksmith.streaming.report_job import ReportStreamJob
+from ticksmith.streaming.stamping import StampedTicks
+
+
+class Follower(NamedTuple):
+    """A query over a table that another query writes."""
+    name: str
+    stream: Callable[[], DataFrame]
+    process: Callable[[DataFrame, int], None]
 
 
 class TickJob:
-    def __init__(self, spark: SparkSession, root: str, report_target,
+    """All jobs of a deployment, with their tables under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, report_target=None,
                  bar_publisher: Publisher | None = None, alert_publisher: Publisher | None = None):
         self.spark = spark
         self.changelog = ChangelogStreamJob(spark, os.path.join(root, "dictionary"))
+        self.ticks = StampedTicks(spark, os.path.join(root, "ticks"))
         self.bars = BarStreamJob(spark, os.path.join(root, "bars"), bar_publisher)
         self.alerts = AlertStreamJob(spark, os.path.join(root, "alerts"), alert_publisher)
-        self.report = ReportStreamJob(spark, os.path.join(root, "report"),
-                                      self.changelog.changelog_table, report_target)
-
-    def process_ticks(self, records: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` body of the tick query."""
-        ticks = decode_ticks(records, keep_broker_time=True).persist()
-        try:
-            closed = self.bars.process_ticks(ticks, batch_id)
-            self.alerts.process_ticks(ticks, batch_id)
-            self.report.process(closed.drop("key", "value"), batch_id)
-        finally:
-            ticks.unpersist()
-
-    def finish(self) -> None:
-        """End of a bounded replay: close the remaining bars and report them."""
-        last = self.bars.clock.latest_id_before()
-        closed = self.bars.flush()
-        if last is not None:
-            self.report.process(closed.drop("key", "value"), last + 1)
+        self.report = ReportStreamJob(spark, os.path.join(root, "report"), self.bars.bars, self.changelog,
+                                      report_target)
+
+    def followers(self) -> dict[str, Follower]:
+        """The queries behind the tick query, in the order in which data passes them."""
+        return {f.name: f for f in (
+            Follower("bars", lambda: self.bars.closed(self.ticks.stream()), self.bars.process),
+            Follower("alerts", lambda: self.alerts.raised(self.ticks.stream()), self.alerts.process),
+            Follower("report", self.bars.bars.stream, self.report.process))}
+
+    def start(self, contracts: DataFrame, ticks: DataFrame, checkpoints: str, **options) -> list[StreamingQuery]:
+        """Start every query over the two topics; ``options`` go to ``runner.start``."""
+        def begin(name: str, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> StreamingQuery:
+            return runner.start(stream, process, os.path.join(checkpoints, name), dedupe=False, **options)
+
+        dictionary = begin("dictionary", contracts, self.changelog.process)
+        self.spark.streams.addListener(ReadTimes(dictionary.id, self.changelog))
+        return [dictionary, begin("ticks", ticks, self.ticks.process),
+                *[begin(f.name, f.stream(), f.process) for f in self.followers().values()]]

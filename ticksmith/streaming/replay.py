@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ticksmith.session import materialize
 from ticksmith.sources import FEED_SCHEMA
 from ticksmith.streaming import runner
+from ticksmith.streaming.deployment import Follower
 
 LEAST_CHUNKS = 8
 CHUNK_RECORDS = 20_000_000
@@ -61,20 +62,34 @@ def run(records: DataFrame, process: Callable[[DataFrame, int], None], checkpoin
     return bool(stopped)
 
 
-def arriving(feed: DataFrame, source: str) -> Iterator[DataFrame]:
-    """Append chunk after chunk to the ``source`` folder; after each, give the stream over it."""
+def arriving(feed: DataFrame, source: str) -> Iterator[tuple[DataFrame, bool]]:
+    """Append chunk after chunk to the ``source`` folder; after each, give the stream over it and
+    whether the chunk was the last."""
     n_chunks = max(LEAST_CHUNKS, math.ceil(feed.count() / CHUNK_RECORDS))
     chunks = materialize(chunk_ids(feed, n_chunks))
     for i in range(n_chunks):
         chunks.filter(F.col("_chunk") == i).drop("_chunk").write.mode("append").parquet(source)
-        yield feed.sparkSession.readStream.schema(FEED_SCHEMA).parquet(source)
+        yield feed.sparkSession.readStream.schema(FEED_SCHEMA).parquet(source), i == n_chunks - 1
 
 
 def replay(feed: DataFrame, process: Callable[[DataFrame, int], None], folder: str, name: str,
-           restart: bool = False) -> None:
-    """Run ``process`` over the whole dump; ``restart`` stops it once, after some batches."""
-    stop_batch, stopped = LEAST_CHUNKS // 2 if restart else None, False
-    for records in arriving(feed, os.path.join(folder, f"{name}_source")):
-        stopped |= run(records, process, os.path.join(folder, f"{name}_checkpoint"), None if stopped else stop_batch)
-    if restart and not stopped:
-        raise RuntimeError("the job was to be stopped but was not")
+           followers: Sequence[Follower] = (), restart: bool = False, finish: Callable[[], None] | None = None) -> None:
+    """Run ``process`` over the whole dump and, after each chunk, the queries that follow it.
+
+    ``finish`` runs when the last chunk has been processed and before it is followed.  ``restart``
+    stops every query once, after some batches.
+    """
+    stopped = dict.fromkeys([name, *[f.name for f in followers]], False)
+
+    def go(query: str, stream: DataFrame, body: Callable[[DataFrame, int], None], dedupe: bool) -> None:
+        stop_batch = LEAST_CHUNKS // 2 if restart and not stopped[query] else None
+        stopped[query] |= run(stream, body, os.path.join(folder, f"{query}_checkpoint"), stop_batch, dedupe)
+
+    for records, is_last in arriving(feed, os.path.join(folder, f"{name}_source")):
+        go(name, records, process, True)
+        if is_last and finish is not None:
+            finish()
+        for f in followers:
+            go(f.name, f.stream(), f.process, False)
+    if restart and not all(stopped.values()):
+        raise RuntimeError(f"not every query was stopped: {stopped}")

@@ -1,23 +1,21 @@
-"""Streaming daily report: enrich closed bars, recompute touched keys, upsert.
+"""Streaming daily report: enrich closed bars, recompute touched days, upsert.
 
-Per batch of closed bars:
+Bars are enriched with the dictionary as it stood ``delay`` after their window end, so a bar waits
+until the dictionary's topic has been read up to that time.  Nothing is copied while bars wait: bars
+close in the order of their window ends, so one time per step says which of the bar table are done.
 
-1. the bars are enriched with the dictionary as it stood ``delay`` after each
-   bar's window end (broker time), and written once to the enriched-bar
-   table, partitioned by trading day; a replayed batch reuses what it wrote,
-   so a dictionary change between attempts cannot rewrite history;
-2. the report of every trading day the batch touched is recomputed from all
-   enriched bars of those days (partition pruning keeps this to the touched
-   days), so values are totals, never increments added to stored values;
-3. the recomputed rows replace their keys in the report table.
+Per step:
+
+1. the times between which bars are taken are stored first, so a replayed step takes the same bars;
+2. these bars are enriched and stored, partitioned by trading day;
+3. the report of each day that the step touched is recomputed from all enriched bars of that day, so
+   values are totals, never increments; its rows replace their keys in the report table.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,51 +23,56 @@ from pyspark.sql import types as T
 from ticksmith.operators.bars import with_bar_day
 from ticksmith.operators.enrich import ENRICH_DELAY_MS, ENRICHED_COLUMNS, enrich_bars_asof
 from ticksmith.operators.report import daily_report
+from ticksmith.streaming.contract_job import ChangelogStreamJob
 from ticksmith.streaming.state import BatchTable
 
-DONE_SCHEMA = T.StructType([T.StructField("bars", T.LongType())])
+# Bars with a window end up to ``until_ms`` are reported; ``first_batch`` is the first batch of the
+# bar table that may hold later ones.
+STEP_SCHEMA = T.StructType([T.StructField("until_ms", T.LongType()), T.StructField("first_batch", T.LongType())])
 
 
 class ReportStreamJob:
-    """``changes`` returns the current changelog table (decoded records);
-    ``target`` is a report table with ``upsert(rows, batch_id)``."""
+    """Keeps ``target``, a report table with ``upsert(rows, batch_id)``, up to date with ``bars``."""
 
-    def __init__(self, spark: SparkSession, root: str, changes: Callable[[], DataFrame], target,
+    def __init__(self, spark: SparkSession, root: str, bars: BatchTable, changelog: ChangelogStreamJob, target,
                  delay_ms: int = ENRICH_DELAY_MS):
         self.spark = spark
-        self.changes = changes
+        self.bars = bars
+        self.changelog = changelog
         self.target = target
         self.delay_ms = delay_ms
         self.enriched_path = os.path.join(root, "enriched")
-        self.done = BatchTable(spark, os.path.join(root, "enriched_done"), DONE_SCHEMA)
-
-    def _enriched_of(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return (spark.read.parquet(self.enriched_path)
-                .filter(F.col("batch_id") == batch_id).drop("batch_id"))
+        self.steps = BatchTable(spark, os.path.join(root, "steps"), STEP_SCHEMA)
 
-    def _all_enriched(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.enriched_path).drop("batch_id")
-        except AnalysisException:
-            return None
+    def _next_step(self, done_ms: int, first_batch: int) -> tuple[int, int]:
+        """How far the closed bars and the dictionary allow to go."""
+        known = self.changelog.read_until_ms
+        closed = self.bars.read_with_ids()
+        if known is None or closed is None:
+            return done_ms, first_batch
+        ends = dict(closed.where(F.col("batch_id") >= first_batch).groupBy("batch_id").agg(F.max("win_end")).collect())
+        until = max(done_ms, min(max(ends.values(), default=done_ms), known - self.delay_ms))
+        waiting = [batch for batch, end in ends.items() if end > until]
+        return until, min(waiting, default=max(ends, default=first_batch - 1) + 1)
 
-    def process(self, bars: DataFrame, batch_id: int) -> None:
-        """``bars`` are closed bars with the ten bar fields (``session_f``).
-        Reads use the batch's session, so the query's settings apply."""
-        spark = bars.sparkSession
-        if self.done.at(batch_id) is None:
-            bars = bars.withColumnRenamed("session_f", "session")
-            enriched = with_bar_day(enrich_bars_asof(bars, self.changes(), self.delay_ms))
-            (enriched.select(*ENRICHED_COLUMNS, "day").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day", "batch_id").parquet(self.enriched_path))
-            n = spark.read.parquet(self.enriched_path).filter(F.col("batch_id") == batch_id).count()
-            self.done.write(self.spark.createDataFrame([(n,)], DONE_SCHEMA), batch_id)
-        batch_rows = self._all_enriched(spark)
-        if batch_rows is None:
-            return
-        days = [r["day"] for r in self._enriched_of(spark, batch_id).select("day").distinct().collect()]
-        if not days:
+    def process(self, closed: DataFrame, batch_id: int) -> None:
+        """The ``foreachBatch`` body over the stream of the bar table, whose batches set the pace."""
+        last = self.steps.latest_id(before=batch_id)
+        done_ms, first_batch = (-1 << 62, 0) if last is None else self.steps.at(last).first()
+        step = self.steps.at(batch_id)
+        if step is None:
+            step = self.steps.write_once(
+                self.spark.createDataFrame([self._next_step(done_ms, first_batch)], STEP_SCHEMA), batch_id)
+        until_ms = step.first()["until_ms"]
+        if until_ms == done_ms:
             return
-        touched = batch_rows.filter(F.col("day").isin(days)).drop("day")
-        self.target.upsert(daily_report(touched), batch_id)
+        bars = (self.bars.read_with_ids().where(F.col("batch_id") >= first_batch)
+                .where((F.col("win_end") > done_ms) & (F.col("win_end") <= until_ms))
+                .drop("batch_id", "key", "value").withColumnRenamed("session_f", "session"))
+        enriched = with_bar_day(enrich_bars_asof(bars, self.changelog.changelog_table(), self.delay_ms))
+        (enriched.select(*ENRICHED_COLUMNS, "day").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(self.enriched_path))
+        stored = self.spark.read.parquet(self.enriched_path)
+        days = [r["day"] for r in stored.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        self.target.upsert(daily_report(stored.where(F.col("day").isin(days)).drop("day", "batch_id")), batch_id)

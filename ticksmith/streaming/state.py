@@ -1,10 +1,9 @@
-"""Per-batch versioned tables for micro-batch state and outputs.
+"""Output tables of streaming jobs, written once per micro-batch and readable as streams.
 
-A table is a Parquet folder partitioned by ``batch_id``.  Writing batch ``N``
-overwrites only partition ``N`` (dynamic partition overwrite), so the write is
-idempotent; reading the state before batch ``N`` takes the newest partition
-below ``N``.  Paths may be on any Hadoop file system: listing is left to
-Spark's partition discovery.
+A table is a Parquet folder partitioned by ``batch_id``.  Spark commits a batch by renaming its
+whole partition into place, so where the file system renames folders atomically, readers see all
+of a batch or none of it.  A batch that is there is not written again: a replay after a failure
+leaves it as readers may already have seen it.
 """
 
 from __future__ import annotations
@@ -24,12 +23,11 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._with_id = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
 
     def read_with_ids(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(
-                T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-            ).parquet(self.path)
+            return self.spark.read.schema(self._with_id).parquet(self.path)
         except AnalysisException:
             return None
 
@@ -39,22 +37,21 @@ class BatchTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
 
-    def latest_id_before(self, batch_id: int | None = None) -> int | None:
-        """The newest batch id written below ``batch_id`` (any, if None)."""
+    def write_once(self, df: DataFrame, batch_id: int) -> DataFrame | None:
+        """Write the batch unless it is there; returns its rows, None if it has none."""
+        if self.at(batch_id) is None:
+            self.write(df, batch_id)
+        return self.at(batch_id)
+
+    def latest_id(self, before: int | None = None) -> int | None:
+        """The newest batch id, or the newest one below ``before``."""
         df = self.read_with_ids()
         if df is None:
             return None
-        if batch_id is not None:
-            df = df.filter(F.col("batch_id") < batch_id)
+        if before is not None:
+            df = df.filter(F.col("batch_id") < before)
         return df.agg(F.max("batch_id")).first()[0]
 
-    def latest_before(self, batch_id: int) -> DataFrame:
-        """Rows of the newest batch below ``batch_id``; empty if none."""
-        prev = self.latest_id_before(batch_id)
-        if prev is None:
-            return self.empty()
-        return self.read_with_ids().filter(F.col("batch_id") == prev).drop("batch_id")
-
     def at(self, batch_id: int) -> DataFrame | None:
         """Rows written by ``batch_id``; None if that batch wrote none."""
         try:
@@ -66,5 +63,11 @@ class BatchTable:
         df = self.read_with_ids()
         return self.empty() if df is None else df.drop("batch_id")
 
+    def stream(self) -> DataFrame:
+        """The table as a stream of whole batches."""
+        if self.read_with_ids() is None:
+            self.write(self.empty(), 0)
+        return self.spark.readStream.schema(self._with_id).parquet(self.path).drop("batch_id")
+
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
