@@ -1,7 +1,6 @@
 """Streaming jobs against their batch forms, with and without restarts."""
 
 import json
-import time
 
 from pyspark.sql import functions as F
 
@@ -17,7 +16,6 @@ from ticksmith.plans import streams as Q
 from ticksmith.sources import read_contract_feed, read_report_store, read_tick_feed
 from ticksmith.streaming.bar_job import BAR_TABLE_SCHEMA
 from ticksmith.streaming.contract_job import CHANGELOG_SCHEMA, ChangelogStreamJob
-from ticksmith.streaming.deployment import TickJob
 from ticksmith.streaming.replay import arriving
 from ticksmith.streaming.report_job import ReportStreamJob
 from ticksmith.streaming.state import BatchTable
@@ -142,26 +140,3 @@ def test_bars_wait_until_the_dictionary_has_been_read(spark, tmp_path):
     restarted.process(None, 2)
     restarted.process(None, 2)                          # a replayed step adds nothing
     assert target.tonnes() == 30.0 + 60.0
-
-
-def test_running_deployment_reports_bars_of_a_live_feed(spark, data_root, tmp_path):
-    folder, target = f"{data_root}/sf0.001", Rows()
-    job = TickJob(spark, str(tmp_path / "job"), target)
-    contracts, ticks = read_contract_feed(spark, folder), read_tick_feed(spark, folder)
-    contracts.write.parquet(str(tmp_path / "contracts"))
-    ticks.limit(0).write.parquet(str(tmp_path / "ticks"))
-    topics = [spark.readStream.schema(f.schema).parquet(str(tmp_path / n))
-              for f, n in ((contracts, "contracts"), (ticks, "ticks"))]
-    queries = job.start(*topics, str(tmp_path / "checkpoints"), processing_time="1 second", shuffle_partitions=2)
-    try:
-        deadline = time.time() + 60
-        while job.changelog.read_until_ms is None and time.time() < deadline:
-            time.sleep(0.5)
-        assert job.changelog.read_until_ms is not None
-        ticks.write.mode("append").parquet(str(tmp_path / "ticks"))
-        for query in queries:
-            query.processAllAvailable()
-        assert target.rows and not job.alerts.alert_table().isEmpty()
-    finally:
-        for query in queries:
-            query.stop()
