@@ -1,9 +1,6 @@
 """Streaming jobs over the tick topic and the dictionary changelog.
 
-Each job is a Structured Streaming query whose ``foreachBatch`` runs the same
-DataFrame operators as the batch jobs.  State that must follow arrival order
-exactly (the event-time clock, open bars, detector state) is kept in tables
-keyed by batch id: batch ``N`` reads the state of the last batch before it and
-overwrites its own outputs, so a replayed batch rewrites the same rows and a
-restart from the checkpoint neither loses nor repeats anything.
+One query stamps each tick with the event-time clock; bars and alerts are streams over its table,
+with their state in Spark's state store.  Output tables are written once per micro-batch, so a
+restart from the checkpoint neither loses nor repeats rows.
 """

@@ -12,8 +12,6 @@ A micro-batch is one partition of the table, which readers see as a whole or not
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
