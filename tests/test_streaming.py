@@ -3,6 +3,7 @@
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticksmith.operators import alerts as AL
 from ticksmith.operators import bars as B
@@ -16,7 +17,7 @@ from ticksmith.plans import streams as Q
 from ticksmith.sources import read_contract_feed, read_report_store, read_tick_feed
 from ticksmith.streaming.bar_job import BAR_TABLE_SCHEMA
 from ticksmith.streaming.contract_job import CHANGELOG_SCHEMA, ChangelogStreamJob
-from ticksmith.streaming.replay import arriving
+from ticksmith.streaming.replay import arriving, run
 from ticksmith.streaming.report_job import ReportStreamJob
 from ticksmith.streaming.state import BatchTable
 from ticksmith.streaming.watermarked import start_to_table, watermarked_bars
@@ -99,6 +100,19 @@ def test_watermarked_bars_agree_with_batch_bars(spark, sf001, tmp_path):
         assert 0 < r["tick_cnt"] <= batch_bars[(r["contract_id"], r["session_f"], r["win_start"])]
 
 
+def test_a_stateful_stream_restarts_after_a_batch_was_written(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "seen"), T.StructType([T.StructField("id", T.LongType())]))
+
+    def arrive(first, stop_batch=None):
+        spark.range(first, first + 3).write.mode("append").parquet(str(tmp_path / "src"))
+        stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "src")).dropDuplicates(["id"])
+        return run(stream, table.write_once, str(tmp_path / "ckpt"), stop_batch, dedupe=False)
+
+    assert arrive(0, stop_batch=0)
+    arrive(2)
+    assert sorted(r["id"] for r in table.all_rows().collect()) == [0, 1, 2, 3, 4]
+
+
 class Rows:
     """A report table in memory."""
 

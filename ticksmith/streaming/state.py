@@ -3,7 +3,8 @@
 A table is a Parquet folder partitioned by ``batch_id``.  Spark commits a batch by renaming its
 whole partition into place, so where the file system renames folders atomically, readers see all
 of a batch or none of it.  A batch that is there is not written again: a replay after a failure
-leaves it as readers may already have seen it.
+leaves it as readers may already have seen it.  It is still computed, since Spark saves the state of
+a stateful stream while it computes the batch.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ class BatchTable:
         """Write the batch unless it is there; returns its rows, None if it has none."""
         if self.at(batch_id) is None:
             self.write(df, batch_id)
+        else:
+            df.write.format("noop").mode("overwrite").save()
         return self.at(batch_id)
 
     def latest_id(self, before: int | None = None) -> int | None:
