@@ -20,6 +20,13 @@ def test_archive_ingest_routes_every_record_once(spark, sf001, tmp_path):
     assert ticks.filter(F.col("day") != F.to_date(F.from_utc_timestamp("ts", "Europe/Warsaw"))).count() == 0
 
 
+def test_archive_ingest_cuts_a_larger_dump_into_more_parts(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch, "ARCHIVE_PART_RECORDS", 1000)
+    batch.tick_archive_ingest_job(spark, sf001, target=str(tmp_path / "archive"))
+    parts = {p.name.split("-")[1] for p in (tmp_path / "archive" / "ticks").glob("day=*/part-*.parquet")}
+    assert len(parts) == -(-spark.read.parquet(os.path.join(sf001, "tick_feed.parquet")).count() // 1000)
+
+
 def _table(df):
     return sorted(tuple(r[c] for c in df.columns if c != "updated_at") for r in df.collect())
 
