@@ -1,6 +1,7 @@
 """Streaming jobs against their batch forms, with and without restarts."""
 
 import json
+from datetime import datetime
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +15,7 @@ from ticksmith.operators import report as R
 from ticksmith.operators import stored_report as SR
 from ticksmith.operators.decode import decode_ticks
 from ticksmith.plans import streams as Q
-from ticksmith.sources import read_contract_feed, read_report_store, read_tick_feed
+from ticksmith.sources import FEED_SCHEMA, read_contract_feed, read_report_store, read_tick_feed
 from ticksmith.streaming.bar_job import BAR_TABLE_SCHEMA
 from ticksmith.streaming.contract_job import CHANGELOG_SCHEMA, ChangelogStreamJob
 from ticksmith.streaming.replay import arriving, run
@@ -113,6 +114,16 @@ def test_a_stateful_stream_restarts_after_a_batch_was_written(spark, tmp_path):
     assert sorted(r["id"] for r in table.all_rows().collect()) == [0, 1, 2, 3, 4]
 
 
+def test_a_dump_is_cut_once_in_arrival_order(spark, tmp_path):
+    rows = [(i, 0, None, str(i), datetime(2024, 1, 1, 0, 0, i)) for i in (0, 1, 1, 9, 5, 30, 31)]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    got = []
+    for records, is_last in arriving(feed, str(tmp_path / "src")):
+        run(records, lambda df, _: got.append(sorted(r["offset"] for r in df.collect())), str(tmp_path / "ckpt"),
+            dedupe=False)
+    assert is_last and got == [[0, 1, 1], [5], [9], [], [], [], [], [30, 31]]
+
+
 class Rows:
     """A report table in memory."""
 

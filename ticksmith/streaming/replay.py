@@ -1,8 +1,10 @@
 """Replay a topic dump through a streaming job in arrival order.
 
 Without a broker, the dump is cut into chunks of consecutive arrival order (broker time,
-partition, offset).  Each chunk is appended to a source folder, in as many files as Spark
-makes of it, and the job runs until it has read it; so one chunk is one micro-batch.
+partition, offset).  It is written once, with a folder for each chunk, in as many files as Spark
+makes of it.  The job runs until it has read a chunk before the next one arrives; so one chunk is
+one micro-batch.  Copies of a record share its broker time and so its micro-batch, where the jobs
+drop them; no state has to remember every offset.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticksmith.session import materialize
 from ticksmith.sources import FEED_SCHEMA
 from ticksmith.streaming import runner
 from ticksmith.streaming.deployment import Follower
@@ -23,17 +24,17 @@ LEAST_CHUNKS = 8
 CHUNK_RECORDS = 20_000_000
 
 
-def chunk_ids(feed: DataFrame, n_chunks: int) -> DataFrame:
-    """Adds ``_chunk`` in 0..n_chunks-1, consecutive in arrival order, by
-    broker-time span."""
-    # A global aggregate has exactly one row, so broadcasting it is safe.
-    lo_hi = (feed.agg(F.min(F.unix_micros("timestamp")).alias("lo"), F.max(F.unix_micros("timestamp")).alias("hi"))
-             .withColumn("_k", F.lit(1)))
-    span = F.greatest(F.col("hi") - F.col("lo") + 1, F.lit(1))
-    return (feed.withColumn("_k", F.lit(1)).join(F.broadcast(lo_hi), "_k").drop("_k")
-            .withColumn("_chunk", F.least(F.floor((F.unix_micros("timestamp") - F.col("lo")) * n_chunks / span),
-                                          F.lit(n_chunks - 1)).cast("int"))
-            .drop("lo", "hi"))
+def cut(feed: DataFrame, path: str, n_chunks: int | None = None) -> int:
+    """Write ``feed`` to ``path`` in folders ``_chunk=0``, ``_chunk=1`` and so on, consecutive in
+    arrival order and of equal spans of broker time; returns their number."""
+    at = F.unix_micros("timestamp")
+    records, first, last = feed.agg(F.count(F.lit(1)), F.min(at), F.max(at)).first()
+    n_chunks = n_chunks or max(LEAST_CHUNKS, math.ceil(records / CHUNK_RECORDS))
+    first, last = first or 0, last or 0
+    chunk = F.call_function("div", (at - F.lit(first)) * n_chunks, F.lit(last - first + 1).cast("bigint"))
+    (feed.select(*FEED_SCHEMA.names, chunk.alias("_chunk"))
+     .write.mode("overwrite").partitionBy("_chunk").parquet(path))
+    return n_chunks
 
 
 class StopAfter(Exception):
@@ -63,13 +64,16 @@ def run(records: DataFrame, process: Callable[[DataFrame, int], None], checkpoin
 
 
 def arriving(feed: DataFrame, source: str) -> Iterator[tuple[DataFrame, bool]]:
-    """Append chunk after chunk to the ``source`` folder; after each, give the stream over it and
-    whether the chunk was the last."""
-    n_chunks = max(LEAST_CHUNKS, math.ceil(feed.count() / CHUNK_RECORDS))
-    chunks = materialize(chunk_ids(feed, n_chunks))
+    """Write the dump to the ``source`` folder, then let one chunk after another arrive; for each,
+    give the stream over all that have arrived and whether it was the last."""
+    spark = feed.sparkSession
+    n_chunks = cut(feed, source)
     for i in range(n_chunks):
-        chunks.filter(F.col("_chunk") == i).drop("_chunk").write.mode("append").parquet(source)
-        yield feed.sparkSession.readStream.schema(FEED_SCHEMA).parquet(source), i == n_chunks - 1
+        # Where a span of time has no records, an empty file arrives.
+        spark.createDataFrame([], FEED_SCHEMA).write.mode("append").parquet(os.path.join(source, f"_chunk={i}"))
+        arrived = ",".join(str(k) for k in range(i + 1))
+        yield (spark.readStream.schema(FEED_SCHEMA).parquet(os.path.join(source, f"_chunk={{{arrived}}}")),
+               i == n_chunks - 1)
 
 
 def replay(feed: DataFrame, process: Callable[[DataFrame, int], None], folder: str, name: str,
@@ -81,15 +85,15 @@ def replay(feed: DataFrame, process: Callable[[DataFrame, int], None], folder: s
     """
     stopped = dict.fromkeys([name, *[f.name for f in followers]], False)
 
-    def go(query: str, stream: DataFrame, body: Callable[[DataFrame, int], None], dedupe: bool) -> None:
+    def go(query: str, stream: DataFrame, body: Callable[[DataFrame, int], None]) -> None:
         stop_batch = LEAST_CHUNKS // 2 if restart and not stopped[query] else None
-        stopped[query] |= run(stream, body, os.path.join(folder, f"{query}_checkpoint"), stop_batch, dedupe)
+        stopped[query] |= run(stream, body, os.path.join(folder, f"{query}_checkpoint"), stop_batch, dedupe=False)
 
     for records, is_last in arriving(feed, os.path.join(folder, f"{name}_source")):
-        go(name, records, process, True)
+        go(name, records, process)
         if is_last and finish is not None:
             finish()
         for f in followers:
-            go(f.name, f.stream(), f.process, False)
+            go(f.name, f.stream(), f.process)
     if restart and not all(stopped.values()):
         raise RuntimeError(f"not every query was stopped: {stopped}")

@@ -51,11 +51,14 @@ class StampedTicks:
         return ticks.agg(F.max(F.greatest("ts_ms", "clock_ms"))).first()[0]
 
     def process(self, records: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` body over records of the tick topic."""
+        """The ``foreachBatch`` body over records of the tick topic; copies of one come together."""
         clock = self._clock_before(batch_id)
-        ticks = with_prior_event_max(decode_ticks(records, keep_broker_time=True))
-        written = self.table.write_once(
-            ticks.withColumn("clock_ms", F.greatest(F.lit(clock).cast("bigint"), "g_ms")), batch_id)
+        ticks = decode_ticks(records, keep_broker_time=True).persist()
+        try:
+            written = self.table.write_once(with_prior_event_max(ticks).withColumn(
+                "clock_ms", F.greatest(F.lit(clock).cast("bigint"), "g_ms")), batch_id)
+        finally:
+            ticks.unpersist()
         newest = None if written is None else self._clock_of(written)
         self._last = (batch_id, clock if newest is None else newest)
 
