@@ -18,7 +18,7 @@ from ticksmith.plans import streams as Q
 from ticksmith.sources import FEED_SCHEMA, read_contract_feed, read_report_store, read_tick_feed
 from ticksmith.streaming.bar_job import BAR_TABLE_SCHEMA
 from ticksmith.streaming.contract_job import CHANGELOG_SCHEMA, ChangelogStreamJob
-from ticksmith.streaming.replay import arriving, run
+from ticksmith.streaming.replay import arriving, cut, run
 from ticksmith.streaming.report_job import ReportStreamJob
 from ticksmith.streaming.state import BatchTable
 from ticksmith.streaming.watermarked import start_to_table, watermarked_bars
@@ -124,6 +124,15 @@ def test_a_dump_is_cut_once_in_arrival_order(spark, tmp_path):
     assert is_last and got == [[0, 1, 1], [5], [9], [], [], [], [], [30, 31]]
 
 
+def test_every_core_gets_a_part_of_a_chunk(spark, tmp_path):
+    feed = spark.range(0, 64_000, 1, 1).selectExpr(
+        "id as offset", "0 as partition", "'' as key", "'' as value", "timestamp_millis(id) as timestamp")
+    assert cut(feed, str(tmp_path / "src")) == 8
+    for i in range(8):
+        files = list((tmp_path / "src" / f"_chunk={i}").glob("part-*.parquet"))
+        assert len(files) >= spark.sparkContext.defaultParallelism
+
+
 class Rows:
     """A report table in memory."""
 

@@ -32,8 +32,10 @@ def cut(feed: DataFrame, path: str, n_chunks: int | None = None) -> int:
     n_chunks = n_chunks or max(LEAST_CHUNKS, math.ceil(records / CHUNK_RECORDS))
     first, last = first or 0, last or 0
     chunk = F.call_function("div", (at - F.lit(first)) * n_chunks, F.lit(last - first + 1).cast("bigint"))
+    # Enough files for every core to decode a part of each chunk.
+    per_file = max(1000, math.ceil(records / (n_chunks * feed.sparkSession.sparkContext.defaultParallelism)))
     (feed.select(*FEED_SCHEMA.names, chunk.alias("_chunk"))
-     .write.mode("overwrite").partitionBy("_chunk").parquet(path))
+     .write.mode("overwrite").option("maxRecordsPerFile", per_file).partitionBy("_chunk").parquet(path))
     return n_chunks
 
 
