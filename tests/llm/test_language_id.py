@@ -42,3 +42,11 @@ def test_long_texts_are_scored_whole(monkeypatch, spark):
     whole = language_id.predict(model, [text])
     monkeypatch.setattr(language_id, "PIECE_CHARS", 70)
     assert language_id.predict(model, [text])[0] == whole[0] == ["bb"]
+
+
+def test_a_filter_on_the_language_predicts_once(capsys, spark):
+    docs = spark.createDataFrame([("katomi " * 5, "aa"), ("schungeit " * 5, "bb"), (None, "bb")], "text string, lang string")
+    found = language_id.identify(docs, language_id.fit(docs)).where("lang_pred != 'und' AND score >= 0.5")
+    assert sorted(r["lang_pred"] for r in found.collect()) == ["aa", "bb"]
+    found.explain("simple")
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

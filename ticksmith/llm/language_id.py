@@ -160,6 +160,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
             named, share = predict(shared.value, texts.tolist())
             yield pd.DataFrame({"lang": named, "score": share})
 
-    return (docs.withColumn("_language", classify(F.col(text)))
+    # Spark would predict a second time for a filter on the result, in as many workers more.
+    return (docs.withColumn("_language", classify.asNondeterministic()(F.col(text)))
             .withColumns({"lang_pred": F.col("_language.lang"), "score": F.col("_language.score")})
             .drop("_language"))

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticksmith.llm.joins import broadcast_if_small
@@ -79,6 +80,11 @@ def _ordered(key: str, seed: int) -> list[Column]:
     return [F.xxhash64(F.col(key), F.lit(seed)).alias("at"), F.xxhash64(F.col(key), F.lit(seed + 1)).alias("place")]
 
 
+def _frame(spark: SparkSession, rows: pd.DataFrame, schema: str) -> DataFrame:
+    """Rows from the driver; as an Arrow table they need no Python workers, which pandas rows do."""
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False), schema)
+
+
 def _in_blocks(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Rows with ``source`` and ``at``, joined to their source and with their ``block``."""
     return (rows.join(broadcast_if_small(sources), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
@@ -102,7 +108,7 @@ def plan(docs: DataFrame, key: str = "doc_id", source: str = "source", size: str
     sizes = np.array([r["size"] for r in found], float)
     target = targets(sizes, np.resize(np.array(weights, float), len(found)), share * sizes.sum())
     whole = np.floor(np.divide(target, sizes, out=np.zeros(len(found)), where=sizes > 0) + 1e-9).astype(int)
-    sources = materialize(spark.createDataFrame(pd.DataFrame({
+    sources = materialize(_frame(spark, pd.DataFrame({
         "name": pd.Series([r["source"] for r in found], dtype=object), "s": range(len(found)),
         "n_blocks": np.ceil(np.sqrt([r["n"] for r in found])).astype(int), "source_size": sizes.astype(np.int64),
         "target": target, "whole": whole, "rest": np.maximum(target - whole * sizes, 0.0)}),
@@ -135,8 +141,8 @@ def plan(docs: DataFrame, key: str = "doc_id", source: str = "source", size: str
     dealt = split_quotas(quotas, shards, rng)
     units["shard"] = np.concatenate(
         [np.repeat(np.arange(shards), dealt[:, s]) for s in range(len(found))] or [np.zeros(0, np.int64)])
-    blocks = spark.createDataFrame(units[["s", "block", "copy", "shard", "until"]].astype("int64"),
-                                   "s long, block long, copy long, shard long, until long")
+    blocks = _frame(spark, units[["s", "block", "copy", "shard", "until"]].astype("int64"),
+                    "s long, block long, copy long, shard long, until long")
     blocks = materialize(blocks.groupBy("s", "block").agg(
         F.sort_array(F.collect_list(F.struct("copy", "shard", "until"))).alias("passes")))
     return Mix(sources, blocks, seed)
