@@ -3,6 +3,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from ticksmith.functions import json_values as J
 from ticksmith.operators.decode import decode_ticks, quarantine
 from ticksmith.sources import FEED_SCHEMA, read_tick_feed
 from tests import model
@@ -124,3 +125,17 @@ def test_whole_feed_matches_model(spark, request, which):
         g = got[key]
         for k, v in w.items():
             assert g[k] == v, (key, k, g[k], v)
+
+
+def test_json_fields_keep_their_exact_value(spark):
+    """The texts and numbers are made up for this test."""
+    texts = ["a", "", 'q"x', "a\\b", "tab\there", "żółć 😀", " "]
+    numbers = ["1676.50", "1e3", "0.12345678901234567", "9223372036854775807", "-0.0", "4.9e-324"]
+    docs = [json.dumps({"x": t}) for t in texts] + [f'{{"x":{n}}}' for n in numbers]
+    rows = spark.createDataFrame([(d,) for d in docs], "value string")
+    x = J.Field("x")
+    got = {r[0]: r[1:] for r in J.extract_fields(rows, "value", ["x"], ["value"]).select(
+        "value", J.text_value(x), J.double_value(x), J.long_value(x)).collect()}
+    assert [got[d][0] for d in docs[:len(texts)]] == texts
+    assert [got[d][1] for d in docs[len(texts):]] == [float(n) for n in numbers]
+    assert got[docs[len(texts) + 3]][2] == 9223372036854775807
