@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ticksmith.functions import json_values as J
-from ticksmith.operators.decode import decode_ticks, quarantine
+from ticksmith.operators.decode import TICK_TYPES, decode_ticks, quarantine
 from ticksmith.sources import FEED_SCHEMA, read_tick_feed
 from tests import model
 
@@ -139,3 +139,15 @@ def test_json_fields_keep_their_exact_value(spark):
     assert [got[d][0] for d in docs[:len(texts)]] == texts
     assert [got[d][1] for d in docs[len(texts):]] == [float(n) for n in numbers]
     assert got[docs[len(texts) + 3]][2] == 9223372036854775807
+
+
+def test_usual_ticks_are_read_in_one_pass_and_others_by_the_rules(spark):
+    usual = _variant(contractId='C"0')
+    # Made up for the test: a key given twice, text where a number should be, a label that is none.
+    others = [_variant()[:-1] + ', "price": "n/a"}', _variant(spread="0.5"), _variant(session=5), _variant()[:-1]]
+    rows = spark.createDataFrame(list(enumerate([usual, *others])), "i int, value string")
+    read = J.read_plain(rows, "value", TICK_TYPES, ["i"]).orderBy("i").collect()
+    assert read[0]["_plain"]["contractId"] == 'C"0' and read[0]["value"] is None
+    assert [(r["_plain"], r["value"]) for r in read[1:]] == [(None, text) for text in others]
+    feed = rows.selectExpr("bigint(i) offset", "0 partition", "'k' key", "value", "timestamp_seconds(0) timestamp")
+    assert {r["offset"]: r["session"] for r in decode_ticks(feed).collect()} == {0: "OPEN", 2: "OPEN", 3: "5"}

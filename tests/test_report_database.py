@@ -39,3 +39,27 @@ def test_broken_first_write_does_not_count_as_a_table(spark, tmp_path):
     assert not table.exists()
     table.create_from(spark.createDataFrame([], REPORT_SCHEMA))
     assert table.exists()
+
+
+def test_table_of_many_days_has_a_folder_for_each_year(spark, tmp_path):
+    from datetime import date, datetime, timedelta
+
+    from ticksmith.sources import REPORT_SCHEMA
+
+    def rows(days, tonnes):
+        return spark.createDataFrame(
+            [("ODRA", "MAIN", day, tonnes, 1, 0, 0.0, 0.5, "{}", datetime(2024, 1, 1)) for day in days], REPORT_SCHEMA)
+
+    days = [date(2022, 12, 1) + timedelta(days=i) for i in range(60)]
+    table = ParquetReportTable(spark, str(tmp_path))
+    table.create_from(rows(days, 1.0))
+    new = [date(2022, 12, 31), date(2023, 1, 1), date(2025, 7, 1)]
+    for batch in (0, 0, 1):  # a repeated write changes nothing
+        table.upsert(rows(new, 2.0), batch)
+    got = sorted((r["day"], r["total_volume_t"]) for r in table.read().collect())
+    assert got == sorted([(day, 1.0) for day in days if day not in new] + [(day, 2.0) for day in new])
+    assert len([p for p in (tmp_path / "table").iterdir() if p.is_dir()]) == 3
+    empty = ParquetReportTable(spark, str(tmp_path / "other"))
+    empty.create_from(rows([], 1.0))
+    empty.upsert(rows(new, 2.0), 0)
+    assert empty.read().count() == 3

@@ -3,9 +3,11 @@
 Spark's writers have no upsert mode, so each target replaces whole rows by
 key in its own way:
 
-* ``ParquetReportTable``: a table partitioned by ``day``; the rows of the
-  touched days are rebuilt (stored rows kept, recomputed keys replaced) in a
-  staging folder and then swapped in with dynamic partition overwrite;
+* ``ParquetReportTable``: a table partitioned by the year of ``day``; the
+  touched years are rebuilt (stored rows kept, recomputed keys replaced) in a
+  staging folder and then swapped in with dynamic partition overwrite.  A year
+  holds few rows, while a folder for each day would make every read list
+  thousands of them;
 * ``JdbcReportTable``: rows go to a staging table with ``df.write.jdbc`` and
   one statement replaces or inserts them by key, leaving ``updated_at`` to the
   database.
@@ -18,11 +20,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticksmith.operators.report import REPORT_COLUMNS
 from ticksmith.operators.stored_report import STORE_KEY, upsert
 from ticksmith.sources import REPORT_SCHEMA
 
+YEAR = "report_year"
+WITH_YEAR = T.StructType([*REPORT_SCHEMA.fields, T.StructField(YEAR, T.IntegerType())])
+
 
 class ParquetReportTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -40,21 +47,29 @@ class ParquetReportTable:
     def create_from(self, stored: DataFrame) -> None:
         """Create the table once, from the rows stored before the run."""
         if not self.exists():
-            (stored.select(*REPORT_COLUMNS).write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").partitionBy("day").parquet(self.table_path))
+            self._write(stored, "static")
+
+    def _write(self, rows: DataFrame, overwrite: str) -> None:
+        """Write ``rows``, replacing the years that they hold (``dynamic``) or the table (``static``)."""
+        (rows.select(*REPORT_COLUMNS, F.year("day").alias(YEAR)).write.mode("overwrite")
+         .option("partitionOverwriteMode", overwrite).partitionBy(YEAR).parquet(self.table_path))
+
+    def _rows(self) -> DataFrame:
+        return self.spark.read.schema(WITH_YEAR).parquet(self.table_path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(self.table_path).select(*REPORT_COLUMNS)
+        return self._rows().select(*REPORT_COLUMNS)
 
     def upsert(self, fresh: DataFrame, batch_id: int) -> None:
-        days = fresh.select("day").distinct()
-        stored = self.read().join(days, "day", "left_semi")
-        rebuilt = upsert(stored, fresh)
-        staging = os.path.join(self.staging_path, f"batch_id={batch_id}")
-        rebuilt.write.mode("overwrite").parquet(staging)
-        (self.spark.read.parquet(staging).select(*REPORT_COLUMNS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(self.table_path))
+        fresh = fresh.persist()
+        try:
+            years = [r[0] for r in fresh.select(F.year("day")).distinct().collect()]
+            stored = self._rows().where(F.col(YEAR).isin(years)).select(*REPORT_COLUMNS)
+            staging = os.path.join(self.staging_path, f"batch_id={batch_id}")
+            upsert(stored, fresh).write.mode("overwrite").parquet(staging)
+        finally:
+            fresh.unpersist()
+        self._write(self.spark.read.schema(REPORT_SCHEMA).parquet(staging), "dynamic")
 
 
 # Per database: how names are quoted (as Spark's JDBC writer quotes them), the type names that
